@@ -47,9 +47,8 @@ def formatted_timestamp(ts) -> Column:
 
 def combine_date_time(d, hhmmss) -> Column:
     """A date and an 'HH:mm[:ss]' text back into a TIMESTAMP_NTZ."""
-    return F.try_to_timestamp(F.concat_ws(" ", F.date_format(col_of(d), "yyyy-MM-dd"),
-                                          col_of(hhmmss)),
-                              F.lit("yyyy-MM-dd HH:mm[:ss]")).cast("timestamp_ntz")
+    text = F.concat_ws(" ", F.date_format(col_of(d), "yyyy-MM-dd"), col_of(hhmmss))
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm[:ss]")).cast("timestamp_ntz")
 
 
 def shift_bucket(ts, start: str = "08:00:00", end: str = "16:00:00") -> Column:

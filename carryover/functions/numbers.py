@@ -48,7 +48,7 @@ def guarded_date(c) -> Column:
     """Space-trimmed text starting ``YYYY-MM-DD`` as that date, else NULL."""
     t = F.trim(col_of(c))
     return F.when(t.rlike(ISO_DATE_PREFIX),
-                  F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")))
+                  F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
 
 
 def split_pair(c, sep: str = "/", index: int = 1) -> Column:

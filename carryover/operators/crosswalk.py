@@ -136,4 +136,9 @@ def unmatched_report(inputs: Mapping[str, tuple[DataFrame, str]], table: DataFra
     misses = values.join(keys, "value", "left_anti")
     agg = (F.approx_count_distinct("value", rsd).cast("double") if approximate
            else F.count(F.lit(1)))
-    return misses.groupBy("lookup").agg(agg.alias("unmatched"))
+    counted = misses.groupBy("lookup").agg(agg.alias("unmatched"))
+    spark = values.sparkSession
+    names = spark.createDataFrame([(n,) for n in inputs], "lookup string")
+    zero = F.lit(0.0) if approximate else F.lit(0).cast("bigint")
+    return names.join(counted, "lookup", "left").select(
+        "lookup", F.coalesce("unmatched", zero).alias("unmatched"))
