@@ -115,10 +115,13 @@ def prepare_recipe(recipe: Recipe, source: TableSource, target: Target,
     # what is stored and a rerun finds every row it wrote.
     keyed = require_fields(_clean_keys(extracted, keys, recipe.target.charset), keys[0])
     deduped = dedupe_by_key(keyed, keys, sort_columns(recipe.order))
+    diff_keys = keys
     if recipe.translate_key is not None:
+        # The target stores translated key values: compare those.
         deduped = recipe.translate_key(deduped, lookups)
+        diff_keys = list(recipe.target.key)
     current = target.read()
-    missing = missing_keys(deduped, current, keys, list(recipe.target.key), null_safe=True)
+    missing = missing_keys(deduped, current, diff_keys, list(recipe.target.key), null_safe=True)
     mapped = recipe.finish(missing, lookups)
     for rule in recipe.sequences:
         mapped = sequence_from_max(mapped, current, rule.column, sort_columns(rule.order),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DateType, DecimalType, DoubleType, IntegerType, LongType,
+                               StringType, StructField, StructType, TimestampNTZType)
 
 from carryover.sources.tables import TableSource
 
@@ -84,9 +86,10 @@ class Recipe:
         return self.key_fields or self.target.key
 
 
-def lookup_or_empty(tables: TableSource, name: str, columns: Sequence[str]) -> DataFrame:
-    """A target-side lookup table, or an empty one with string columns when the
-    side lacks it (its translations then give NULL)."""
+def table_or_empty(tables: TableSource, name: str, columns: Sequence[str]) -> DataFrame:
+    """A table of the side, or an empty one with string columns when the side
+    lacks it: optional child tables then contribute NULLs through left joins,
+    and lookups through them give NULL."""
     if tables.has(name):
         return tables.table(name)
     spark = tables.spark
@@ -94,6 +97,45 @@ def lookup_or_empty(tables: TableSource, name: str, columns: Sequence[str]) -> D
     return spark.createDataFrame([], schema)
 
 
+lookup_or_empty = table_or_empty
+
+
+_TYPES = {"string": StringType, "bigint": LongType, "int": IntegerType, "date": DateType,
+          "timestamp_ntz": TimestampNTZType, "double": DoubleType}
+
+
+def schema_of(ddl: str) -> StructType:
+    """A StructType from ``name type, ...`` (string, bigint, int, date,
+    timestamp_ntz, double, decimal(p,s)); usable before a session exists."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", ddl.strip()):
+        name, kind = part.split(None, 1)
+        kind = kind.strip().lower()
+        m = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", kind)
+        data_type = DecimalType(int(m.group(1)), int(m.group(2))) if m else _TYPES[kind]()
+        fields.append(StructField(name, data_type))
+    return StructType(fields)
+
+
+class LayeredTables(TableSource):
+    """Tables from loaded targets first, then from a fallback side: lets a
+    mapping look codes up in target tables that an earlier load of the same
+    group filled."""
+
+    def __init__(self, targets: Mapping[str, object], fallback: TableSource):
+        self.spark = fallback.spark
+        self.targets = targets  # shared: targets added later become visible
+        self.fallback = fallback
+
+    def has(self, name: str) -> bool:
+        return name in self.targets or self.fallback.has(name)
+
+    def _load(self, name: str) -> DataFrame:
+        if name in self.targets:
+            return self.targets[name].read()
+        return self.fallback._load(name)
+
+
 def sort_columns(order: Sequence[str]) -> list[Column]:
     """Names to sort columns: ascending with NULLs last, or ``-name`` for
     descending with NULLs first (the PostgreSQL defaults)."""

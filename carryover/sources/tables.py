@@ -46,6 +46,11 @@ class ParquetTables(TableSource):
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
 
+    def stream_path(self, name: str) -> str:
+        """The table's path as a one-item glob, which a file stream source
+        accepts whether the table is a single file or a folder of files."""
+        return f"{self.root}/{{{name}{self.suffix}}}"
+
     def _load(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = self.spark.read.parquet(self.path(name))
