@@ -97,7 +97,7 @@ def validate_rows(df: DataFrame, constraints: Sequence[Constraint],
 
 
 def first_violation(violations: str = "violations") -> Column:
-    return F.col(violations).getItem(0).getField("reason")
+    return F.get(F.col(violations), 0).getField("reason")
 
 
 def group_reasons(validated: DataFrame, sample_key: str, violations: str = "violations",

@@ -164,7 +164,7 @@ def run_recipe(recipe: Recipe, source: TableSource, target: Target,
     if result.inserted:
         target.append(accepted)
     if reject_path and result.rejected:
-        (rejected.withColumn("reason", F.col("violations").getItem(0).getField("reason"))
+        (rejected.withColumn("reason", F.get(F.col("violations"), 0).getField("reason"))
          .drop("violations").write.mode("append").parquet(reject_path))
     result.appended = target.conform(accepted)
     result.rejects = rejected

@@ -120,7 +120,7 @@ def quarantine_rejects_ovstdiag(spark: SparkSession, source_dir: str, lo: str =
         raise AssertionError("accepted + rejected differs from candidates")
     return staged.select(
         "hos_guid", "vn", "icd10", (F.size("violations") == 0).alias("accepted"),
-        F.col("violations").getItem(0).getField("reason").alias("reason"))
+        F.get(F.col("violations"), 0).getField("reason").alias("reason"))
 
 
 # Reference SQL (DuckDB) for the rows a first diagnosis load appends.
