@@ -85,6 +85,25 @@ def lookup(df: DataFrame, column: str | Column, table: DataFrame, match: str, re
     return _apply(df, key, reduce_lookup(table, match, ret), out, mode, default, miss_flag)
 
 
+def lookup_absent(df: DataFrame, column: str | Column, out: str, mode: str = "null",
+                  default=None, miss_flag: str | None = None) -> DataFrame:
+    """What ``lookup`` gives when the lookup table does not exist: nothing
+    matches, so no join is planned at all."""
+    key = F.col(column) if isinstance(column, str) else column
+    if mode == "null":
+        value = F.lit(None).cast("string")
+    elif mode == "keep":
+        value = F.nullif(key, F.lit(""))
+    elif mode == "default":
+        value = F.lit(default)
+    else:
+        raise ValueError(f"unknown lookup mode {mode!r}")
+    cols = {out: value}
+    if miss_flag:
+        cols[miss_flag] = F.when(key.isNotNull() & (key != ""), key.cast("string"))
+    return df.withColumns(cols)
+
+
 def lookup_list(df: DataFrame, column: str | Column, table: DataFrame, match: str, ret: str,
                 out: str, sep: str = ",", miss_flag: str | None = None) -> DataFrame:
     """Translate through a table whose match column holds delimited lists."""

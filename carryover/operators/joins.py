@@ -64,6 +64,24 @@ def top1_join(parent: DataFrame, child: DataFrame, parent_key: str, child_key: s
     return parent.join(best, parent[parent_key] == best["__top1_key"], "left").drop("__top1_key")
 
 
+def first_and_last(parent: DataFrame, child: DataFrame, parent_key: str, child_key: str,
+                   first_order: Sequence[Column], last_order: Sequence[Column], column: str,
+                   first: str, last: str) -> DataFrame:
+    """Left join each parent row to the ``column`` value of its first child in
+    ``first_order`` and of its first child in ``last_order``.  Both ranks are
+    computed over one shuffle of the child, then reduced to one row per key
+    on the same partitioning, and joined to the parent once."""
+    w1 = Window.partitionBy(child_key).orderBy(*first_order)
+    w2 = Window.partitionBy(child_key).orderBy(*last_order)
+    ranked = child.select(child_key, column, F.row_number().over(w1).alias("__r1"),
+                          F.row_number().over(w2).alias("__r2"))
+    ends = ranked.filter((F.col("__r1") == 1) | (F.col("__r2") == 1)).groupBy(
+        F.col(child_key).alias("__fl_key")).agg(
+        F.max(F.when(F.col("__r1") == 1, F.col(column))).alias(first),
+        F.max(F.when(F.col("__r2") == 1, F.col(column))).alias(last))
+    return parent.join(ends, parent[parent_key] == ends["__fl_key"], "left").drop("__fl_key")
+
+
 def scalar_pick(parent: DataFrame, child: DataFrame, parent_key: str, child_key: str,
                 column: str, out: str = "value", flag: str | None = None) -> DataFrame:
     """Attach any one child value (the smallest, for repeatability), NULL if

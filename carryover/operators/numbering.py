@@ -8,8 +8,8 @@ does neither:
    so even a group holding a third of all rows is split over many tasks --
    and sort within partitions;
 2. tag each row with ``monotonically_increasing_id`` (partition index in the
-   high bits, position in the low bits) and stage the result with a reliable
-   checkpoint so the tags never change on recomputation;
+   high bits, position in the low bits) and stage the result as Parquet in
+   the shared work area, so the tags never change on recomputation;
 3. count rows per (partition, group) -- a table of at most partitions +
    groups rows -- and turn the counts into running offsets;
 4. add each row's position to its offset.
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryover.operators.reconcile import numeric_max
-from carryover.session import ensure_checkpoint_dir
+from carryover.session import stage
 
 _POSITION_BITS = 33
 
@@ -41,15 +41,13 @@ def gapless_number(df: DataFrame, order: Sequence[Column | str], out: str,
     ``group`` (expressions).  ``order`` must be a total order (end it with a
     unique column) for the numbers to be repeatable."""
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gnames = [f"__g{i}" for i in range(len(group))]
     staged = df.select("*", *[g.alias(name) for g, name in zip(group, gnames)])
     sort = [F.col(g).asc_nulls_last() for g in gnames] + [_sort_column(o) for o in order]
-    ranged = (staged.repartitionByRange(n, *sort)
-              .sortWithinPartitions(*sort)
-              .withColumn("__mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    ranged = stage(staged.repartitionByRange(n, *sort)
+                   .sortWithinPartitions(*sort)
+                   .withColumn("__mid", F.monotonically_increasing_id()), "numbered")
     pid = F.shiftright("__mid", _POSITION_BITS)
     pos = F.col("__mid").bitwiseAND((1 << _POSITION_BITS) - 1)
     counts = ranged.groupBy(pid.alias("__pid"), *gnames).agg(

@@ -1,9 +1,9 @@
 """Load jobs: dry-run compare, generic sync, mapped load, diagnose, group run.
 
 Every job is one lazy plan from the source scan to the rows to append.  The
-rows are staged once with a reliable checkpoint (in the shared folder named
-by ``spark.checkpoint.dir``); counts, the append and the returned frame all
-read that stage, so appending cannot change what was computed and a lost
+rows are staged once as Parquet in the shared work area (under the folder
+named by ``spark.checkpoint.dir``); counts, the append and the returned frame
+all read that stage, so appending cannot change what was computed and a lost
 executor recomputes nothing that was already staged.
 """
 
@@ -24,7 +24,7 @@ from carryover.operators.numbering import sequence_from_max
 from carryover.operators.ranges import DateLike, date_range, require_fields
 from carryover.operators.reconcile import dedupe_by_key, missing_keys, range_count
 from carryover.plans.spec import Recipe, TargetSpec, sort_columns
-from carryover.session import ensure_checkpoint_dir
+from carryover.session import stage
 from carryover.sources.tables import TableSource
 from carryover.sources.targets import Target
 
@@ -155,9 +155,8 @@ def run_recipe(recipe: Recipe, source: TableSource, target: Target,
         result.status = "dry-run"
         result.seconds = (dt.datetime.now() - started).total_seconds()
         return result
-    ensure_checkpoint_dir(rows.sparkSession)
     validated = validate_rows(rows, spec_constraints(recipe.target, lookups))
-    staged = validated.checkpoint(eager=True)
+    staged = stage(validated, f"{recipe.name}_rows")
     _fill_counts(result, staged, recipe.target)
     accepted = staged.filter(F.size("violations") == 0)
     rejected = staged.filter(F.size("violations") > 0)
@@ -246,8 +245,7 @@ def append_missing(rows: DataFrame, target: Target, unique_keys: Sequence[Sequen
         keep_nulls = cand.filter(~nonnull)
         firsts = dedupe_by_key(cand.filter(nonnull), list(keys), list(order))
         cand = firsts.unionByName(keep_nulls)
-    ensure_checkpoint_dir(rows.sparkSession)
-    staged = target.conform(cand).checkpoint(eager=True)
+    staged = stage(target.conform(cand), "append_rows")
     total = rows.count()
     result.inserted = staged.count()
     result.missing_rows = total
@@ -291,8 +289,7 @@ def sync_table(source: DataFrame, target: Target, spec: TargetSpec,
     missing = missing_keys(shared, current, keys, null_safe=True)
     cleaned = clean_columns(missing, spec)
     validated = validate_rows(cleaned, spec_constraints(spec))
-    ensure_checkpoint_dir(source.sparkSession)
-    staged = validated.checkpoint(eager=True)
+    staged = stage(validated, f"{spec.name}_rows")
     _fill_counts(result, staged, spec)
     accepted = staged.filter(F.size("violations") == 0)
     if result.inserted:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from carryover.functions.dates import clock_time
 from carryover.functions.identifiers import visit_number
-from carryover.operators.crosswalk import lookup, lookup_chain
+from carryover.operators.crosswalk import lookup, lookup_absent, lookup_chain
+from carryover.operators.joins import first_and_last
 from carryover.operators.ranges import DateLike, date_range
 from carryover.plans.jobs import MISS_PREFIX
 from carryover.plans.spec import lookup_or_empty
@@ -53,6 +54,8 @@ def with_doctor_code(df: DataFrame, lookups: TableSource, column: str, out: str,
 
 def with_staff_login(df: DataFrame, lookups: TableSource, column: str, out: str) -> DataFrame:
     """Staff id -> doctor code -> officer login name."""
+    if not (lookups.has("doctor") and lookups.has("officer")):
+        return lookup_absent(df, column, out)
     return lookup_chain(df, column, [(doctor_table(lookups), "oldcode", "code"),
                                      (officer_table(lookups), "officer_doctor_code",
                                       "officer_login_name")], out)
@@ -61,5 +64,19 @@ def with_staff_login(df: DataFrame, lookups: TableSource, column: str, out: str)
 def with_code(df: DataFrame, lookups: TableSource, column: str, table: str, match: str,
               ret: str, out: str, mode: str = "null", default=None) -> DataFrame:
     """A translation through a target code table that may be absent."""
+    if not lookups.has(table):
+        return lookup_absent(df, column, out, mode=mode, default=default,
+                             miss_flag=f"{MISS_PREFIX}{out}")
     return lookup(df, column, lookup_or_empty(lookups, table, [match, ret]), match, ret, out,
                   mode=mode, default=default, miss_flag=f"{MISS_PREFIX}{out}")
+
+
+def with_service_points(visits: DataFrame, services: DataFrame, first: str = "first_point",
+                        last: str = "last_point") -> DataFrame:
+    """First service point by assignment time (NULL times last) and last one
+    (NULL times first, as the latest); ties to the smallest point."""
+    point = F.col("b_service_point_id").asc_nulls_last()
+    return first_and_last(visits, services, "t_visit_id", "t_visit_id",
+                          [F.col("assign_date_time").asc_nulls_last(), point],
+                          [F.col("assign_date_time").desc_nulls_first(), point],
+                          "b_service_point_id", first, last)

@@ -16,6 +16,7 @@ from carryover.operators.joins import asof_latest_before_day, first_per_key, sem
 from carryover.operators.numbering import daily_queue_number
 from carryover.operators.ranges import date_range, status_filter
 from carryover.plans.recipes.common import (ACTIVE, CANCELLED_VISIT, VISIT_TIME, with_code,
+                                            with_service_points,
                                             with_doctor_code, with_staff_login)
 from carryover.plans.spec import Recipe, SequenceRule, TargetSpec, schema_of, table_or_empty
 from carryover.sources.tables import TableSource
@@ -48,11 +49,7 @@ def with_visit_children(visits: DataFrame, source: TableSource) -> DataFrame:
                     {"diag_icd10_staff_doctor": "__diag_doctor"},
                     where=F.col("f_diag_icd10_type_id") == "1")
     services = semi_join_scope(source.table("t_visit_service"), ids, ["t_visit_id"])
-    point = F.col("b_service_point_id").asc_nulls_last()
-    out = top1_join(out, services, "t_visit_id", "t_visit_id",
-                    [F.col("assign_date_time").asc_nulls_last(), point], {"b_service_point_id": "__first"})
-    return top1_join(out, services, "t_visit_id", "t_visit_id",
-                     [F.col("assign_date_time").desc_nulls_first(), point], {"b_service_point_id": "__last"})
+    return with_service_points(out, services, "__first", "__last")
 
 
 def ovst_extract(source: TableSource, lo, hi) -> DataFrame:

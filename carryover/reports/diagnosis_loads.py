@@ -18,7 +18,7 @@ from carryover.operators.diagnose import group_reasons
 from carryover.plans.jobs import prepare_recipe, run_recipe
 from carryover.plans.recipes import ovstdiag
 from carryover.reports._common import tables
-from carryover.session import work_path
+from carryover.session import stage, work_path
 from carryover.sources.targets import ParquetTarget
 
 YEAR_LO, YEAR_HI = "2024-01-01", "2024-12-31"
@@ -45,7 +45,7 @@ def rerun_noop_ovstdiag(spark: SparkSession, source_dir: str, lo: str = YEAR_LO,
     source = tables(spark, source_dir)
     target = empty_target(spark)
     first = run_recipe(ovstdiag.RECIPE, source, target, lo, hi, count_source=False)
-    before = target.read().checkpoint(eager=True)
+    before = stage(target.read(), "ovstdiag_before")
     second = run_recipe(ovstdiag.RECIPE, source, target, lo, hi, count_source=False)
     after = target.read()
     changed = before.exceptAll(after).count() + after.exceptAll(before).count()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.operators.joins import asof_latest_before_day, role_self_join, scalar_pick, top1_join
+from carryover.plans.recipes.common import with_service_points
 from carryover.reports._common import tables
 
 LINK_LENGTH = 18
@@ -89,19 +90,6 @@ FROM t_visit v LEFT JOIN LATERAL (
 """
 
 
-def with_service_points(visits: DataFrame, services: DataFrame, first: str = "first_point",
-                        last: str = "last_point") -> DataFrame:
-    """First service point by assignment time (NULL times last) and last one
-    (NULL times first, as the latest); ties to the smallest point."""
-    point = F.col("b_service_point_id").asc_nulls_last()
-    out = top1_join(visits, services, "t_visit_id", "t_visit_id",
-                    [F.col("assign_date_time").asc_nulls_last(), point],
-                    {"b_service_point_id": first})
-    return top1_join(out, services, "t_visit_id", "t_visit_id",
-                     [F.col("assign_date_time").desc_nulls_first(), point],
-                     {"b_service_point_id": last})
-
-
 def first_last_service_point(spark: SparkSession, source_dir: str) -> DataFrame:
     t = tables(spark, source_dir)
     return with_service_points(t.table("t_visit", ["t_visit_id"]), t.table("t_visit_service"))

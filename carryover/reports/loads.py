@@ -28,7 +28,7 @@ def _bounds(name: str, lo, hi):
 
 
 def load_tables(spark: SparkSession, source_dir: str, names, lo=YEAR_LO, hi=YEAR_HI,
-                dry_run: bool = False) -> tuple[list[LoadResult], dict]:
+                dry_run: bool = False, count_source: bool = True) -> tuple[list[LoadResult], dict]:
     """Load ``names`` in order into fresh targets; lookups see the targets
     loaded before them, then the source side.  A failing table is recorded
     and the rest still run."""
@@ -42,7 +42,8 @@ def load_tables(spark: SparkSession, source_dir: str, names, lo=YEAR_LO, hi=YEAR
 
         def job(dry, recipe=recipe, target=target, name=name):
             a, b = _bounds(name, lo, hi)
-            result = run_recipe(recipe, source, target, a, b, lookups=lookups, dry_run=dry)
+            result = run_recipe(recipe, source, target, a, b, lookups=lookups, dry_run=dry,
+                                count_source=count_source)
             targets[name] = target
             return result
 
@@ -53,7 +54,8 @@ def load_tables(spark: SparkSession, source_dir: str, names, lo=YEAR_LO, hi=YEAR
 def load_table(spark: SparkSession, source_dir: str, name: str, lo=YEAR_LO,
                hi=YEAR_HI) -> DataFrame:
     """The rows a first load of ``name`` appends (its lookup tables loaded first)."""
-    results, _ = load_tables(spark, source_dir, with_dependencies(name), lo, hi)
+    results, _ = load_tables(spark, source_dir, with_dependencies(name), lo, hi,
+                             count_source=False)
     last = results[-1]
     if last.status == "error":
         raise RuntimeError(f"{name}: {last.error}")

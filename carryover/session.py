@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
@@ -77,3 +77,19 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared work area for one run."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/carryover-work/{name}-{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` once as Parquet in the shared work area and return
+    a frame reading it back.
+
+    This cuts the lineage: later actions (counts, the append, the returned
+    frame) read the same rows instead of re-running the plan, which could
+    give different answers once the target has changed, and a lost executor
+    re-reads files rather than recomputing.  One job writes the rows (a
+    reliable ``checkpoint()`` runs the plan twice unless it is cached first).
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -24,10 +24,14 @@ class TableSource:
         return df.select(*columns) if columns else df
 
     def has(self, name: str) -> bool:
+        missing = self.__dict__.setdefault("_missing", set())
+        if name in missing:
+            return False
         try:
             self._load(name).schema
             return True
         except AnalysisException:
+            missing.add(name)
             return False
 
     def _load(self, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Append-only targets.
 
 A load never updates or deletes target rows; it appends rows whose keys the
-target lacks.  Rows to append are always staged with a reliable checkpoint
+target lacks.  Rows to append are always staged (written once as Parquet)
 before the write, because re-evaluating an anti-join after the append would
 see the new rows and compute nothing (a lazy plan is not a snapshot).
 """

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from carryover.operators.reconcile import missing_keys
+from carryover.session import stage
 from carryover.sources.targets import Target
 
 
@@ -24,14 +25,14 @@ def sync_stream(stream: DataFrame, target: Target, keys: Sequence[str],
     """Start a stream that appends rows whose key the target lacks.
 
     ``prepare`` maps a micro-batch to candidate target rows holding ``keys``
-    (one row per key).  Each batch is staged with a reliable checkpoint before
-    the append so that re-reading the target cannot change what is written.
+    (one row per key).  Each batch's rows are staged as Parquet before the
+    append so that re-reading the target cannot change what is written.
     """
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         rows = prepare(batch)
         missing = missing_keys(rows, target.read(), list(keys), null_safe=True)
-        staged = missing.checkpoint(eager=True)
+        staged = stage(missing, "stream_batch")
         if not staged.isEmpty():
             target.append(staged)
 
