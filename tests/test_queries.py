@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from carryover.reports import (cleaning, crosswalks, diagnosis_loads, filters, links,
-                               numbering, reconciliation, rollups, streams)
+                               numbering, quality, reconciliation, rollups, streams)
 from compare import diff_rows, duck
 
 CASES = [
@@ -66,6 +66,8 @@ CASES = [
     (cleaning.escape_visit_text, cleaning.ESCAPE_FREE_TEXT_SQL),
     (streams.stream_visit_sync, streams.STREAM_VISIT_SYNC_SQL),
     (streams.stream_lab_result_dedup, streams.STREAM_LAB_RESULT_DEDUP_SQL),
+    (quality.orphan_links, quality.ORPHAN_LINKS_SQL),
+    (quality.late_keyed_visits, quality.LATE_KEYED_VISITS_SQL),
 ]
 
 
