@@ -7,7 +7,8 @@ fills: ``ipt`` before ``ipt_order_no`` before ``opitemrece``, and
 
 from __future__ import annotations
 
-from carryover.plans.recipes import admissions, billing, labs, ovstdiag, patients, visits
+from carryover.plans.recipes import (admissions, billing, labs, ovstdiag, patients, symptoms,
+                                     visits)
 
 RECIPES = {
     "patient": patients.PATIENT,
@@ -15,6 +16,8 @@ RECIPES = {
     "visit_pttype": visits.VISIT_PTTYPE,
     "ovstdiag": ovstdiag.RECIPE,
     "oapp": visits.OAPP,
+    "opdscreen_cc_list": symptoms.OPDSCREEN_CC_LIST,
+    "patient_history_hpi": symptoms.PATIENT_HISTORY_HPI,
     "ipt": admissions.IPT,
     "ipt_pttype": admissions.IPT_PTTYPE,
     "iptdiag": admissions.IPTDIAG,

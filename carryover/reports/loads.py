@@ -17,6 +17,7 @@ from carryover.plans.spec import LayeredTables
 from carryover.reports._common import tables
 from carryover.session import work_path
 from carryover.sources.audit import append_audit, read_audit, run_summary
+from carryover.sources.tables import TableSource
 from carryover.sources.targets import ParquetTarget
 
 YEAR_LO, YEAR_HI = "2024-01-01", "2024-12-31"
@@ -27,12 +28,13 @@ def _bounds(name: str, lo, hi):
     return (None, None) if RECIPES[name].group == "master" else (lo, hi)
 
 
-def load_tables(spark: SparkSession, source_dir: str, names, lo=YEAR_LO, hi=YEAR_HI,
-                dry_run: bool = False, count_source: bool = True) -> tuple[list[LoadResult], dict]:
+def load_tables(spark: SparkSession, source_dir: str | TableSource, names, lo=YEAR_LO,
+                hi=YEAR_HI, dry_run: bool = False,
+                count_source: bool = True) -> tuple[list[LoadResult], dict]:
     """Load ``names`` in order into fresh targets; lookups see the targets
-    loaded before them, then the source side.  A failing table is recorded
-    and the rest still run."""
-    source = tables(spark, source_dir)
+    loaded before them, then the source side (a folder or a table source).
+    A failing table is recorded and the rest still run."""
+    source = tables(spark, source_dir) if isinstance(source_dir, str) else source_dir
     targets: dict[str, ParquetTarget] = {}
     lookups = LayeredTables(targets, source)
     jobs = {}
@@ -51,7 +53,7 @@ def load_tables(spark: SparkSession, source_dir: str, names, lo=YEAR_LO, hi=YEAR
     return migrate_group(jobs, dry_run=dry_run), targets
 
 
-def load_table(spark: SparkSession, source_dir: str, name: str, lo=YEAR_LO,
+def load_table(spark: SparkSession, source_dir: str | TableSource, name: str, lo=YEAR_LO,
                hi=YEAR_HI) -> DataFrame:
     """The rows a first load of ``name`` appends (its lookup tables loaded first)."""
     results, _ = load_tables(spark, source_dir, with_dependencies(name), lo, hi,

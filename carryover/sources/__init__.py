@@ -1,9 +1,10 @@
 """Where rows come from and where they go."""
 
-from carryover.sources.tables import CatalogTables, JdbcTables, ParquetTables, TableSource
+from carryover.sources.tables import (CatalogTables, FrameTables, JdbcTables, ParquetTables,
+                                      TableSource)
 from carryover.sources.targets import ParquetTarget, TableTarget, Target
 
 __all__ = [
-    "TableSource", "ParquetTables", "CatalogTables", "JdbcTables",
+    "TableSource", "ParquetTables", "FrameTables", "CatalogTables", "JdbcTables",
     "Target", "ParquetTarget", "TableTarget",
 ]

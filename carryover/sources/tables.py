@@ -103,3 +103,23 @@ def view_all(source: TableSource, names: Iterable[str]) -> None:
     """Register each named table as a temporary view of the same name."""
     for name in names:
         source.table(name).createOrReplaceTempView(name)
+
+
+class FrameTables(TableSource):
+    """Tables given as DataFrames, falling back to another side for the rest
+    (for example views prepared by an earlier job)."""
+
+    def __init__(self, frames: dict[str, DataFrame], fallback: TableSource | None = None):
+        self.frames = dict(frames)
+        self.fallback = fallback
+        self.spark = fallback.spark if fallback is not None else next(iter(frames.values())).sparkSession
+
+    def has(self, name: str) -> bool:
+        return name in self.frames or (self.fallback is not None and self.fallback.has(name))
+
+    def _load(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        if self.fallback is None:
+            raise KeyError(name)
+        return self.fallback._load(name)
