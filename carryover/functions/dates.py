@@ -62,3 +62,14 @@ def add_years(d: dt.date, years: int) -> dt.date:
         return d.replace(year=d.year + years)
     except ValueError:
         return d.replace(year=d.year + years, day=28)
+
+
+def ntz_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, computed
+    from its fields so the session time zone plays no part (usable as a sort
+    key that can be negated)."""
+    t = col_of(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)).cast("long")
+    fraction = F.date_format(t, "SSSSSS").cast("long")
+    return days * F.lit(86_400_000_000) + seconds * F.lit(1_000_000) + fraction

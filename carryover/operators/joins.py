@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carryover.functions.dates import ntz_micros
+
 
 def semi_join_scope(child: DataFrame, parent: DataFrame, on: Sequence[str] | Column,
                     parent_keys: Sequence[str] | None = None) -> DataFrame:
@@ -64,21 +66,23 @@ def top1_join(parent: DataFrame, child: DataFrame, parent_key: str, child_key: s
     return parent.join(best, parent[parent_key] == best["__top1_key"], "left").drop("__top1_key")
 
 
-def first_and_last(parent: DataFrame, child: DataFrame, parent_key: str, child_key: str,
-                   first_order: Sequence[Column], last_order: Sequence[Column], column: str,
-                   first: str, last: str) -> DataFrame:
-    """Left join each parent row to the ``column`` value of its first child in
-    ``first_order`` and of its first child in ``last_order``.  Both ranks are
-    computed over one shuffle of the child, then reduced to one row per key
-    on the same partitioning, and joined to the parent once."""
-    w1 = Window.partitionBy(child_key).orderBy(*first_order)
-    w2 = Window.partitionBy(child_key).orderBy(*last_order)
-    ranked = child.select(child_key, column, F.row_number().over(w1).alias("__r1"),
-                          F.row_number().over(w2).alias("__r2"))
-    ends = ranked.filter((F.col("__r1") == 1) | (F.col("__r2") == 1)).groupBy(
-        F.col(child_key).alias("__fl_key")).agg(
-        F.max(F.when(F.col("__r1") == 1, F.col(column))).alias(first),
-        F.max(F.when(F.col("__r2") == 1, F.col(column))).alias(last))
+def first_and_last_by_time(parent: DataFrame, child: DataFrame, parent_key: str, child_key: str,
+                           ts: str, column: str, first: str, last: str) -> DataFrame:
+    """Left join each parent row to ``column`` of its earliest child (NULL
+    times last) and of its latest child (a NULL time counts as latest); ties
+    go to the smallest value, NULL last.
+
+    One partial aggregate (``min_by`` with an ordering struct, combined in
+    each map task before the shuffle) computes both ends, so a key with very
+    many children costs one row per map task in the shuffle."""
+    t = F.col(ts)
+    v = F.col(column)
+    micros = ntz_micros(t)
+    tie = [v.isNull(), v]
+    first_key = F.struct(t.isNull(), micros, *tie)
+    last_key = F.struct(t.isNotNull(), -micros, *tie)
+    ends = child.groupBy(F.col(child_key).alias("__fl_key")).agg(
+        F.min_by(v, first_key).alias(first), F.min_by(v, last_key).alias(last))
     return parent.join(ends, parent[parent_key] == ends["__fl_key"], "left").drop("__fl_key")
 
 

@@ -34,23 +34,30 @@ def _sort_column(c) -> Column:
     return F.col(c).asc_nulls_last() if isinstance(c, str) else c
 
 
-def gapless_number(df: DataFrame, order: Sequence[Column | str], out: str,
-                   group: Sequence[Column] = (), start: int = 1,
-                   partitions: int | None = None) -> DataFrame:
-    """Number rows ``start, start+1, ...`` in ``order``, restarting per
-    ``group`` (expressions).  ``order`` must be a total order (end it with a
-    unique column) for the numbers to be repeatable."""
+def tag_in_order(df: DataFrame, order: Sequence[Column | str], group: Sequence[Column] = (),
+                 partitions: int | None = None) -> DataFrame:
+    """Range-partition and sort ``df`` by (group, order) and tag every row
+    with ``__mid`` (partition index in the high bits, position in the low
+    bits) and its group values ``__g0..``.  Stage the result before handing
+    it to ``number_from_tags``: the tags are only stable once written."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gnames = [f"__g{i}" for i in range(len(group))]
-    staged = df.select("*", *[g.alias(name) for g, name in zip(group, gnames)])
+    tagged = df.select("*", *[g.alias(name) for g, name in zip(group, gnames)])
     sort = [F.col(g).asc_nulls_last() for g in gnames] + [_sort_column(o) for o in order]
-    ranged = stage(staged.repartitionByRange(n, *sort)
-                   .sortWithinPartitions(*sort)
-                   .withColumn("__mid", F.monotonically_increasing_id()), "numbered")
+    return (tagged.repartitionByRange(n, *sort)
+            .sortWithinPartitions(*sort)
+            .withColumn("__mid", F.monotonically_increasing_id()))
+
+
+def number_from_tags(staged: DataFrame, out: str, groups: int = 0, start: int = 1) -> DataFrame:
+    """Turn staged ``__mid`` tags into numbers ``start..`` per group: count
+    rows per (partition, group) -- at most partitions + groups rows -- take
+    running offsets over that small table and add each row's position."""
+    gnames = [f"__g{i}" for i in range(groups)]
     pid = F.shiftright("__mid", _POSITION_BITS)
     pos = F.col("__mid").bitwiseAND((1 << _POSITION_BITS) - 1)
-    counts = ranged.groupBy(pid.alias("__pid"), *gnames).agg(
+    counts = staged.groupBy(pid.alias("__pid"), *gnames).agg(
         F.count(F.lit(1)).alias("__cnt"), F.min(pos).alias("__first"))
     w = Window.partitionBy(*gnames).orderBy("__pid") if gnames else Window.orderBy("__pid")
     offsets = counts.select(
@@ -60,15 +67,26 @@ def gapless_number(df: DataFrame, order: Sequence[Column | str], out: str,
     if not gnames:
         # At most one row per partition: a proven bound, safe to broadcast.
         offsets = F.broadcast(offsets)
-    tagged = ranged.withColumn("__pid", pid).withColumn("__pos", pos)
+    tagged = staged.withColumn("__pid", pid).withColumn("__pos", pos)
     joined = tagged.join(offsets.withColumnsRenamed(
         {"__pid": "__opid", **{g: f"__o{g}" for g in gnames}}),
         (tagged["__pid"] == F.col("__opid")) & _all_eq(tagged, gnames), "inner")
     number = (F.col("__off") + (F.col("__pos") - F.col("__first")) + F.lit(start)).cast("bigint")
-    keep = [c for c in df.columns if c != out]
+    helpers = {"__mid", "__pid", "__pos", *gnames}
+    keep = [c for c in staged.columns if c != out and c not in helpers]
     return joined.select(*keep, number.alias(out))
 
 
+def gapless_number(df: DataFrame, order: Sequence[Column | str], out: str,
+                   group: Sequence[Column] = (), start: int = 1,
+                   partitions: int | None = None) -> DataFrame:
+    """Number rows ``start, start+1, ...`` in ``order``, restarting per
+    ``group`` (expressions).  ``order`` must be a total order (end it with a
+    unique column) for the numbers to be repeatable."""
+    staged = stage(tag_in_order(df, order, group, partitions), "numbered")
+    return number_from_tags(staged, out, len(group), start)
+
+
 def _all_eq(tagged: DataFrame, gnames: Sequence[str]) -> Column:
     cond = F.lit(True)
     for g in gnames:

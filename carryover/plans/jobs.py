@@ -20,7 +20,8 @@ from pyspark.sql.types import StringType
 from carryover.functions.text import clean_text
 from carryover.operators.diagnose import (Constraint, ForeignKey, MaxLength, NotNull,
                                           group_reasons, validate_rows)
-from carryover.operators.numbering import sequence_from_max
+from carryover.operators.numbering import (base_of, gapless_number, number_from_tags,
+                                           pad_if_shorter, tag_in_order)
 from carryover.operators.ranges import DateLike, date_range, require_fields
 from carryover.operators.reconcile import dedupe_by_key, missing_keys, range_count
 from carryover.plans.spec import Recipe, TargetSpec, sort_columns
@@ -123,13 +124,36 @@ def prepare_recipe(recipe: Recipe, source: TableSource, target: Target,
     current = target.read()
     missing = missing_keys(deduped, current, diff_keys, list(recipe.target.key), null_safe=True)
     mapped = recipe.finish(missing, lookups)
-    for rule in recipe.sequences:
-        mapped = sequence_from_max(mapped, current, rule.column, sort_columns(rule.order),
-                                   rule.column, pad=rule.pad)
     cleaned = clean_columns(mapped, recipe.target)
     return {"extracted": extracted, "current": current, "rows": cleaned}
 
 
+def stage_numbered(rows: DataFrame, recipe: Recipe, current: DataFrame) -> DataFrame:
+    """Stage the rows to load and give them their surrogate numbers.
+
+    The first ordering's numbers come from tags written in the same staging
+    pass, so numbering costs no extra pass over the rows; any further
+    ordering is numbered separately.  Numbers continue after the target's
+    maximum; a rejected row keeps its number, leaving a gap."""
+    rules = list(recipe.sequences)
+    if not rules:
+        return stage(rows, f"{recipe.name}_rows")
+    first = rules[0].order
+    staged = stage(tag_in_order(rows, sort_columns(first)), f"{recipe.name}_rows")
+    numbered = number_from_tags(staged, "__seq")
+    for rule in rules:
+        if rule.order == first:
+            seq = F.col("__seq")
+        else:
+            numbered = gapless_number(numbered, sort_columns(rule.order), "__seq2")
+            seq = F.col("__seq2")
+        value = (base_of(current, rule.column) + seq).cast("decimal(38,0)")
+        value = pad_if_shorter(value, rule.pad) if rule.pad else value.cast("bigint")
+        numbered = numbered.withColumn(rule.column, value)
+        numbered = numbered.drop("__seq2")
+    return numbered.drop("__seq")
+
+
 def run_recipe(recipe: Recipe, source: TableSource, target: Target,
                lo: DateLike = None, hi: DateLike = None, lookups: TableSource | None = None,
                dry_run: bool = False, reject_path: str | None = None,
@@ -156,7 +180,7 @@ def run_recipe(recipe: Recipe, source: TableSource, target: Target,
         result.seconds = (dt.datetime.now() - started).total_seconds()
         return result
     validated = validate_rows(rows, spec_constraints(recipe.target, lookups))
-    staged = stage(validated, f"{recipe.name}_rows")
+    staged = stage_numbered(validated, recipe, plans["current"])
     _fill_counts(result, staged, recipe.target)
     accepted = staged.filter(F.size("violations") == 0)
     rejected = staged.filter(F.size("violations") > 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carryover.functions.dates import clock_time
 from carryover.functions.identifiers import visit_number
 from carryover.operators.crosswalk import lookup, lookup_absent, lookup_chain
-from carryover.operators.joins import first_and_last
+from carryover.operators.joins import first_and_last_by_time
 from carryover.operators.ranges import DateLike, date_range
 from carryover.plans.jobs import MISS_PREFIX
 from carryover.plans.spec import lookup_or_empty
@@ -75,8 +75,5 @@ def with_service_points(visits: DataFrame, services: DataFrame, first: str = "fi
                         last: str = "last_point") -> DataFrame:
     """First service point by assignment time (NULL times last) and last one
     (NULL times first, as the latest); ties to the smallest point."""
-    point = F.col("b_service_point_id").asc_nulls_last()
-    return first_and_last(visits, services, "t_visit_id", "t_visit_id",
-                          [F.col("assign_date_time").asc_nulls_last(), point],
-                          [F.col("assign_date_time").desc_nulls_first(), point],
-                          "b_service_point_id", first, last)
+    return first_and_last_by_time(visits, services, "t_visit_id", "t_visit_id",
+                                  "assign_date_time", "b_service_point_id", first, last)

@@ -248,3 +248,28 @@ def test_validate_and_group_reasons(spark):
                for r in diagnose.group_reasons(validated, "k").collect()}
     assert grouped == {"not_null:hn": (2, ["g1", "g4"]), "not_null:icd": (1, ["g4"]),
                        "length:icd": (1, ["g2"]), "foreign_key:doc": (1, ["g2"]), "ok": (1, ["g3"])}
+
+
+def test_first_and_last_by_time_matches_brute_force(spark):
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    times = [None, base, base + dt.timedelta(hours=1), base + dt.timedelta(hours=1, microseconds=5)]
+    data = [(f"v{rnd.randint(0, 9)}", rnd.choice(["A", "B", "C", None]), rnd.choice(times))
+            for _ in range(200)]
+    child = spark.createDataFrame(data, "id string, p string, t timestamp_ntz")
+    parent = spark.createDataFrame([(f"v{i}",) for i in range(12)], "id string")
+    got = {r[0]: (r[1], r[2]) for r in joins.first_and_last_by_time(
+        parent, child, "id", "id", "t", "p", "first", "last").collect()}
+
+    def point_key(p):
+        return (p is None, p or "")
+
+    for i in range(12):
+        rows_i = [(p, t) for v, p, t in data if v == f"v{i}"]
+        if not rows_i:
+            assert got[f"v{i}"] == (None, None)
+            continue
+        first = min(rows_i, key=lambda r: (r[1] is None, r[1] or base, point_key(r[0])))[0]
+        last = min(rows_i, key=lambda r: (r[1] is not None, -(r[1] - base).total_seconds() if r[1] else 0,
+                                          point_key(r[0])))[0]
+        assert got[f"v{i}"] == (first, last)
