@@ -157,11 +157,13 @@ def stage_numbered(rows: DataFrame, recipe: Recipe, current: DataFrame) -> DataF
 def run_recipe(recipe: Recipe, source: TableSource, target: Target,
                lo: DateLike = None, hi: DateLike = None, lookups: TableSource | None = None,
                dry_run: bool = False, reject_path: str | None = None,
-               count_source: bool = True) -> LoadResult:
+               count_source: bool = True, count_target: bool = True) -> LoadResult:
     """Mapped load: extract, keep the first row per key, diff against the
     whole target, map, number, clean, validate and append.
 
     With ``dry_run`` nothing is written and only the counts are filled.
+    ``count_source`` and ``count_target`` turn off the two reporting counts
+    (rows extracted, target rows in range), each an extra pass.
     """
     started = dt.datetime.now()
     result = LoadResult(recipe.name)
@@ -172,7 +174,8 @@ def run_recipe(recipe: Recipe, source: TableSource, target: Target,
     plans = prepare_recipe(recipe, source, target, lookups, lo, hi)
     if count_source:
         result.source_rows = plans["extracted"].count()
-    result.target_rows = _range_rows(plans["current"], recipe.target.date_column, lo, hi)
+    if count_target:
+        result.target_rows = _range_rows(plans["current"], recipe.target.date_column, lo, hi)
     rows = plans["rows"]
     if dry_run:
         result.missing_rows = rows.count()

@@ -68,7 +68,8 @@ def incremental_daily_ovstdiag(spark: SparkSession, source_dir: str,
     day = dt.date.fromisoformat(lo)
     last = dt.date.fromisoformat(hi)
     while day <= last:
-        run_recipe(ovstdiag.RECIPE, source, target, day, day, count_source=False)
+        run_recipe(ovstdiag.RECIPE, source, target, day, day, count_source=False,
+                   count_target=False)
         day += dt.timedelta(days=1)
     final = run_recipe(ovstdiag.RECIPE, source, target, lo, hi, count_source=False)
     if final.inserted:
