@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from carryover.functions.text import clean_text
+from carryover.operators.mapping import align_schema
 from carryover.operators.diagnose import (Constraint, ForeignKey, MaxLength, NotNull,
                                           group_reasons, validate_rows)
 from carryover.operators.numbering import (base_of, gapless_number, number_from_tags,
@@ -298,9 +299,7 @@ def sync_table(source: DataFrame, target: Target, spec: TargetSpec,
     if not keys:
         raise ValueError(f"{spec.name}: a table without a key cannot be synced")
     result = LoadResult(spec.name)
-    target_cols = [f.name for f in spec.schema.fields]
-    source_only = [c for c in source.columns if c not in target_cols]
-    target_only = [c for c in target_cols if c not in source.columns]
+    _, source_only, target_only = align_schema(source, spec.schema)
     if source_only:
         result.warnings.append("source-only columns not copied: " + ", ".join(source_only))
     if target_only:
@@ -309,7 +308,7 @@ def sync_table(source: DataFrame, target: Target, spec: TargetSpec,
         result.warnings.append(f"date column {source_date} unknown: whole table compared")
         source_date = None
     in_range = date_range(source, source_date, lo, hi) if source_date else source
-    shared = in_range.select(*[c for c in source.columns if c in target_cols])
+    shared, _, _ = align_schema(in_range, spec.schema)
     current = target.read()
     result.source_rows = in_range.count()
     result.target_rows = _range_rows(current, spec.date_column, lo, hi)

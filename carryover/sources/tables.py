@@ -105,6 +105,17 @@ def view_all(source: TableSource, names: Iterable[str]) -> None:
         source.table(name).createOrReplaceTempView(name)
 
 
+def scan_query(source: TableSource, sql: str, tables: Iterable[str], **params) -> DataFrame:
+    """Run a SQL extract over the side's tables with named parameters.
+
+    The tables are registered as temporary views under their own names and
+    the parameters bound as typed literals (``:lo``, ``:hi``), so the query
+    runs in Spark -- joins, filters and pushdown included -- not in the
+    database holding the tables."""
+    view_all(source, tables)
+    return source.spark.sql(sql, args=params)
+
+
 class FrameTables(TableSource):
     """Tables given as DataFrames, falling back to another side for the rest
     (for example views prepared by an earlier job)."""

@@ -120,3 +120,17 @@ def test_stream_in_many_files_equals_batch(spark, sf001):
     visits.orderBy(F.rand(5)).repartition(6).write.mode("overwrite").parquet(folder)
     got = streams.stream_visit_sync(spark, sf001, visit_path=folder)
     assert diff_rows(got, duck(sf001), streams.STREAM_VISIT_SYNC_SQL) == []
+
+
+def test_csv_export_format(spark):
+    from carryover.sources.files import export_csv, read_csv_report
+
+    df = spark.createDataFrame([("v1", 'say "hi"'), ("v2", None), ("v3", " pad ")], "vn string, hn string")
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-export-"), "out")
+    export_csv(df.coalesce(1), folder)
+    part = [f for f in os.listdir(folder) if f.startswith("part-")][0]
+    raw = open(os.path.join(folder, part), "rb").read()
+    assert raw == b'"vn","hn"\r\n"v1","say ""hi"""\r\n"v2",""\r\n"v3"," pad "\r\n'
+    back = read_csv_report(spark, folder, "vn string, hn string")
+    assert sorted(tuple(r) for r in back.fillna("<null>").collect()) == \
+        [("v1", 'say "hi"'), ("v2", "<null>"), ("v3", " pad ")]

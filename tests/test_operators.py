@@ -273,3 +273,30 @@ def test_first_and_last_by_time_matches_brute_force(spark):
         last = min(rows_i, key=lambda r: (r[1] is not None, -(r[1] - base).total_seconds() if r[1] else 0,
                                           point_key(r[0])))[0]
         assert got[f"v{i}"] == (first, last)
+
+
+def test_map_columns_and_align_schema(spark):
+    from carryover.operators.mapping import Const, align_schema, map_columns
+    from carryover.plans.spec import schema_of
+
+    df = spark.createDataFrame([("1", "x", 5)], "a string, b string, n int")
+    mapped = map_columns(df, {"k": "a", "k2": "a", "busy": Const("N"), "gone": "missing",
+                              "up": F.upper("b")})
+    assert mapped.columns == ["k", "k2", "busy", "gone", "up"]
+    assert tuple(mapped.first()) == ("1", "1", "N", None, "X")
+    aligned, source_only, target_only = align_schema(df, schema_of("a bigint, n int, extra date"))
+    assert (source_only, target_only) == (["b"], ["extra"])
+    assert tuple(aligned.first()) == (1, 5, None)
+    bad = spark.createDataFrame([("x1",)], "a string")
+    assert align_schema(bad, schema_of("a bigint"))[0].first()[0] is None
+
+
+def test_scan_query_binds_range(spark):
+    from carryover.sources.tables import FrameTables, scan_query
+
+    visits = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 2, 1))],
+                                   "id int, d date")
+    out = scan_query(FrameTables({"visits_for_scan": visits}),
+                     "SELECT id FROM visits_for_scan WHERE d BETWEEN :lo AND :hi", ["visits_for_scan"],
+                     lo=dt.date(2024, 1, 1), hi=dt.date(2024, 1, 31))
+    assert [r[0] for r in out.collect()] == [1]
