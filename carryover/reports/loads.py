@@ -29,18 +29,21 @@ def _bounds(name: str, lo, hi):
 
 
 def load_tables(spark: SparkSession, source_dir: str | TableSource, names, lo=YEAR_LO,
-                hi=YEAR_HI, dry_run: bool = False,
-                count_source: bool = True) -> tuple[list[LoadResult], dict]:
-    """Load ``names`` in order into fresh targets; lookups see the targets
-    loaded before them, then the source side (a folder or a table source).
-    A failing table is recorded and the rest still run."""
+                hi=YEAR_HI, dry_run: bool = False, count_source: bool = True,
+                target_root: str | None = None) -> tuple[list[LoadResult], dict]:
+    """Load ``names`` in order; lookups see the targets loaded before them,
+    then the source side (a folder or a table source).  Targets live under
+    ``target_root`` (``<root>/<table>``, appended to on every run) or, by
+    default, in fresh folders of the work area.  A failing table is recorded
+    and the rest still run."""
     source = tables(spark, source_dir) if isinstance(source_dir, str) else source_dir
     targets: dict[str, ParquetTarget] = {}
     lookups = LayeredTables(targets, source)
     jobs = {}
     for name in names:
         recipe = RECIPES[name]
-        target = ParquetTarget(spark, work_path(spark, name), recipe.target.schema)
+        path = f"{target_root.rstrip('/')}/{name}" if target_root else work_path(spark, name)
+        target = ParquetTarget(spark, path, recipe.target.schema)
 
         def job(dry, recipe=recipe, target=target, name=name):
             a, b = _bounds(name, lo, hi)
