@@ -1,5 +1,6 @@
-"""Billing mappings: receipts (``rcpt_print``) and charge lines
-(``opitemrece``)."""
+"""Billing mappings: receipts (``rcpt_print``), charge lines
+(``opitemrece``), dosage instructions (``drugusage``) and invoices
+(``rcpt_debt``)."""
 
 from __future__ import annotations
 
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from carryover.functions.dates import clock_time, formatted_timestamp, normalize_era
 from carryover.functions.identifiers import admission_number, braced_guid, guid32, visit_number
-from carryover.functions.numbers import line_amount, void_amount, void_status
+from carryover.functions.numbers import coerce_numeric, line_amount, void_amount, void_status
 from carryover.functions.text import concat_key
 from carryover.operators.crosswalk import lookup_list
-from carryover.operators.joins import semi_join_scope, top1_join
+from carryover.operators.joins import first_per_key, semi_join_scope, top1_join
 from carryover.operators.numbering import duplicate_count, renumber_duplicates, running_number
 from carryover.operators.ranges import date_range, dual_calendar_range, status_filter
 from carryover.plans.jobs import MISS_PREFIX
@@ -149,3 +150,114 @@ OPITEMRECE = Recipe(
     lookup_tables=("s_drugitems", "drugusage", "doctor", "officer", "kskdepartment",
                    "ipt_order_no", "pttype"),
     range_column="order_date_time", depends_on=("ipt_order_no",))
+
+# ----------------------------------------------------------------- drugusage
+
+DRUGUSAGE_SCHEMA = schema_of(
+    "drugusage string, code string, name1 string, name2 string, shortlist string, "
+    "common_name string, opi_usage_code string, opi_dose double, opi_usage_unit_code string, "
+    "opi_frequency_code string, hos_guid string, idrlink string")
+
+
+def _code_table(source: TableSource, table: str, key: str, number: str, text: str, alias: str) -> DataFrame:
+    t = table_or_empty(source, table, [key, number, text])
+    t = first_per_key(t, [key], [F.col(number).asc_nulls_last()])
+    return t.select(F.col(key).alias(f"__{alias}_id"), F.col(number).alias(f"__{alias}_no"),
+                    F.col(text).alias(f"__{alias}_text"))
+
+
+def drugusage_extract(source: TableSource, lo, hi) -> DataFrame:
+    """Dosage instructions of non-cancelled orders in range: one candidate
+    per active order-drug row whose instruction code text is not empty."""
+    orders = status_filter(date_range(source.table("t_order", ["t_order_id", "t_visit_id",
+                                                               "order_date_time", "f_order_status_id"]),
+                                      "order_date_time", lo, hi), "f_order_status_id", CANCELLED_ORDER)
+    orders = orders.join(source.table("t_visit", ["t_visit_id"]), "t_visit_id", "left_semi")
+    drugs = source.table("t_order_drug").filter(F.col("order_drug_active") == ACTIVE)
+    out = drugs.join(orders.select("t_order_id"), "t_order_id", "inner")
+    out = out.join(_code_table(source, "b_item_drug_instruction", "b_item_drug_instruction_id",
+                               "item_drug_instruction_number", "item_drug_instruction_description", "ins"),
+                   F.col("b_item_drug_instruction_id") == F.col("__ins_id"), "left")
+    out = out.join(_code_table(source, "b_item_drug_uom", "b_item_drug_uom_id",
+                               "item_drug_uom_number", "item_drug_uom_description", "uom"),
+                   F.col("b_item_drug_uom_id_use") == F.col("__uom_id"), "left")
+    out = out.join(_code_table(source, "b_item_drug_frequency", "b_item_drug_frequency_id",
+                               "item_drug_frequency_number", "item_drug_frequency_description", "frq"),
+                   F.col("b_item_drug_frequency_id") == F.col("__frq_id"), "left")
+    dose = F.col("order_drug_dose").cast("string")
+    code = concat_key("__ins_no", dose, "__uom_no", "__frq_no")
+    key = concat_key("b_item_drug_instruction_id", dose, "b_item_drug_uom_id_use",
+                     "b_item_drug_frequency_id")
+    name1 = F.concat_ws(" ", F.coalesce("__ins_text", F.lit("")), F.coalesce(dose, F.lit("")),
+                        F.coalesce("__uom_text", F.lit("")))
+    return out.filter(code != "").select(
+        code.alias("code"), name1.alias("name1"), F.col("__frq_text").alias("name2"),
+        F.concat_ws(" ", name1, F.coalesce("__frq_text", F.lit(""))).alias("shortlist"),
+        F.col("order_drug_caution").alias("common_name"),
+        F.col("__ins_no").alias("opi_usage_code"),
+        coerce_numeric(dose).alias("opi_dose"), F.col("__uom_no").alias("opi_usage_unit_code"),
+        F.col("__frq_no").alias("opi_frequency_code"), key.alias("hos_guid"), key.alias("idrlink"),
+        F.col("t_order_id").alias("__order"))
+
+
+def drugusage_finish(missing: DataFrame, lookups: TableSource) -> DataFrame:
+    return missing
+
+
+DRUGUSAGE = Recipe(
+    name="drugusage", group="visit",
+    target=TargetSpec(name="drugusage", schema=DRUGUSAGE_SCHEMA, key=("hos_guid",)),
+    extract=drugusage_extract, order=("hos_guid", "__order"), finish=drugusage_finish,
+    sequences=(SequenceRule("drugusage", ("hos_guid",), pad=7),),
+    range_column="order_date_time")
+
+# ----------------------------------------------------------------- rcpt_debt
+
+RCPT_DEBT_SCHEMA = schema_of(
+    "debt_id bigint, vn string, hn string, debt_date date, debt_time string, staff string, "
+    "amount decimal(38,4), pt_type string, finance_number string, pttype string, "
+    "total_amount decimal(38,4), hos_guid string, status string, sss_approval_code string")
+
+
+def rcpt_debt_extract(source: TableSource, lo, hi) -> DataFrame:
+    """Invoices recorded in range with the visit's latest active plan, the
+    payment's latest type-1 approval code and a running finance number that
+    restarts at 1 in every extract."""
+    invoices = date_range(source.table("t_billing_invoice"), "record_date_time", lo, hi)
+    invoices = running_number(invoices, [F.col("record_date_time").asc(),
+                                         F.col("t_billing_invoice_id").asc()], "__running")
+    visits = source.table("t_visit", ["t_visit_id", "visit_vn", "visit_hn", "f_visit_type_id", VISIT_TIME])
+    out = invoices.join(visits, "t_visit_id", "left")
+    approvals = table_or_empty(source, "t_visit_govoffical_plan", [
+        "t_visit_govoffical_plan_id", "t_visit_payment_id", "govoffical_type", "govoffical_number"])
+    out = top1_join(out, approvals, "t_payment_id", "t_visit_payment_id",
+                    [F.col("t_visit_govoffical_plan_id").desc_nulls_first()],
+                    {"govoffical_number": "sss_approval_code"}, where=F.col("govoffical_type") == "1")
+    pays = semi_join_scope(source.table("t_visit_payment"), invoices.select("t_visit_id"), ["t_visit_id"])
+    out = top1_join(out, pays, "t_visit_id", "t_visit_id", [F.col("t_visit_payment_id").desc_nulls_first()],
+                    {"b_contract_plans_id": "__plan"}, where=F.col("visit_payment_active") == ACTIVE)
+    amount = F.when(F.col("billing_invoice_active") == "0", F.lit(0)) \
+        .otherwise(F.coalesce("billing_invoice_total", F.lit(0))).cast("decimal(38,4)")
+    return out.select(
+        visit_number(F.col(VISIT_TIME), F.col("visit_vn")).alias("vn"), F.col("visit_hn").alias("hn"),
+        F.to_date("record_date_time").alias("debt_date"), clock_time("record_date_time").alias("debt_time"),
+        F.col("user_record_id").alias("__staff"), amount.alias("amount"),
+        F.when(F.col("f_visit_type_id") == INPATIENT, F.lit("IPD")).otherwise(F.lit("OPD")).alias("pt_type"),
+        F.lpad(F.col("__running").cast("string"), 7, "0").alias("finance_number"), "__plan",
+        amount.alias("total_amount"), F.col("t_billing_invoice_id").alias("hos_guid"),
+        void_status("billing_invoice_active").alias("status"), "sss_approval_code",
+        "record_date_time")
+
+
+def rcpt_debt_finish(missing: DataFrame, lookups: TableSource) -> DataFrame:
+    out = with_staff_login(missing, lookups, "__staff", "staff")
+    return with_code(out, lookups, "__plan", "pttype", "hos_guid", "pttype", "pttype")
+
+
+RCPT_DEBT = Recipe(
+    name="rcpt_debt", group="visit",
+    target=TargetSpec(name="rcpt_debt", schema=RCPT_DEBT_SCHEMA, key=("hos_guid",),
+                      date_column="debt_date"),
+    extract=rcpt_debt_extract, order=("hos_guid",), finish=rcpt_debt_finish,
+    sequences=(SequenceRule("debt_id", ("record_date_time", "hos_guid")),),
+    lookup_tables=("doctor", "officer", "pttype"), range_column="record_date_time")

@@ -1,14 +1,18 @@
 """The mappings by target table, and the visit group in load order.
 
 Load order matters where a mapping looks codes up in a table another mapping
-fills: ``ipt`` before ``ipt_order_no`` before ``opitemrece``, and
-``lab_head`` before ``lab_order`` and ``lab_order_service``.
+fills: ``ipt`` before ``ipt_order_no``, both ``ipt_order_no`` and
+``drugusage`` before ``opitemrece``, and ``lab_head`` before ``lab_order``
+and ``lab_order_service``.  The visit group lists the mappings whose source
+tables every hospital extract has; ``opdscreen``, ``opdscreen_cc_list``,
+``patient_history_hpi``, ``drugusage`` and ``rcpt_debt`` need tables some
+extracts lack and are loaded by name.
 """
 
 from __future__ import annotations
 
-from carryover.plans.recipes import (admissions, billing, labs, ovstdiag, patients, symptoms,
-                                     visits)
+from carryover.plans.recipes import (admissions, billing, labs, ovstdiag, patients, screening,
+                                     symptoms, visits)
 
 RECIPES = {
     "patient": patients.PATIENT,
@@ -16,13 +20,16 @@ RECIPES = {
     "visit_pttype": visits.VISIT_PTTYPE,
     "ovstdiag": ovstdiag.RECIPE,
     "oapp": visits.OAPP,
+    "opdscreen": screening.OPDSCREEN,
     "opdscreen_cc_list": symptoms.OPDSCREEN_CC_LIST,
     "patient_history_hpi": symptoms.PATIENT_HISTORY_HPI,
     "ipt": admissions.IPT,
     "ipt_pttype": admissions.IPT_PTTYPE,
     "iptdiag": admissions.IPTDIAG,
     "ipt_order_no": admissions.IPT_ORDER_NO,
+    "drugusage": billing.DRUGUSAGE,
     "opitemrece": billing.OPITEMRECE,
+    "rcpt_debt": billing.RCPT_DEBT,
     "rcpt_print": billing.RCPT_PRINT,
     "lab_head": labs.LAB_HEAD,
     "lab_order": labs.LAB_ORDER,
