@@ -30,19 +30,25 @@ LINKS = (
 
 def orphan_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per link between tables: child rows, rows whose link is NULL or empty,
-    and rows whose link matches no parent row (dangling)."""
+    and rows whose link matches no parent row (dangling).
+
+    Child link values are first counted per distinct value (a partial
+    aggregate, so a value on a third of the rows -- NULL included -- is one
+    row per map task); only those counted values meet the parent keys."""
     t = tables(spark, source_dir)
     parts = []
     for name, child, column, parent, key in LINKS:
-        keys = t.table(parent, [key]).distinct().select(F.col(key).alias("__parent"),
+        values = t.table(child, [column]).groupBy(F.col(column).alias("__v")).agg(
+            F.count(F.lit(1)).alias("__n"))
+        keys = t.table(parent, [key]).distinct().select(F.col(key).alias("__v"),
                                                          F.lit(True).alias("__found"))
-        links = t.table(child, [column])
-        joined = links.join(keys, links[column] == keys["__parent"], "left")
-        empty = F.col(column).isNull() | (F.col(column) == "")
+        joined = values.join(keys, "__v", "left")
+        empty = F.col("__v").isNull() | (F.col("__v") == "")
         parts.append(joined.groupBy().agg(
-            F.count(F.lit(1)).alias("child_rows"),
-            F.count_if(empty).alias("null_links"),
-            F.count_if(~empty & F.col("__found").isNull()).alias("dangling_links"))
+            F.coalesce(F.sum("__n"), F.lit(0)).alias("child_rows"),
+            F.coalesce(F.sum(F.when(empty, F.col("__n"))), F.lit(0)).alias("null_links"),
+            F.coalesce(F.sum(F.when(~empty & F.col("__found").isNull(), F.col("__n"))), F.lit(0))
+            .alias("dangling_links"))
             .select(F.lit(name).alias("link"), "child_rows", "null_links", "dangling_links"))
     out = parts[0]
     for p in parts[1:]:
