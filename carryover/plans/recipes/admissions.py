@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from carryover.functions.dates import clock_time, combine_date_time, formatted_timestamp
 from carryover.functions.identifiers import admission_number, visit_number
-from carryover.functions.numbers import (guarded_date, guarded_decimal, guarded_priority,
-                                         line_amount_or_zero, scaled_whole)
+from carryover.functions.numbers import (guarded_date, guarded_priority, line_amount_or_zero,
+                                         scaled_whole)
 from carryover.functions.recode import ORDER_TYPE, recode
 from carryover.functions.text import normalize_icd10, pad_code
 from carryover.operators.aggregates import sorted_list_text

@@ -30,6 +30,7 @@ def _bounds(name: str, lo, hi):
 
 def load_tables(spark: SparkSession, source_dir: str | TableSource, names, lo=YEAR_LO,
                 hi=YEAR_HI, dry_run: bool = False, count_source: bool = True,
+                count_target: bool = True,
                 target_root: str | None = None) -> tuple[list[LoadResult], dict]:
     """Load ``names`` in order; lookups see the targets loaded before them,
     then the source side (a folder or a table source).  Targets live under
@@ -48,7 +49,7 @@ def load_tables(spark: SparkSession, source_dir: str | TableSource, names, lo=YE
         def job(dry, recipe=recipe, target=target, name=name):
             a, b = _bounds(name, lo, hi)
             result = run_recipe(recipe, source, target, a, b, lookups=lookups, dry_run=dry,
-                                count_source=count_source)
+                                count_source=count_source, count_target=count_target)
             targets[name] = target
             return result
 
@@ -60,7 +61,7 @@ def load_table(spark: SparkSession, source_dir: str | TableSource, name: str, lo
                hi=YEAR_HI) -> DataFrame:
     """The rows a first load of ``name`` appends (its lookup tables loaded first)."""
     results, _ = load_tables(spark, source_dir, with_dependencies(name), lo, hi,
-                             count_source=False)
+                             count_source=False, count_target=False)
     last = results[-1]
     if last.status == "error":
         raise RuntimeError(f"{name}: {last.error}")

@@ -1,4 +1,6 @@
-"""Column expressions on small rows built here, including odd values."""
+"""Column expressions on small rows built here, including odd values.  All
+values (names, codes, dirty text with control characters) are made up for the
+test."""
 
 from __future__ import annotations
 

@@ -1,4 +1,5 @@
-"""Operators on small rows built here, checked against brute-force answers."""
+"""Operators on small rows built here, checked against brute-force answers.
+All rows are made up for the test."""
 
 from __future__ import annotations
 
