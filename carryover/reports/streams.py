@@ -30,8 +30,8 @@ def visit_rows(batch: DataFrame) -> DataFrame:
                                         F.col("oldcode").asc()]).drop(VISIT_TIME)
 
 
-def stream_visit_sync(spark: SparkSession, source_dir: str,
-                      visit_path: str | None = None) -> DataFrame:
+def stream_visit_sync(spark: SparkSession, source_dir: str, visit_path: str | None = None,
+                      files_per_batch: int | None = None) -> DataFrame:
     """Append visits arriving on a stream to a copy of the target visit
     table, then replay the stream to show it appends nothing again.
     Returns the set of vn appended."""
@@ -42,7 +42,10 @@ def stream_visit_sync(spark: SparkSession, source_dir: str,
     path = visit_path or t.stream_path("t_visit")
     schema = t.table("t_visit").schema
     for attempt in ("first", "replay"):
-        stream = spark.readStream.schema(schema).parquet(path)
+        reader = spark.readStream.schema(schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        stream = reader.parquet(path)
         q = sync_stream(stream, target, ["vn"], visit_rows,
                         work_path(spark, f"visit_sync_ckpt_{attempt}"))
         q.awaitTermination()
@@ -54,11 +57,15 @@ def stream_visit_sync(spark: SparkSession, source_dir: str,
 
 
 def stream_lab_result_dedup(spark: SparkSession, source_dir: str,
-                            result_path: str | None = None) -> DataFrame:
+                            result_path: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Read lab results as a stream and keep one copy of each distinct row."""
     t = tables(spark, source_dir)
     schema = t.table("t_result_lab").schema
-    stream = spark.readStream.schema(schema).parquet(result_path or t.stream_path("t_result_lab"))
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(result_path or t.stream_path("t_result_lab"))
     sink = work_path(spark, "lab_result_dedup")
     q = dedupe_stream(stream, sink, work_path(spark, "lab_result_dedup_ckpt"))
     q.awaitTermination()

@@ -118,10 +118,19 @@ def test_stream_in_many_files_equals_batch(spark, sf001):
     visits = spark.read.parquet(os.path.join(sf001, "t_visit.parquet"))
     folder = tempfile.mkdtemp(prefix="visits-stream-")
     visits.orderBy(F.rand(5)).repartition(6).write.mode("overwrite").parquet(folder)
-    got = streams.stream_visit_sync(spark, sf001, visit_path=folder)
+    got = streams.stream_visit_sync(spark, sf001, visit_path=folder, files_per_batch=2)
     assert diff_rows(got, duck(sf001), streams.STREAM_VISIT_SYNC_SQL) == []
 
 
+def test_stream_dedup_keeps_state_across_batches(spark, sf001):
+    results = spark.read.parquet(os.path.join(sf001, "t_result_lab.parquet"))
+    folder = tempfile.mkdtemp(prefix="results-stream-")
+    # Every row twice, spread over several files in shuffled order.
+    results.unionAll(results).orderBy(F.rand(9)).repartition(5).write.mode("overwrite").parquet(folder)
+    got = streams.stream_lab_result_dedup(spark, sf001, result_path=folder, files_per_batch=1)
+    assert diff_rows(got, duck(sf001), streams.STREAM_LAB_RESULT_DEDUP_SQL) == []
+
+
 def test_csv_export_format(spark):
     from carryover.sources.files import export_csv, read_csv_report
 
