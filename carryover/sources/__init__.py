@@ -2,9 +2,9 @@
 
 from carryover.sources.tables import (CatalogTables, FrameTables, JdbcTables, ParquetTables,
                                       TableSource)
-from carryover.sources.targets import ParquetTarget, TableTarget, Target
+from carryover.sources.targets import JdbcTarget, ParquetTarget, TableTarget, Target
 
 __all__ = [
     "TableSource", "ParquetTables", "FrameTables", "CatalogTables", "JdbcTables",
-    "Target", "ParquetTarget", "TableTarget",
+    "Target", "ParquetTarget", "TableTarget", "JdbcTarget",
 ]

@@ -83,3 +83,33 @@ class TableTarget(Target):
 
     def append(self, df: DataFrame) -> None:
         self.conform(df).write.insertInto(self.name)
+
+
+class JdbcTarget(Target):
+    """A PostgreSQL or MySQL table appended to over JDBC.
+
+    Rows arrive already diffed against the table (anti-join), so a plain
+    batched append is enough when one load writes to the table at a time.
+    ``max_connections`` caps the write partitions -- each holds one database
+    connection -- and ``batch_size`` the rows per ``INSERT`` batch.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                 schema: StructType | None = None, max_connections: int = 6,
+                 batch_size: int = 500):
+        self.spark = spark
+        self.url = url
+        self.table = table
+        self.properties = dict(properties)
+        self.schema = schema
+        self.max_connections = max_connections
+        self.batch_size = batch_size
+
+    def read(self) -> DataFrame:
+        df = self.spark.read.jdbc(self.url, self.table, properties=self.properties)
+        return self.conform(df) if self.schema is not None else df
+
+    def append(self, df: DataFrame) -> None:
+        props = {**self.properties, "batchsize": str(self.batch_size)}
+        out = self.conform(df).coalesce(self.max_connections)
+        out.write.jdbc(self.url, self.table, mode="append", properties=props)
