@@ -327,18 +327,46 @@ def sync_table(source: DataFrame, target: Target, spec: TargetSpec,
     return result
 
 
-def migrate_group(jobs: Mapping[str, callable], dry_run: bool = False) -> list[LoadResult]:
+def migrate_group(jobs: Mapping[str, callable], dry_run: bool = False,
+                  depends_on: Mapping[str, Sequence[str]] | None = None,
+                  parallelism: int = 1) -> list[LoadResult]:
     """Run table jobs in the given (dependency) order.  One failure does not
-    stop the rest; each table gets a status: ok, dry-run, partial or error."""
-    results = []
-    for name, job in jobs.items():
+    stop the rest; each table gets a status: ok, dry-run, partial or error.
+
+    With ``parallelism`` > 1, tables whose dependencies (``depends_on``, among
+    the jobs given) have finished run concurrently as separate Spark jobs,
+    so small tables share the cluster instead of queueing; a table still
+    starts only after every table it looks codes up in.  Results come back
+    in the given order."""
+    names = list(jobs)
+    deps = {n: [d for d in (depends_on or {}).get(n, ()) if d in jobs] for n in names}
+
+    def run_one(name: str) -> LoadResult:
         started = dt.datetime.now()
         try:
-            res = job(dry_run)
+            res = jobs[name](dry_run)
         except Exception as exc:  # a failed table is recorded, the group goes on
             res = LoadResult(name, status="error", error=f"{type(exc).__name__}: {exc}"[:300])
         res.table = name
         if not res.seconds:
             res.seconds = (dt.datetime.now() - started).total_seconds()
-        results.append(res)
-    return results
+        return res
+
+    if parallelism <= 1:
+        return [run_one(n) for n in names]
+    from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+
+    results: dict[str, LoadResult] = {}
+    running = {}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        pending = list(names)
+        while pending or running:
+            for name in [n for n in pending if all(d in results for d in deps[n])]:
+                if len(running) >= parallelism:
+                    break
+                pending.remove(name)
+                running[pool.submit(run_one, name)] = name
+            done, _ = wait(list(running), return_when=FIRST_COMPLETED)
+            for fut in done:
+                results[running.pop(fut)] = fut.result()
+    return [results[n] for n in names]

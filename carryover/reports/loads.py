@@ -30,8 +30,8 @@ def _bounds(name: str, lo, hi):
 
 def load_tables(spark: SparkSession, source_dir: str | TableSource, names, lo=YEAR_LO,
                 hi=YEAR_HI, dry_run: bool = False, count_source: bool = True,
-                count_target: bool = True,
-                target_root: str | None = None) -> tuple[list[LoadResult], dict]:
+                count_target: bool = True, target_root: str | None = None,
+                parallelism: int = 1) -> tuple[list[LoadResult], dict]:
     """Load ``names`` in order; lookups see the targets loaded before them,
     then the source side (a folder or a table source).  Targets live under
     ``target_root`` (``<root>/<table>``, appended to on every run) or, by
@@ -54,7 +54,9 @@ def load_tables(spark: SparkSession, source_dir: str | TableSource, names, lo=YE
             return result
 
         jobs[name] = job
-    return migrate_group(jobs, dry_run=dry_run), targets
+    depends = {n: RECIPES[n].depends_on for n in names}
+    return migrate_group(jobs, dry_run=dry_run, depends_on=depends,
+                         parallelism=parallelism), targets
 
 
 def load_table(spark: SparkSession, source_dir: str | TableSource, name: str, lo=YEAR_LO,
@@ -121,10 +123,11 @@ def load_patient(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def migrate_visit_group(spark: SparkSession, source_dir: str, lo=YEAR_LO, hi=YEAR_HI,
-                        audit_path: str | None = None) -> DataFrame:
-    """Load the visit group table by table in dependency order and return the
-    run's history rows: one status and set of counts per table."""
-    results, _ = load_tables(spark, source_dir, VISIT_GROUP, lo, hi)
+                        audit_path: str | None = None, parallelism: int = 4) -> DataFrame:
+    """Load the visit group in dependency order -- independent tables
+    concurrently -- and return the run's history rows: one status and set of
+    counts per table."""
+    results, _ = load_tables(spark, source_dir, VISIT_GROUP, lo, hi, parallelism=parallelism)
     path = audit_path or work_path(spark, "audit")
     run_id = append_audit(spark, path, results)
     return read_audit(spark, path, limit=None).filter(F.col("run_id") == run_id)
