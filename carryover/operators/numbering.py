@@ -123,6 +123,15 @@ def base_of(target: DataFrame, column: str) -> Column:
     return agg.scalar()
 
 
+def base_value(target: DataFrame, column: str):
+    """The numeric maximum of a target column (0 when empty), read once.
+
+    A load fixes its base before it appends, so frames built from the
+    staged rows keep their numbers after the target has grown."""
+    agg = numeric_max(column, target.schema[column].dataType)
+    return target.groupBy().agg(agg.alias("b")).first()["b"]
+
+
 def pad_if_shorter(c: Column, width: int | None) -> Column:
     """Zero-pad to ``width`` only when shorter; never cut."""
     text = c.cast("string")

@@ -21,7 +21,7 @@ from carryover.functions.text import clean_text
 from carryover.operators.mapping import align_schema
 from carryover.operators.diagnose import (Constraint, ForeignKey, MaxLength, NotNull,
                                           group_reasons, validate_rows)
-from carryover.operators.numbering import (base_of, gapless_number, number_from_tags,
+from carryover.operators.numbering import (base_value, gapless_number, number_from_tags,
                                            pad_if_shorter, tag_in_order)
 from carryover.operators.ranges import DateLike, date_range, require_fields
 from carryover.operators.reconcile import dedupe_by_key, missing_keys, range_count
@@ -148,7 +148,8 @@ def stage_numbered(rows: DataFrame, recipe: Recipe, current: DataFrame) -> DataF
         else:
             numbered = gapless_number(numbered, sort_columns(rule.order), "__seq2")
             seq = F.col("__seq2")
-        value = (base_of(current, rule.column) + seq).cast("decimal(38,0)")
+        base = F.lit(base_value(current, rule.column)).cast("decimal(38,0)")
+        value = (base + seq).cast("decimal(38,0)")
         value = pad_if_shorter(value, rule.pad) if rule.pad else value.cast("bigint")
         numbered = numbered.withColumn(rule.column, value)
         numbered = numbered.drop("__seq2")
