@@ -52,3 +52,22 @@ def test_group_sequential_by_default():
     results = migrate_group({"a": job("a"), "b": job("b")}, dry_run=True)
     assert order == [("a", True), ("b", True)]
     assert [r.status for r in results] == ["dry-run", "dry-run"]
+
+
+def test_command_line_load_is_incremental(spark, sf001, capsys):
+    import json
+    import tempfile
+
+    from carryover.__main__ import main
+
+    target = tempfile.mkdtemp(prefix="cli-target-")
+    args = ["load", "iptdiag", "--source", sf001, "--target", target, "--lo", "2024-01-01",
+            "--hi", "2024-12-31"]
+    main(args)
+    first = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    main(args)
+    second = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert first[-1]["table_name"] == "iptdiag" and first[-1]["inserted"] > 0
+    assert second[-1]["inserted"] == 0 and second[-1]["missing_rows"] == 0
+    history = spark.read.parquet(f"{target}/_audit")
+    assert history.count() == 2
