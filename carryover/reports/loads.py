@@ -160,3 +160,16 @@ def audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-run totals over the history of two diagnosis-load runs."""
     return run_summary(read_audit(spark, _two_runs(spark, source_dir), limit=None))
+
+
+def dry_run_visit_group(spark: SparkSession, source_dir: str, lo=YEAR_LO, hi=YEAR_HI,
+                        parallelism: int = 4) -> DataFrame:
+    """Dry run of the whole visit group: per table, the source rows in range
+    and the rows a load would append, with status and warnings.  Nothing is
+    written (the targets start empty, so every candidate counts as missing)."""
+    results, _ = load_tables(spark, source_dir, VISIT_GROUP, lo, hi, dry_run=True,
+                             parallelism=parallelism)
+    rows = [(r.table, r.status, r.source_rows, r.missing_rows, list(r.warnings), r.error)
+            for r in results]
+    return spark.createDataFrame(rows, "table_name string, status string, source_rows bigint, "
+                                       "missing_rows bigint, warnings array<string>, error string")

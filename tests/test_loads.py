@@ -143,3 +143,10 @@ def test_csv_export_format(spark):
     back = read_csv_report(spark, folder, "vn string, hn string")
     assert sorted(tuple(r) for r in back.fillna("<null>").collect()) == \
         [("v1", 'say "hi"'), ("v2", "<null>"), ("v3", " pad ")]
+
+
+def test_dry_run_group_writes_nothing_and_counts_candidates(spark, sf001):
+    rows = {r["table_name"]: r for r in loads.dry_run_visit_group(spark, sf001).collect()}
+    assert set(rows) == set(VISIT_GROUP)
+    assert all(r["status"] == "dry-run" for r in rows.values())
+    assert rows["ovstdiag"]["missing_rows"] == diagnosis_loads.load_ovstdiag(spark, sf001).count()
