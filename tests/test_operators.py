@@ -301,3 +301,24 @@ def test_scan_query_binds_range(spark):
                      "SELECT id FROM visits_for_scan WHERE d BETWEEN :lo AND :hi", ["visits_for_scan"],
                      lo=dt.date(2024, 1, 1), hi=dt.date(2024, 1, 31))
     assert [r[0] for r in out.collect()] == [1]
+
+
+def test_sorted_list_text_is_binary_order(spark):
+    from carryover.operators.aggregates import ordered_list_agg
+
+    df = spark.createDataFrame([("h", "9"), ("h", "10"), ("h", None), ("n", None)], "k string, id string")
+    out = dict(rows(ordered_list_agg(df, ["k"], "id", "ids"), "k", "ids"))
+    assert out == {"h": "10,9", "n": None}
+
+
+def test_result_summary_counts_empty_value_as_reported(spark):
+    from carryover.reports.rollups import result_summary
+
+    results = spark.createDataFrame(
+        [("o1", "v1", "", "s2", dt.datetime(2024, 1, 1)), ("o1", "v1", None, "s1", None),
+         ("o2", "v1", None, None, None)],
+        "t_order_id string, t_visit_id string, result_lab_value string, user_record_id string, "
+        "record_date_time timestamp_ntz")
+    out = {r["t_order_id"]: (r["__reported"], r["result_staff"], r["result_time"])
+           for r in result_summary(results).collect()}
+    assert out == {"o1": (True, "s1", dt.datetime(2024, 1, 1)), "o2": (False, None, None)}
