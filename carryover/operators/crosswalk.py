@@ -10,22 +10,10 @@ otherwise, so nothing is broadcast on trust.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-@dataclass(frozen=True)
-class Lookup:
-    """A target-side table translating ``match`` values to ``ret`` values."""
-
-    table: str
-    match: str
-    ret: str
-    sep: str | None = None  # match holds a delimited list
-
-
 def reduce_lookup(table: DataFrame, match: str, ret: str) -> DataFrame:
     """One row per non-empty match value: ``__m``, ``__r`` (smallest) and a
     ``__hit`` marker, so a match whose value is NULL is still a match."""

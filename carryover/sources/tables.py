@@ -60,6 +60,12 @@ class ParquetTables(TableSource):
             self._cache[name] = self.spark.read.parquet(self.path(name))
         return self._cache[name]
 
+    def refresh(self) -> None:
+        """Forget listed files and missing tables, so the next read sees
+        files written since (a frame lists its files when created)."""
+        self._cache.clear()
+        self.__dict__.pop("_missing", None)
+
 
 class CatalogTables(TableSource):
     """Tables registered in the session catalog, optionally in one database."""
