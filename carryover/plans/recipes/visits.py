@@ -57,8 +57,10 @@ def ovst_extract(source: TableSource, lo, hi) -> DataFrame:
     points, daily queue number and shift."""
     visits = status_filter(date_range(source.table("t_visit"), VISIT_TIME, lo, hi),
                            "f_visit_status_id", CANCELLED_VISIT)
-    queued = daily_queue_number(visits.filter(F.col(VISIT_TIME).isNotNull()), VISIT_TIME,
-                                "t_visit_id").select("t_visit_id", "oqueue")
+    # Number only the two columns the queue needs, so the staged copy stays
+    # narrow (visit text can run to kilobytes), then join back on the id.
+    arrivals = visits.select("t_visit_id", VISIT_TIME).filter(F.col(VISIT_TIME).isNotNull())
+    queued = daily_queue_number(arrivals, VISIT_TIME, "t_visit_id").select("t_visit_id", "oqueue")
     visits = visits.join(queued, "t_visit_id", "left")
     out = with_visit_children(visits, source)
     return out.select(

@@ -37,13 +37,19 @@ def receipt_extract(spark: SparkSession, source_dir: str, lo: str = "2024-01-01"
 
 
 def _numbered_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return running_number(receipt_extract(spark, source_dir),
-                          [F.col("record_date_time").asc(), F.col("t_billing_receipt_id").asc()])
+    extract = receipt_extract(spark, source_dir).select(
+        "t_billing_receipt_id", "record_date_time", "billing_receipt_number")
+    return running_number(extract, [F.col("record_date_time").asc(),
+                                    F.col("t_billing_receipt_id").asc()])
 
 
 def running_number_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A gapless running number over the whole receipt extract."""
-    return _numbered_receipts(spark, source_dir).select("t_billing_receipt_id", "running_no")
+    """A gapless running number over the whole receipt extract (only the
+    id and time are staged for numbering)."""
+    extract = receipt_extract(spark, source_dir).select("t_billing_receipt_id", "record_date_time")
+    return running_number(extract, [F.col("record_date_time").asc(),
+                                    F.col("t_billing_receipt_id").asc()]).select(
+        "t_billing_receipt_id", "running_no")
 
 
 RECEIPT_EXTRACT_SQL = r"""

@@ -150,3 +150,14 @@ def test_dry_run_group_writes_nothing_and_counts_candidates(spark, sf001):
     assert set(rows) == set(VISIT_GROUP)
     assert all(r["status"] == "dry-run" for r in rows.values())
     assert rows["ovstdiag"]["missing_rows"] == diagnosis_loads.load_ovstdiag(spark, sf001).count()
+
+
+def test_visit_load_queue_numbers_count_every_visit_of_the_day(spark, sf001):
+    from carryover.reports import numbering
+
+    loaded = loads.load_table(spark, sf001, "ovst").select(
+        F.col("oldcode").alias("t_visit_id"), F.col("oqueue").alias("loaded"))
+    queue = numbering.daily_queue_numbers(spark, sf001)
+    joined = loaded.join(queue, "t_visit_id", "left")
+    assert joined.filter(F.col("oqueue").isNull() | (F.col("loaded") != F.col("oqueue"))).count() == 0
+    assert joined.count() == loaded.count() > 0
