@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carryover.operators.joins import left_join_spreading_nulls
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -72,10 +74,11 @@ def validate_rows(df: DataFrame, constraints: Sequence[Constraint],
             cur = cur.withColumn(flag, F.coalesce(F.length(c.column) > c.length, F.lit(False)))
         elif isinstance(c, ForeignKey):
             ref = (c.ref.select(F.col(c.ref_column).alias(f"__ref{i}"))
-                   .filter(F.col(f"__ref{i}").isNotNull()).distinct())
-            cur = (cur.join(ref, cur[c.column] == ref[f"__ref{i}"], "left")
-                   .withColumn(flag, F.col(c.column).isNotNull() & F.col(f"__ref{i}").isNull())
-                   .drop(f"__ref{i}"))
+                   .filter(F.col(f"__ref{i}").isNotNull()).distinct()
+                   .withColumn(f"__found{i}", F.lit(True)))
+            cur = (left_join_spreading_nulls(cur, ref, c.column, f"__ref{i}")
+                   .withColumn(flag, F.col(c.column).isNotNull() & F.col(f"__found{i}").isNull())
+                   .drop(f"__found{i}"))
         elif isinstance(c, Unique):
             keys = list(c.columns)
             counts = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"__n{i}"))

@@ -27,6 +27,32 @@ def semi_join_scope(child: DataFrame, parent: DataFrame, on: Sequence[str] | Col
     return child.join(renamed, list(on), "left_semi")
 
 
+NULL_SPREAD = 64
+
+
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
+                              right_key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON left_key = right_key, with rows whose
+    key is NULL spread over many shuffle partitions.
+
+    A NULL key never matches, but a sort-merge join still hashes every
+    NULL-key row to the same partition; when most links are NULL that one
+    task would hold them all.  A second join column -- a row hash for NULL
+    keys, 0 otherwise (and 0 for every real key on the right) -- spreads them
+    without changing which rows match.  ``right_key`` is dropped from the
+    result."""
+    salt = F.when(F.col(left_key).isNull(),
+                  F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_SPREAD))
+                  ).otherwise(F.lit(0)).cast("int")
+    lhs = left.withColumn("__spread", salt)
+    # Not a literal: a constant would be folded into a filter and the join
+    # would hash on the key alone.  NULL keys on the right never match.
+    rhs = right.withColumn("__spread_r", F.when(F.col(right_key).isNull(), F.lit(-1))
+                           .otherwise(F.lit(0)))
+    cond = (lhs[left_key] == rhs[right_key]) & (lhs["__spread"] == rhs["__spread_r"])
+    return lhs.join(rhs, cond, "left").drop("__spread", "__spread_r", right_key)
+
+
 def role_self_join(df: DataFrame, dim: DataFrame, dim_key: str,
                    roles: Mapping[str, tuple[str, Mapping[str, str]]]) -> DataFrame:
     """Join one dimension in several roles.
@@ -34,13 +60,14 @@ def role_self_join(df: DataFrame, dim: DataFrame, dim_key: str,
     ``roles`` maps a role name to ``(link column in df, {dim column: output
     column})``.  Each role is a left join on a reduced, aliased copy of the
     dimension, so unmatched or NULL links give NULLs and rows never multiply
-    as long as ``dim_key`` is unique.
+    as long as ``dim_key`` is unique.  Links that are mostly NULL (parents)
+    are spread over the shuffle rather than sent to one task.
     """
     out = df
     for role, (link, columns) in roles.items():
         sub = dim.select(F.col(dim_key).alias(f"__{role}_key"),
                          *[F.col(src).alias(dst) for src, dst in columns.items()])
-        out = out.join(sub, out[link] == sub[f"__{role}_key"], "left").drop(f"__{role}_key")
+        out = left_join_spreading_nulls(out, sub, link, f"__{role}_key")
     return out
 
 

@@ -322,3 +322,22 @@ def test_result_summary_counts_empty_value_as_reported(spark):
     out = {r["t_order_id"]: (r["__reported"], r["result_staff"], r["result_time"])
            for r in result_summary(results).collect()}
     assert out == {"o1": (True, "s1", dt.datetime(2024, 1, 1)), "o2": (False, None, None)}
+
+
+def test_null_links_spread_over_partitions(spark):
+    people = spark.createDataFrame([(f"p{i}", f"name{i}", None if i % 10 else f"p{i + 1}")
+                                    for i in range(2000)], "pid string, name string, father string")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = joins.role_self_join(people, people, "pid", {"father": ("father", {"name": "father_name"})})
+        assert "SortMergeJoin" in out._jdf.queryExecution().executedPlan().toString()
+        tagged = out.select(F.spark_partition_id().alias("p"), "father")
+        parts = tagged.filter(F.col("father").isNull()).select("p").distinct()
+        assert parts.count() > 1
+        assert out.count() == 2000
+        assert out.filter(F.col("father_name").isNotNull()).count() == 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
