@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carryover.operators.joins import left_join_spreading_nulls
+
 
 def reduce_lookup(table: DataFrame, match: str, ret: str) -> DataFrame:
     """One row per non-empty match value: ``__m``, ``__r`` (smallest) and a
@@ -40,7 +42,7 @@ def _apply(df: DataFrame, key: Column, reduced: DataFrame, out: str, mode: str,
            default, miss_flag: str | None) -> DataFrame:
     tmp = f"__key_{out}"
     probe = df.withColumn(tmp, key)
-    joined = probe.join(reduced, probe[tmp] == reduced["__m"], "left")
+    joined = left_join_spreading_nulls(probe, reduced, tmp, "__m")
     hit = F.coalesce(F.col("__hit"), F.lit(False))
     if mode == "null":
         value = F.when(hit, F.col("__r"))

@@ -16,17 +16,6 @@ from pyspark.sql import functions as F
 from carryover.functions.dates import ntz_micros
 
 
-def semi_join_scope(child: DataFrame, parent: DataFrame, on: Sequence[str] | Column,
-                    parent_keys: Sequence[str] | None = None) -> DataFrame:
-    """Child rows whose parent passes the parent's filters (``IN`` subquery)."""
-    if isinstance(on, Column):
-        return child.join(parent, on, "left_semi")
-    if parent_keys is None:
-        return child.join(parent.select(*on), list(on), "left_semi")
-    renamed = parent.select(*[F.col(p).alias(c) for c, p in zip(on, parent_keys)])
-    return child.join(renamed, list(on), "left_semi")
-
-
 NULL_SPREAD = 64
 
 
@@ -53,6 +42,17 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
     return lhs.join(rhs, cond, "left").drop("__spread", "__spread_r", right_key)
 
 
+def semi_join_scope(child: DataFrame, parent: DataFrame, on: Sequence[str] | Column,
+                    parent_keys: Sequence[str] | None = None) -> DataFrame:
+    """Child rows whose parent passes the parent's filters (``IN`` subquery)."""
+    if isinstance(on, Column):
+        return child.join(parent, on, "left_semi")
+    if parent_keys is None:
+        return child.join(parent.select(*on), list(on), "left_semi")
+    renamed = parent.select(*[F.col(p).alias(c) for c, p in zip(on, parent_keys)])
+    return child.join(renamed, list(on), "left_semi")
+
+
 def role_self_join(df: DataFrame, dim: DataFrame, dim_key: str,
                    roles: Mapping[str, tuple[str, Mapping[str, str]]]) -> DataFrame:
     """Join one dimension in several roles.
@@ -90,7 +90,7 @@ def top1_join(parent: DataFrame, child: DataFrame, parent_key: str, child_key: s
     best = first_per_key(c, [child_key], order)
     best = best.select(F.col(child_key).alias("__top1_key"),
                        *[F.col(src).alias(dst) for src, dst in columns.items()])
-    return parent.join(best, parent[parent_key] == best["__top1_key"], "left").drop("__top1_key")
+    return left_join_spreading_nulls(parent, best, parent_key, "__top1_key")
 
 
 def first_and_last_by_time(parent: DataFrame, child: DataFrame, parent_key: str, child_key: str,
@@ -110,7 +110,7 @@ def first_and_last_by_time(parent: DataFrame, child: DataFrame, parent_key: str,
     last_key = F.struct(t.isNotNull(), -micros, *tie)
     ends = child.groupBy(F.col(child_key).alias("__fl_key")).agg(
         F.min_by(v, first_key).alias(first), F.min_by(v, last_key).alias(last))
-    return parent.join(ends, parent[parent_key] == ends["__fl_key"], "left").drop("__fl_key")
+    return left_join_spreading_nulls(parent, ends, parent_key, "__fl_key")
 
 
 def scalar_pick(parent: DataFrame, child: DataFrame, parent_key: str, child_key: str,
@@ -121,7 +121,7 @@ def scalar_pick(parent: DataFrame, child: DataFrame, parent_key: str, child_key:
     if flag:
         aggs.append(F.lit(True).alias(flag))
     picked = child.groupBy(F.col(child_key).alias("__pick_key")).agg(*aggs)
-    joined = parent.join(picked, parent[parent_key] == picked["__pick_key"], "left").drop("__pick_key")
+    joined = left_join_spreading_nulls(parent, picked, parent_key, "__pick_key")
     if flag:
         joined = joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     return joined
