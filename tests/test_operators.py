@@ -341,3 +341,28 @@ def test_null_links_spread_over_partitions(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_lookup_matches_brute_force_on_random_tables(spark):
+    rnd = random.Random(21)
+    codes = ["a", "b", "c", "", None]
+    table = [(rnd.choice(codes), rnd.choice(["X", "Y", "Z", None])) for _ in range(12)]
+    inputs = [(i, rnd.choice(codes + ["d"])) for i in range(40)]
+    tdf = spark.createDataFrame(table, "oldcode string, code string")
+    idf = spark.createDataFrame(inputs, "id int, s string")
+
+    def expected(value, mode):
+        hits = [c for o, c in table if value not in (None, "") and o == value]
+        if hits:
+            present = [c for c in hits if c is not None]
+            return min(present) if present else None
+        if mode == "keep":
+            return value if value not in (None, "") else None
+        if mode == "default":
+            return "999"
+        return None
+
+    for mode in ("null", "keep", "default"):
+        out = dict(rows(crosswalk.lookup(idf, "s", tdf, "oldcode", "code", "v", mode=mode,
+                                         default="999"), "id", "v"))
+        assert out == {i: expected(v, mode) for i, v in inputs}
