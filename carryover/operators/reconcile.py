@@ -90,3 +90,17 @@ def key_high_water(tgt: DataFrame, column: str) -> DataFrame:
     """One row, ``base``: the numeric maximum of a target key column."""
     agg = numeric_max(column, tgt.schema[column].dataType)
     return tgt.groupBy().agg(agg.cast("decimal(20,0)").alias("base"))
+
+
+def sample_keys(df: DataFrame, keys: Sequence[str], n: int = 20) -> DataFrame:
+    """The first ``n`` distinct keys in key order (a top-n report, not a
+    random sample), each as readable text ``k=v, k=v`` with NULL spelled out,
+    numbered 1..n as ``rank``."""
+    from pyspark.sql import Window
+
+    parts = [F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit("NULL")))
+             for k in keys]
+    order = [F.col(k).asc_nulls_first() for k in keys]
+    first = df.select(*keys).distinct().orderBy(*order).limit(n)
+    return first.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                        F.concat_ws(", ", *parts).alias("label"))

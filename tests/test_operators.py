@@ -366,3 +366,9 @@ def test_lookup_matches_brute_force_on_random_tables(spark):
         out = dict(rows(crosswalk.lookup(idf, "s", tdf, "oldcode", "code", "v", mode=mode,
                                          default="999"), "id", "v"))
         assert out == {i: expected(v, mode) for i, v in inputs}
+
+
+def test_sample_keys_spells_out_nulls(spark):
+    df = spark.createDataFrame([(2, "b"), (1, None), (1, None), (3, "a")], "k int, p string")
+    out = rows(reconcile.sample_keys(df, ["k", "p"], 2), "rank", "label")
+    assert out == [(1, "k=1, p=NULL"), (2, "k=2, p=b")]
