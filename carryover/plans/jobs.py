@@ -236,6 +236,20 @@ def diagnose_recipe(recipe: Recipe, source: TableSource, target: Target,
     return group_reasons(validate_rows(plans["rows"], checks), sample_key)
 
 
+def diagnose_sync(source: DataFrame, target: Target, spec: TargetSpec,
+                  source_date: str | None = None, lo: DateLike = None, hi: DateLike = None,
+                  sample_key: str | None = None) -> DataFrame:
+    """Why the rows a generic sync would append would be refused, grouped by
+    reason with counts and samples.  The rows are built exactly as the sync
+    builds them (aligned, cleaned); nothing is written."""
+    keys = list(spec.key)
+    in_range = date_range(source, source_date, lo, hi) if source_date and source_date in source.columns else source
+    shared, _, _ = align_schema(in_range, spec.schema)
+    missing = missing_keys(shared, target.read(), keys, null_safe=True)
+    cleaned = clean_columns(missing, spec)
+    return group_reasons(validate_rows(cleaned, spec_constraints(spec)), sample_key or keys[0])
+
+
 def compare_table(src: DataFrame, tgt: DataFrame, src_keys: Sequence[str],
                   tgt_keys: Sequence[str] | None = None, src_date: str | None = None,
                   tgt_date: str | None = None, lo: DateLike = None,

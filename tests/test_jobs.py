@@ -71,3 +71,26 @@ def test_command_line_load_is_incremental(spark, sf001, capsys):
     assert second[-1]["inserted"] == 0 and second[-1]["missing_rows"] == 0
     history = spark.read.parquet(f"{target}/_audit")
     assert history.count() == 2
+
+
+def test_sync_and_its_diagnosis_agree(spark):
+    import tempfile
+
+    from carryover.plans.jobs import diagnose_sync, sync_table
+    from carryover.plans.spec import TargetSpec, schema_of
+    from carryover.sources.targets import ParquetTarget
+
+    # Made-up rows: one already loaded, one too long, one missing its name, one clean.
+    schema = schema_of("id string, name string")
+    target = ParquetTarget(spark, tempfile.mkdtemp(prefix="sync-") + "/t", schema)
+    target.append(spark.createDataFrame([("1", "a")], "id string, name string"))
+    source = spark.createDataFrame([("1", "a", "x"), ("2", "bb\x01", "y"), ("3", None, "z"),
+                                    ("444444", "d", "w")], "id string, name string, extra string")
+    spec = TargetSpec(name="t", schema=schema, key=("id",), not_null=("name",), lengths={"id": 3})
+    reasons = {r["reason"]: (r["rows"], list(r["samples"]))
+               for r in diagnose_sync(source, target, spec).collect()}
+    assert reasons == {"ok": (1, ["2"]), "not_null:name": (1, ["3"]), "length:id": (1, ["444444"])}
+    result = sync_table(source, target, spec)
+    assert (result.missing_rows, result.inserted, result.rejected) == (3, 1, 2)
+    assert any("extra" in w for w in result.warnings)
+    assert sorted(tuple(r) for r in target.read().collect()) == [("1", "a"), ("2", "bb")]
