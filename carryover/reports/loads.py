@@ -24,8 +24,13 @@ YEAR_LO, YEAR_HI = "2024-01-01", "2024-12-31"
 
 
 def _bounds(name: str, lo, hi):
-    # The patient register is selected by patient number, not by date.
-    return (None, None) if RECIPES[name].group == "master" else (lo, hi)
+    """The patient register is selected by a patient-number range, the
+    other tables by dates: numeric bounds go to the first, date bounds to
+    the rest, and a bound of the other kind means no range."""
+    numeric = all(str(b).isdigit() for b in (lo, hi) if b is not None) and lo is not None
+    if RECIPES[name].group == "master":
+        return (lo, hi) if numeric else (None, None)
+    return (None, None) if numeric else (lo, hi)
 
 
 def load_tables(spark: SparkSession, source_dir: str | TableSource, names, lo=YEAR_LO,

@@ -161,3 +161,13 @@ def test_visit_load_queue_numbers_count_every_visit_of_the_day(spark, sf001):
     joined = loaded.join(queue, "t_visit_id", "left")
     assert joined.filter(F.col("oqueue").isNull() | (F.col("loaded") != F.col("oqueue"))).count() == 0
     assert joined.count() == loaded.count() > 0
+
+
+def test_patient_load_takes_a_patient_number_range(spark, sf001):
+    from carryover.reports import filters
+
+    results, _ = loads.load_tables(spark, sf001, ["patient"], "5", "1000050")
+    loaded = results[0].appended
+    in_range = {r[0] for r in filters.numeric_hn_range(spark, sf001).collect()}
+    assert loaded.count() > 0
+    assert {r["oldcode"] for r in loaded.collect()} <= in_range
