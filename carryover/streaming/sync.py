@@ -58,3 +58,25 @@ def dedupe_stream(stream: DataFrame, sink_path: str, checkpoint: str,
               .option("path", sink_path).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def stream_recipe(stream: DataFrame, table: str, recipe, source, target: Target,
+                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run a table mapping on every micro-batch of one source table.
+
+    Each batch stands in for ``table`` (the other tables come from
+    ``source``) and goes through the whole mapped load: dedupe, diff against
+    the target as it stands, lookups, numbering, validation and append.
+    Because every run diffs against the target, a replayed batch appends
+    nothing twice.  Per-batch numbers that depend on the whole extract (a
+    day's queue number) are computed within the batch."""
+    from carryover.plans.jobs import run_recipe
+    from carryover.sources.tables import FrameTables
+
+    def load_batch(batch: DataFrame, epoch_id: int) -> None:
+        run_recipe(recipe, FrameTables({table: batch}, source), target, None, None,
+                   count_source=False, count_target=False)
+
+    writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -171,3 +171,26 @@ def test_patient_load_takes_a_patient_number_range(spark, sf001):
     in_range = {r[0] for r in filters.numeric_hn_range(spark, sf001).collect()}
     assert loaded.count() > 0
     assert {r["oldcode"] for r in loaded.collect()} <= in_range
+
+
+def test_streamed_visit_mapping_equals_one_load(spark, data_root):
+    from carryover.plans.jobs import run_recipe
+    from carryover.plans.recipes.registry import RECIPES
+    from carryover.streaming.sync import stream_recipe
+
+    folder = os.path.join(data_root, "sf0.001")
+    source = ParquetTables(spark, folder)
+    recipe = RECIPES["ovst"]
+    visits = spark.read.parquet(os.path.join(folder, "t_visit.parquet"))
+    files = tempfile.mkdtemp(prefix="visit-files-")
+    visits.repartition(4).write.mode("overwrite").parquet(files)
+    streamed = ParquetTarget(spark, work_path(spark, "ovst_streamed"), recipe.target.schema)
+    for _ in range(2):
+        stream = spark.readStream.schema(visits.schema).option("maxFilesPerTrigger", 1).parquet(files)
+        stream_recipe(stream, "t_visit", recipe, source, streamed,
+                      tempfile.mkdtemp(prefix="visit-ckpt-")).awaitTermination()
+    batch = ParquetTarget(spark, work_path(spark, "ovst_batch"), recipe.target.schema)
+    run_recipe(recipe, source, batch, None, None)
+    got = Counter(r[0] for r in streamed.read().select("vn").collect())
+    want = Counter(r[0] for r in batch.read().select("vn").collect())
+    assert got == want and max(got.values()) == 1
