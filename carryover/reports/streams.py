@@ -33,26 +33,29 @@ def visit_rows(batch: DataFrame) -> DataFrame:
 def stream_visit_sync(spark: SparkSession, source_dir: str, visit_path: str | None = None,
                       files_per_batch: int | None = None) -> DataFrame:
     """Append visits arriving on a stream to a copy of the target visit
-    table, then replay the stream to show it appends nothing again.
-    Returns the set of vn appended."""
+    table, then restart from the checkpoint and replay the whole stream to
+    show neither appends anything again.  Returns the set of vn appended."""
     t = tables(spark, source_dir)
     ovst = t.table("ovst")
     target = ParquetTarget(spark, work_path(spark, "ovst_stream"), ovst.schema)
     target.append(ovst)
     path = visit_path or t.stream_path("t_visit")
     schema = t.table("t_visit").schema
-    for attempt in ("first", "replay"):
+    first_checkpoint = work_path(spark, "visit_sync_ckpt")
+    # The first run, a restart from its checkpoint, and a full replay under a
+    # new checkpoint; only the first may append.
+    runs = (("first", first_checkpoint), ("restart", first_checkpoint),
+            ("replay", work_path(spark, "visit_sync_ckpt_replay")))
+    for attempt, checkpoint in runs:
         reader = spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         stream = reader.parquet(path)
-        q = sync_stream(stream, target, ["vn"], visit_rows,
-                        work_path(spark, f"visit_sync_ckpt_{attempt}"))
-        q.awaitTermination()
+        sync_stream(stream, target, ["vn"], visit_rows, checkpoint).awaitTermination()
         if attempt == "first":
             after_first = target.read().count()
-    if target.read().count() != after_first:
-        raise AssertionError("replaying the stream appended rows again")
+        elif target.read().count() != after_first:
+            raise AssertionError(f"the {attempt} run appended rows again")
     return missing_keys(target.read().select("vn"), ovst.select("vn"), ["vn"])
 
 
