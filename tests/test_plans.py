@@ -48,3 +48,8 @@ def test_diff_reads_only_target_key(spark, sf001):
 def test_top1_uses_group_limit_before_shuffle(spark, sf001):
     text = plan(links.latest_active_payment(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_left_joins_carry_the_null_spreading_key(spark, sf001):
+    text = plan(links.patient_parents(spark, sf001))
+    assert "__spread" in text and "xxhash64" in text
