@@ -48,6 +48,7 @@ def main(argv=None) -> None:
         p.add_argument("--dry-run", action="store_true")
         p.add_argument("--parallel", type=int, default=4,
                        help="tables loaded at once when their lookups allow (default 4)")
+        p.add_argument("--charset", help="target text encoding, e.g. windows-874")
     report = sub.add_parser("report", help="run a named report over a source folder")
     report.add_argument("name")
     report.add_argument("--source", required=True)
@@ -64,7 +65,8 @@ def main(argv=None) -> None:
         return
     names = with_dependencies(args.table) if args.command == "load" else list(VISIT_GROUP)
     results, _ = load_tables(spark, args.source, names, args.lo, args.hi, dry_run=args.dry_run,
-                             target_root=args.target, parallelism=args.parallel)
+                             target_root=args.target, parallelism=args.parallel,
+                             charset=args.charset)
     append_audit(spark, f"{args.target.rstrip('/')}/_audit", results)
     for r in results:
         print(json.dumps(r.summary()))

@@ -9,6 +9,7 @@ executor recomputes nothing that was already staged.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -159,15 +160,21 @@ def stage_numbered(rows: DataFrame, recipe: Recipe, current: DataFrame) -> DataF
 def run_recipe(recipe: Recipe, source: TableSource, target: Target,
                lo: DateLike = None, hi: DateLike = None, lookups: TableSource | None = None,
                dry_run: bool = False, reject_path: str | None = None,
-               count_source: bool = True, count_target: bool = True) -> LoadResult:
+               count_source: bool = True, count_target: bool = True,
+               charset: str | None = None) -> LoadResult:
     """Mapped load: extract, keep the first row per key, diff against the
     whole target, map, number, clean, validate and append.
 
     With ``dry_run`` nothing is written and only the counts are filled.
     ``count_source`` and ``count_target`` turn off the two reporting counts
-    (rows extracted, target rows in range), each an extra pass.
+    (rows extracted, target rows in range), each an extra pass.  ``charset``
+    names the target's encoding (``windows-874``) when it cannot hold all of
+    Unicode: text then loses the characters it cannot store.
     """
     started = dt.datetime.now()
+    if charset:
+        recipe = dataclasses.replace(recipe, target=dataclasses.replace(recipe.target,
+                                                                        charset=charset))
     result = LoadResult(recipe.name)
     lookups = lookups or source
     for name in recipe.lookup_tables:

@@ -36,7 +36,7 @@ def _bounds(name: str, lo, hi):
 def load_tables(spark: SparkSession, source_dir: str | TableSource, names, lo=YEAR_LO,
                 hi=YEAR_HI, dry_run: bool = False, count_source: bool = True,
                 count_target: bool = True, target_root: str | None = None,
-                parallelism: int = 1) -> tuple[list[LoadResult], dict]:
+                parallelism: int = 1, charset: str | None = None) -> tuple[list[LoadResult], dict]:
     """Load ``names`` in order; lookups see the targets loaded before them,
     then the source side (a folder or a table source).  Targets live under
     ``target_root`` (``<root>/<table>``, appended to on every run) or, by
@@ -54,7 +54,8 @@ def load_tables(spark: SparkSession, source_dir: str | TableSource, names, lo=YE
         def job(dry, recipe=recipe, target=target, name=name):
             a, b = _bounds(name, lo, hi)
             result = run_recipe(recipe, source, target, a, b, lookups=lookups, dry_run=dry,
-                                count_source=count_source, count_target=count_target)
+                                count_source=count_source, count_target=count_target,
+                                charset=charset)
             targets[name] = target
             return result
 

@@ -117,3 +117,20 @@ def test_rcpt_debt(spark, visits):
              r["sss_approval_code"], r["pt_type"]) for r in rows] == [
         (1, "i1", "0000001", Decimal("100.0000"), "OK", "A2", "OPD"),
         (2, "i2", "0000002", Decimal("0.0000"), "ABORT", "A2", "OPD")]
+
+
+def test_target_charset_drops_unstorable_characters(spark):
+    # Made-up diagnosis rows with characters a Windows-874 target cannot hold.
+    visits = spark.createDataFrame(
+        [("v1", "100", "Hé中1", "1", "0", T(2024, 3, 1, 9, 0))],
+        "t_visit_id string, visit_vn string, visit_hn string, f_visit_status_id string, "
+        "f_visit_type_id string, visit_begin_visit_time timestamp_ntz")
+    diags = spark.createDataFrame([("d1", "v1", "J06.9", "1", "s1", "1")],
+                                  "t_diag_icd10_id string, diag_icd10_vn string, diag_icd10_number string, "
+                                  "f_diag_icd10_type_id string, diag_icd10_staff_doctor string, "
+                                  "diag_icd10_active string")
+    recipe = RECIPES["ovstdiag"]
+    target = ParquetTarget(spark, work_path(spark, "ovstdiag_tis"), recipe.target.schema)
+    result = run_recipe(recipe, FrameTables({"t_visit": visits, "t_diag_icd10": diags}), target,
+                        "2024-01-01", "2024-12-31", charset="windows-874")
+    assert [r["hn"] for r in result.appended.collect()] == ["H1"]
