@@ -84,23 +84,15 @@ def _dictionary(texts: list[str], size: int) -> bytes:
         return b"\n".join(samples)[-size:]
 
 
-def fit(labelled: DataFrame, *, per_label: int = 1500, example_chars: int = 4096,
+def fit(good: list[str], bad: list[str], *, share_good: float | None = None,
         dictionary_bytes: int = 112_640) -> CompressionModel:
-    """Fit on rows of ``text`` and ``label`` (1 good, 0 bad).
-
-    A bounded sample is enough for two dictionaries: ``per_label`` texts of
-    each label, in the order of a hash, of which up to ``example_chars``
-    characters from a place set by the hash are used.  Two thirds build the
-    dictionaries, a third calibrates; the curve is then moved to the labels'
-    shares among all labelled rows.  With no example of a label, every text
-    scores the share of good examples (1 if there are none at all).
+    """Fit on examples of good and of bad texts.
+
+    Two thirds build the dictionaries, a third calibrates.  ``share_good`` is
+    the share of good texts to expect, if the examples don't have it.  With no
+    example on one side, every text scores as the other (good without any).
     """
-    order = F.xxhash64(F.lit("example"), "text")
-    start = (F.pmod(order, F.greatest(F.length("text") - example_chars, F.lit(0)) + 1) + 1).cast("int")
-    good, bad = ([r.text for r in labelled.filter((F.col("label") == label) & (F.length("text") > 0))
-                  .select(F.substring("text", start, F.lit(example_chars)).alias("text"), order.alias("order"))
-                  .orderBy("order").limit(per_label).collect()] for label in (1, 0))
-    counts = {r.label: r.n for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    good, bad = [t for t in good if t], [t for t in bad if t]
     if not good or not bad:
         return CompressionModel(b"", b"", 0.0, 50.0 if good or not bad else -50.0)
     seen = [[t for i, t in enumerate(texts) if i % 3 or len(texts) < 3] for texts in (good, bad)]
@@ -109,8 +101,8 @@ def fit(labelled: DataFrame, *, per_label: int = 1500, example_chars: int = 4096
     x = differences(raw, unseen[0] + unseen[1])
     y = np.array([1.0] * len(unseen[0]) + [0.0] * len(unseen[1]))
     slope, offset = _logistic(x, y)
-    # the sample holds both labels alike, the corpus does not
-    offset += float(np.log(counts[1] / counts[0]) - np.log(y.sum() / (1 - y).sum()))
+    if share_good is not None:
+        offset += float(np.log(share_good / (1 - share_good)) - np.log(y.sum() / (1 - y).sum()))
     return CompressionModel(raw.good, raw.bad, slope, offset)
 
 
@@ -139,10 +131,28 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame, **options) -> CompressionModel:
-    """Fit on the labelled documents outside the held-out fifth."""
-    examples = labels.filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return fit(documents.select("doc_id", "text").join(examples, "doc_id").select("text", "label"), **options)
+def fit_on_labels(documents: DataFrame, labels: DataFrame, *, per_label: int = 1500,
+                  example_chars: int = 4096, **options) -> CompressionModel:
+    """Fit on labelled documents outside the held-out fifth.
+
+    Two dictionaries need no more than a bounded sample: ``per_label`` rows of
+    each label, the first in the order of a hash of the id, of which up to
+    ``example_chars`` characters from a place set by the hash are used.
+    """
+    usable = labels.filter(~held_out() & F.col("quality").isin(0, 1))
+    order = F.xxhash64(F.lit("example"), "doc_id")
+    counts = {r.quality: r.n for r in usable.groupBy("quality").agg(F.count("*").alias("n")).collect()}
+    chosen = [usable.filter(F.col("quality") == label).select("doc_id", "quality")
+              .orderBy(order).limit(per_label) for label in (1, 0)]
+    start = (F.pmod(order, F.greatest(F.length("text") - example_chars, F.lit(0)) + 1) + 1).cast("int")
+    # at most 2 * per_label rows are broadcast
+    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+            .select("quality", F.substring("text", start, F.lit(example_chars)).alias("text"), order.alias("order"))
+            .collect())
+    rows.sort(key=lambda r: (r.order, r.text or ""))
+    good, bad = ([r.text for r in rows if r.quality == label] for label in (1, 0))
+    share = counts[1] / (counts[0] + counts[1]) if len(counts) == 2 else None
+    return fit(good, bad, share_good=share, **options)
 
 
 def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:

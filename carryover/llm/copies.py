@@ -35,7 +35,8 @@ def find_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .select("doc_id", "row_key", content_hash(F.col("text")).alias("hash"),
                 F.unhex(F.sha2("text", 256)).alias("digest"),
                 F.monotonically_increasing_id().alias("row")), "text-hashes")
-    shared = rows.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    shared = stage_compressed(
+        rows.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash"), "shared-hashes")
     suspects = rows.join(shared, "hash").select("row_key", "hash").distinct()
     equal_texts = (df.select(row_key(id_col, text_col).alias("row_key"), text.alias("text"))
                    .join(suspects, "row_key").groupBy("hash", "text")
@@ -60,7 +61,7 @@ def drop_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     Of rows that repeat id and text, whichever comes first stays.
     """
     return keep_marked(df, find_copies(df, id_col, text_col).filter("group_size > 1")
-                       .groupBy("row_key").agg(F.max("kept").alias("kept")), id_col, text_col)
+                       .groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")), id_col, text_col)
 
 
 def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from carryover.llm.tables import WORD, read_table, row_key, running_total, stage
 def share_out(sizes: Sequence[int], weights: Sequence[float], most: float) -> list[float]:
     """Split the sum of ``sizes`` by weight; no part exceeds ``most`` times its
     size, and what that cuts off is shared among the others by weight."""
-    caps = [most * size for size in sizes]
+    caps = [float(most * size) for size in sizes]
     parts, open_parts, left = list(caps), set(range(len(sizes))), float(sum(sizes))
     while open_parts:
         unit = left / sum(weights[i] for i in open_parts)

@@ -118,7 +118,7 @@ def _with_language(measured: DataFrame) -> DataFrame:
                                  histogram(words).alias("histogram"))
                         for language, words in COMMON_WORDS.items()])
     return measured.withColumn("_best", best).select(
-        "*", F.col("_best.language").alias("language"),
+        "*", F.when(F.col("_best.hits") > 0, F.col("_best.language")).alias("language"),
         F.concat("_best.histogram", F.array((F.col("n_words") - F.col("_best.hits")).cast("int")))
         .alias("words")).drop("_best", "common")
 
@@ -132,8 +132,9 @@ def judge(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_
     ``max_repeat_percent`` % of them in repeated three-word windows.  Short
     texts have histograms too thin to compare, so the distances decide only
     on texts that pass.  The reference of a language holds the median shares of
-    all its documents that pass, which long or odd texts don't move; a text without any common word is compared with the
-    first language of the list.  ``kept`` needs both distances within bounds.
+    all its documents that pass, which long or odd texts don't move; a text
+    without any common word is compared with all languages together.  ``kept``
+    needs both distances within bounds.
 
     NULL and empty texts have no words and fail; repeated rows are judged
     alike; an empty table gives no rows.
@@ -143,12 +144,13 @@ def judge(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_
         | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))), "measures")
     sizes = {"classes": len(CLASSES) + 1, "words": len(next(iter(COMMON_WORDS.values()))) + 1}
     references = (
-        measured.filter(~F.col("base_failed"))
-        .select("language", *[_shares(F.col(c)).alias(c) for c in sizes]).groupBy("language")
+        measured.filter(~F.col("base_failed") & F.col("language").isNotNull())
+        .select("language", *[_shares(F.col(c)).alias(c) for c in sizes]).rollup("language")
         .agg(*[F.array(*[F.percentile_approx(F.col(c)[i], 0.5) for i in range(n)])
                .alias(f"all_{c}") for c, n in sizes.items()]))
-    # one row per language of COMMON_WORDS
-    compared = measured.join(F.broadcast(references), "language", "left").select(
+    # one row per language of COMMON_WORDS and one for all
+    references = references.withColumnRenamed("language", "reference")
+    compared = measured.join(F.broadcast(references), F.col("language").eqNullSafe(F.col("reference")), "left").select(
         "*", *[divergence(_shares(F.col(c)), _shares(F.col(f"all_{c}"))).alias(f"{name}_distance")
                for c, name in (("classes", "class"), ("words", "word"))])
     return compared.select(

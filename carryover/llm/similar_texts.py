@@ -5,8 +5,8 @@ random tree: at each node the sets of a bucket are split by a shingle sampled
 from each (the smallest in an order that belongs to the node), and now and
 then by a second one.  Similar sets tend to sample the same shingle and stay
 together.  Buckets are split until they are small enough to compare all their
-sets.  One run can part a similar pair, so runs are repeated until the target
-recall is reached.
+sets, or until splitting leaves most of a bucket together.  One run can part a
+similar pair, so runs are repeated until the target recall is reached.
 
 Equal sets are one set from the start, with a count of its documents.
 Candidates only decide which sets are looked at together: every pair within a
@@ -160,22 +160,26 @@ def _candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Links ``a``, ``b`` that connect all sets that may be similar."""
     runs = F.explode(F.sequence(F.lit(1), F.lit(runs_needed(similarity, recall))))
     level = sets.select("set_id", "samples", runs.alias("run")).select(
-        "set_id", F.explode(_children(F.xxhash64(F.lit("run"), "run"), F.col("samples"), similarity)).alias("bucket"))
+        "set_id", F.lit(None).cast("long").alias("above"),
+        F.explode(_children(F.xxhash64(F.lit("run"), "run"), F.col("samples"), similarity)).alias("bucket"))
     small, links = [], []
     for depth in range(1, MAX_DEPTH + 1):
         level = stage_compressed(level, "buckets")
         sizes = level.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
         shared = stage_compressed(level.join(sizes, "bucket"), "shared-buckets")
-        small.append(shared.filter(F.col("size") <= BUCKET).drop("size"))
-        large = shared.filter(F.col("size") > BUCKET).drop("size")
-        if large.isEmpty():
+        small.append(shared.filter(F.col("size") <= BUCKET).select("bucket", "set_id"))
+        large = shared.filter(F.col("size") > BUCKET)
+        # sets that a split leaves together mostly agree: connect them, the exact comparison follows
+        dense = F.lit(depth == MAX_DEPTH) | F.coalesce(2 * F.col("size") >= F.col("above"), F.lit(False))
+        together = large.filter(dense)
+        links.append(together.join(together.groupBy("bucket").agg(F.min("set_id").alias("a")), "bucket")
+                     .select("a", F.col("set_id").alias("b")).filter("a != b"))
+        split = large.filter(~dense)
+        if split.isEmpty():
             break
-        if depth < MAX_DEPTH:
-            level = large.join(sets.select("set_id", "samples"), "set_id").select(
-                "set_id", F.explode(_children(F.col("bucket"), F.col("samples"), similarity)).alias("bucket"))
-        else:  # these agreed on every level: connect them, the exact comparison follows
-            links.append(large.join(large.groupBy("bucket").agg(F.min("set_id").alias("a")), "bucket")
-                         .select("a", F.col("set_id").alias("b")).filter("a != b"))
+        level = split.join(sets.select("set_id", "samples"), "set_id").select(
+            "set_id", F.col("size").alias("above"),
+            F.explode(_children(F.col("bucket"), F.col("samples"), similarity)).alias("bucket"))
     buckets = small[0]
     for more in small[1:]:
         buckets = buckets.unionByName(more)
@@ -269,7 +273,8 @@ def similarity_classes(df: DataFrame, *, similarity: float = 0.8, words: int = 5
         F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block")), "candidate-sets")
     texts = df.select(row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
     other = F.col("with")
-    paired = (texts.join(placed, "row_key")
+    # a merge join moves every text once at any size; a hash table of the sets would not fit at scale
+    paired = (texts.join(placed.hint("merge"), "row_key")
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("across", other != F.col("block"))
               .withColumn("pair", F.xxhash64("root", F.least("block", "with"), F.greatest("block", "with"))))
@@ -296,10 +301,11 @@ def one_of_each_class(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest id.  Texts without words all stay."""
     classes = stage_compressed(
         similarity_classes(df, id_col=id_col, text_col=text_col, **options)
-        .filter("n_links > 0").select("class_key", "doc_id", "row_key").distinct(), "class-members")
+        .filter("n_links > 0").groupBy("class_key", "doc_id", "row_key").agg(F.count("*").alias("rows")),
+        "class-members")
     first = classes.groupBy("class_key").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
     return keep_marked(df, classes.join(first, "class_key").select(
-        "row_key", (F.col("row_key") == F.col("first.row_key")).alias("kept")), id_col, text_col)
+        "row_key", (F.col("row_key") == F.col("first.row_key")).alias("kept"), "rows"), id_col, text_col)
 
 
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:

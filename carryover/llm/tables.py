@@ -36,16 +36,20 @@ def row_key(id_col: str, text_col: str) -> Column:
 def keep_marked(df: DataFrame, marks: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``df``, all columns, without those marked as not kept.
 
-    ``marks`` holds ``row_key`` and ``kept`` once for each row key of a group.
-    Rows outside any group pass through an anti-join.  A kept row key that
-    several rows share keeps one of them.
+    ``marks`` holds a row key of a group, ``kept``, and ``rows``, how many rows
+    share the key.  Of several rows with a kept key one stays.  Rows outside
+    any group all stay.
     """
-    marks = stage_compressed(marks, "marks")
+    marks = stage_compressed(marks.select(F.col("row_key").alias("_marked"), F.col("kept").alias("_kept"),
+                                          F.col("rows").alias("_rows")), "marks")
     keyed = df.select(*[df[f"`{c}`"] for c in df.columns], row_key(id_col, text_col).alias("_row_key"))
-    same = F.col("_row_key") == F.col("row_key")
-    alone = keyed.join(marks, same, "left_anti")
-    first = keyed.join(marks.filter("kept").select("row_key"), same, "left_semi").dropDuplicates(["_row_key"])
-    return alone.unionByName(first).drop("_row_key")
+    # the marks grow with the data, so they are merged rather than broadcast
+    left = (keyed.join(marks.hint("merge"), F.col("_row_key") == F.col("_marked"), "left")
+            .filter(F.coalesce("_kept", F.lit(True))))
+    if not marks.filter("_kept and _rows > 1").isEmpty():
+        shared = F.coalesce("_rows", F.lit(1)) > 1
+        left = left.filter(~shared).unionByName(left.filter(shared).dropDuplicates(["_row_key"]))
+    return left.drop("_row_key", "_marked", "_kept", "_rows")
 
 
 def running_total(df: DataFrame, group: str, order: list[str], value: str,
