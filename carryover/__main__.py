@@ -43,8 +43,10 @@ def main(argv=None) -> None:
     for p in (load, group):
         p.add_argument("--source", required=True)
         p.add_argument("--target", required=True)
-        p.add_argument("--lo")
-        p.add_argument("--hi")
+        p.add_argument("--lo", help="first day, YYYY-MM-DD")
+        p.add_argument("--hi", help="last day, YYYY-MM-DD")
+        p.add_argument("--hn-lo", help="smallest patient number, for the patient register")
+        p.add_argument("--hn-hi", help="largest patient number")
         p.add_argument("--dry-run", action="store_true")
         p.add_argument("--parallel", type=int, default=4,
                        help="tables loaded at once when their lookups allow (default 4)")
@@ -61,12 +63,13 @@ def main(argv=None) -> None:
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
-            df.show(50, truncate=False)
+            for row in df.toLocalIterator():
+                print(json.dumps(row.asDict(recursive=True), default=str, ensure_ascii=False))
         return
     names = with_dependencies(args.table) if args.command == "load" else list(VISIT_GROUP)
     results, _ = load_tables(spark, args.source, names, args.lo, args.hi, dry_run=args.dry_run,
                              target_root=args.target, parallelism=args.parallel,
-                             charset=args.charset)
+                             charset=args.charset, patient_numbers=(args.hn_lo, args.hn_hi))
     append_audit(spark, f"{args.target.rstrip('/')}/_audit", results)
     for r in results:
         print(json.dumps(r.summary()))

@@ -34,7 +34,8 @@ def normalize_era(ts) -> Column:
 
 
 def clock_time(ts) -> Column:
-    return F.date_format(col_of(ts), "HH:mm:ss")
+    """The stored wall-clock time as text, whatever the session time zone."""
+    return F.substring(col_of(ts).cast("timestamp_ntz").cast("string"), 12, 8)
 
 
 def day_start(ts) -> Column:
@@ -42,13 +43,14 @@ def day_start(ts) -> Column:
 
 
 def formatted_timestamp(ts) -> Column:
-    return F.date_format(col_of(ts), "yyyy-MM-dd HH:mm:ss")
+    return F.substring(col_of(ts).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def combine_date_time(d, hhmmss) -> Column:
     """A date and an 'HH:mm[:ss]' text back into a TIMESTAMP_NTZ."""
-    text = F.concat_ws(" ", F.date_format(col_of(d), "yyyy-MM-dd"), col_of(hhmmss))
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm[:ss]")).cast("timestamp_ntz")
+    time = col_of(hhmmss)
+    text = F.concat_ws(" ", col_of(d).cast("date").cast("string"), time)
+    return F.when(time.rlike(r"\A[0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"), text.try_cast("timestamp_ntz"))
 
 
 def shift_bucket(ts, start: str = "08:00:00", end: str = "16:00:00") -> Column:

@@ -39,9 +39,10 @@ def scaled_whole(c, factor: int = 1) -> Column:
 
 
 def guarded_priority(c) -> Column:
-    """Space-trimmed all-digit text as integer + 1; anything else 1."""
+    """Space-trimmed all-digit text as integer + 1; anything else 1.  A number
+    too large for an integer gives NULL."""
     t = F.trim(col_of(c))
-    return F.when(t.rlike(DIGITS), t.try_cast("int") + F.lit(1)).otherwise(F.lit(1)).cast("int")
+    return F.when(t.rlike(DIGITS), F.try_add(t.try_cast("int"), F.lit(1))).otherwise(F.lit(1)).cast("int")
 
 
 def guarded_date(c) -> Column:

@@ -115,7 +115,7 @@ def dual_calendar_range(df: DataFrame, column: str, lo: DateLike, hi: DateLike,
     end = hi_d + dt.timedelta(days=1)
     greg = (c >= _literal(lo_d, data_type)) & (c < _literal(end, data_type))
     era = (c >= _literal(add_years(lo_d, offset_years), data_type)) & \
-        (c < _literal(add_years(end, offset_years), data_type))
+        (c < _literal(add_years(hi_d, offset_years) + dt.timedelta(days=1), data_type))
     return df.filter(greg | era)
 
 

@@ -13,8 +13,9 @@ import dataclasses
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -29,7 +30,7 @@ from carryover.operators.reconcile import dedupe_by_key, missing_keys, range_cou
 from carryover.plans.spec import Recipe, TargetSpec, sort_columns
 from carryover.session import stage
 from carryover.sources.tables import TableSource
-from carryover.sources.targets import Target
+from carryover.sources.targets import ParquetTarget, Target
 
 MISS_PREFIX = "__miss_"
 
@@ -99,8 +100,16 @@ def _clean_keys(df: DataFrame, keys: Sequence[str], charset: str | None) -> Data
     return df.withColumns({k: clean_text(F.col(k), None, charset) for k in text_keys})
 
 
-def _unmatched_counts(staged: DataFrame) -> list[Column]:
-    return [F.count_distinct(c).alias(c) for c in staged.columns if c.startswith(MISS_PREFIX)]
+def _unmatched_counts(staged: DataFrame) -> dict[str, int]:
+    """Distinct unmatched inputs per lookup.  Only the misses are grouped, so
+    rows that matched everywhere cost nothing."""
+    names = [c for c in staged.columns if c.startswith(MISS_PREFIX)]
+    if not names:
+        return {}
+    misses = staged.select(F.explode(F.filter(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in names]),
+        lambda m: m["value"].isNotNull())).alias("miss")).select("miss.*").distinct()
+    return {r["name"]: r["count"] for r in misses.groupBy("name").count().collect()}
 
 
 def _truncation_counts(df: DataFrame, spec: TargetSpec) -> list[Column]:
@@ -127,7 +136,10 @@ def prepare_recipe(recipe: Recipe, source: TableSource, target: Target,
     missing = missing_keys(deduped, current, diff_keys, list(recipe.target.key), null_safe=True)
     mapped = recipe.finish(missing, lookups)
     cleaned = clean_columns(mapped, recipe.target)
-    return {"extracted": extracted, "current": current, "rows": cleaned}
+    if recipe.target.unique_keys:
+        cleaned = without_collisions(cleaned, current, recipe.target.unique_keys,
+                                     [F.col(k) for k in recipe.target.key])
+    return {"extracted": extracted, "current": current, "missing": missing, "rows": cleaned}
 
 
 def stage_numbered(rows: DataFrame, recipe: Recipe, current: DataFrame) -> DataFrame:
@@ -187,7 +199,8 @@ def run_recipe(recipe: Recipe, source: TableSource, target: Target,
         result.target_rows = _range_rows(plans["current"], recipe.target.date_column, lo, hi)
     rows = plans["rows"]
     if dry_run:
-        result.missing_rows = rows.count()
+        # only the key decides what is missing: no other lookup runs
+        result.missing_rows = plans["missing"].count()
         result.status = "dry-run"
         result.seconds = (dt.datetime.now() - started).total_seconds()
         return result
@@ -199,8 +212,7 @@ def run_recipe(recipe: Recipe, source: TableSource, target: Target,
     if result.inserted:
         target.append(accepted)
     if reject_path and result.rejected:
-        (rejected.withColumn("reason", F.get(F.col("violations"), 0).getField("reason"))
-         .drop("violations").write.mode("append").parquet(reject_path))
+        _keep_rejects(rejected, reject_path, list(recipe.target.key))
     result.appended = target.conform(accepted)
     result.rejects = rejected
     result.candidates = staged
@@ -209,6 +221,15 @@ def run_recipe(recipe: Recipe, source: TableSource, target: Target,
     return result
 
 
+def _keep_rejects(rejected: DataFrame, path: str, keys: list[str]) -> None:
+    """Append refused rows with their first reason, unless an earlier run did."""
+    rows = rejected.withColumn("reason", F.get(F.col("violations"), 0).getField("reason")).drop("violations")
+    held = ParquetTarget(rows.sparkSession, path, rows.schema).read()
+    new = stage(missing_keys(rows, held, [*keys, "reason"], null_safe=True), "rejects")
+    if not new.isEmpty():
+        new.write.mode("append").parquet(path)
+
+
 def _range_rows(current: DataFrame, column: str | None, lo: DateLike, hi: DateLike) -> int | None:
     row = range_count(current, column, lo, hi).first()
     return None if row is None else row["rows"]
@@ -217,15 +238,15 @@ def _range_rows(current: DataFrame, column: str | None, lo: DateLike, hi: DateLi
 def _fill_counts(result: LoadResult, staged: DataFrame, spec: TargetSpec) -> None:
     aggs = [F.count(F.lit(1)).alias("__n"),
             F.count_if(F.size("violations") > 0).alias("__rej")]
-    aggs += _unmatched_counts(staged) + _truncation_counts(staged, spec)
+    aggs += _truncation_counts(staged, spec)
     row = staged.agg(*aggs).first()
     result.missing_rows = row["__n"]
     result.rejected = row["__rej"]
     result.inserted = result.missing_rows - result.rejected
+    for name, n in sorted(_unmatched_counts(staged).items()):
+        result.unmatched[name[len(MISS_PREFIX):]] = n
+        result.warnings.append(f"{n} distinct {name[len(MISS_PREFIX):]} inputs unmatched")
     for name in row.asDict():
-        if name.startswith(MISS_PREFIX) and row[name]:
-            result.unmatched[name[len(MISS_PREFIX):]] = row[name]
-            result.warnings.append(f"{row[name]} distinct {name[len(MISS_PREFIX):]} inputs unmatched")
         if name.startswith("__cut_") and row[name]:
             result.truncated[name[6:]] = row[name]
 
@@ -274,32 +295,51 @@ def compare_table(src: DataFrame, tgt: DataFrame, src_keys: Sequence[str],
         missing_rows.scalar().alias("missing_rows"))
 
 
-def append_missing(rows: DataFrame, target: Target, unique_keys: Sequence[Sequence[str]],
-                   order: Sequence[Column]) -> LoadResult:
-    """Insert rows, skipping any that collide on any unique key.
+def without_collisions(rows: DataFrame, current: DataFrame, unique_keys: Sequence[Sequence[str]],
+                       order: Sequence[Column]) -> DataFrame:
+    """The rows that inserting one by one in ``order`` would accept.
 
-    Per unique key: rows whose value the target already holds are dropped
-    (anti-join), then the first row per value in ``order`` is kept.  NULL
-    values never collide, as in a SQL unique index.  The rows are staged
-    before the append, and the skipped count is reported.
+    A row is refused when the target or an earlier accepted row has the same
+    value of any unique key; NULL values never collide.  Each round accepts
+    the rows that come first on all their keys and drops those that collide
+    with them, until none are left.
     """
-    result = LoadResult("append")
-    current = target.read()
-    cand = rows
+    left = rows
     for keys in unique_keys:
-        cand = missing_keys(cand, current, list(keys))
-    for keys in unique_keys:
-        nonnull = F.lit(True)
-        for k in keys:
-            nonnull = nonnull & F.col(k).isNotNull()
-        keep_nulls = cand.filter(~nonnull)
-        firsts = dedupe_by_key(cand.filter(nonnull), list(keys), list(order))
-        cand = firsts.unionByName(keep_nulls)
-    staged = stage(target.conform(cand), "append_rows")
-    total = rows.count()
+        left = missing_keys(left, current, list(keys))
+    left = stage(left.withColumn("__row", F.monotonically_increasing_id()), "candidates")
+    accepted = None
+    while True:
+        marked = left
+        for i, keys in enumerate(unique_keys):
+            complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+            # rows with a NULL key value can't collide and must not share a window
+            window = Window.partitionBy(*keys, F.when(~complete, F.col("__row"))).orderBy(*order, "__row")
+            marked = marked.withColumn(f"__first{i}", F.row_number().over(window) == 1)
+        flags = [f"__first{i}" for i in range(len(unique_keys))]
+        marked = stage(marked.withColumn("__ok", reduce(lambda a, b: a & b, [F.col(f) for f in flags]))
+                       .drop(*flags), "candidates")
+        winners = marked.filter("__ok").drop("__ok")
+        accepted = winners if accepted is None else accepted.unionByName(winners)
+        left = marked.filter("not __ok").drop("__ok")
+        for keys in unique_keys:
+            left = missing_keys(left, winners, list(keys))
+        left = stage(left, "candidates")
+        if left.isEmpty():
+            return accepted.drop("__row")
+
+
+def append_missing(rows: DataFrame, target: Target, unique_keys: Sequence[Sequence[str]],
+                   order: Sequence[Column]) -> LoadResult:
+    """Insert rows in ``order``, skipping any that collide on any unique key
+    with the target or with a row inserted before.  A second run inserts
+    nothing.  The skipped count is reported."""
+    result = LoadResult("append")
+    accepted = without_collisions(rows, target.read(), unique_keys, order)
+    staged = stage(target.conform(accepted), "append_rows")
+    result.missing_rows = rows.count()
     result.inserted = staged.count()
-    result.missing_rows = total
-    result.skipped = total - result.inserted
+    result.skipped = result.missing_rows - result.inserted
     if result.inserted:
         target.append(staged)
     result.appended = staged
@@ -336,6 +376,8 @@ def sync_table(source: DataFrame, target: Target, spec: TargetSpec,
     result.target_rows = _range_rows(current, spec.date_column, lo, hi)
     missing = missing_keys(shared, current, keys, null_safe=True)
     cleaned = clean_columns(missing, spec)
+    if spec.unique_keys:
+        cleaned = without_collisions(cleaned, current, spec.unique_keys, [F.col(k) for k in keys])
     validated = validate_rows(cleaned, spec_constraints(spec))
     staged = stage(validated, f"{spec.name}_rows")
     _fill_counts(result, staged, spec)
@@ -354,6 +396,8 @@ def migrate_group(jobs: Mapping[str, callable], dry_run: bool = False,
                   parallelism: int = 1) -> list[LoadResult]:
     """Run table jobs in the given (dependency) order.  One failure does not
     stop the rest; each table gets a status: ok, dry-run, partial or error.
+    A table whose dependency failed is not run, because it would be loaded
+    without the codes it looks up there; it gets the status error too.
 
     With ``parallelism`` > 1, tables whose dependencies (``depends_on``, among
     the jobs given) have finished run concurrently as separate Spark jobs,
@@ -363,22 +407,28 @@ def migrate_group(jobs: Mapping[str, callable], dry_run: bool = False,
     names = list(jobs)
     deps = {n: [d for d in (depends_on or {}).get(n, ()) if d in jobs] for n in names}
 
+    results: dict[str, LoadResult] = {}
+
     def run_one(name: str) -> LoadResult:
         started = dt.datetime.now()
+        failed = [d for d in deps[name] if results[d].status == "error"]
+        if failed:
+            return LoadResult(name, status="error", error=f"not run: {', '.join(failed)} failed")
         try:
             res = jobs[name](dry_run)
         except Exception as exc:  # a failed table is recorded, the group goes on
-            res = LoadResult(name, status="error", error=f"{type(exc).__name__}: {exc}"[:300])
+            res = LoadResult(name, status="error", error=f"{type(exc).__name__}: {exc}")
         res.table = name
         if not res.seconds:
             res.seconds = (dt.datetime.now() - started).total_seconds()
         return res
 
     if parallelism <= 1:
-        return [run_one(n) for n in names]
+        for name in names:
+            results[name] = run_one(name)
+        return list(results.values())
     from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
-    results: dict[str, LoadResult] = {}
     running = {}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         pending = list(names)

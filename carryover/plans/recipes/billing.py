@@ -13,7 +13,8 @@ from carryover.functions.numbers import coerce_numeric, line_amount, void_amount
 from carryover.functions.text import concat_key
 from carryover.operators.crosswalk import lookup_list
 from carryover.operators.joins import first_per_key, semi_join_scope, top1_join
-from carryover.operators.numbering import duplicate_count, renumber_duplicates, running_number
+from carryover.operators.numbering import (duplicate_count, pad_if_shorter, renumber_duplicates,
+                                           running_number)
 from carryover.operators.ranges import date_range, dual_calendar_range, status_filter
 from carryover.plans.jobs import MISS_PREFIX
 from carryover.plans.recipes.common import (ACTIVE, CANCELLED_ORDER, INPATIENT, VISIT_TIME,
@@ -243,7 +244,7 @@ def rcpt_debt_extract(source: TableSource, lo, hi) -> DataFrame:
         F.to_date("record_date_time").alias("debt_date"), clock_time("record_date_time").alias("debt_time"),
         F.col("user_record_id").alias("__staff"), amount.alias("amount"),
         F.when(F.col("f_visit_type_id") == INPATIENT, F.lit("IPD")).otherwise(F.lit("OPD")).alias("pt_type"),
-        F.lpad(F.col("__running").cast("string"), 7, "0").alias("finance_number"), "__plan",
+        pad_if_shorter(F.col("__running"), 7).alias("finance_number"), "__plan",
         amount.alias("total_amount"), F.col("t_billing_invoice_id").alias("hos_guid"),
         void_status("billing_invoice_active").alias("status"), "sss_approval_code",
         "record_date_time")

@@ -127,7 +127,9 @@ def lab_order_extract(source: TableSource, lo, hi) -> DataFrame:
     out = out.join(_one_per(sets, "b_item_id", "b_item_lab_set_id"), "b_item_id", "left")
     flag = F.col("result_lab_normal_flag")
     value = F.col("result_lab_value")
-    code = first_non_empty("__test_item", "__result_item")
+    # without the catalogue of tests, a result is told apart by the test itself
+    has_tests = source.has("b_item_lab_result")
+    code = first_non_empty("__test_item" if has_tests else "b_item_lab_result_id", "__result_item")
     return out.select(
         F.col("t_order_id").alias("__order"), code.alias("__items_code"),
         value.alias("lab_order_result"), F.col("user_record_id").alias("__staff"),
@@ -149,9 +151,10 @@ def lab_order_extract(source: TableSource, lo, hi) -> DataFrame:
 
 
 def lab_item_key(df: DataFrame, lookups: TableSource) -> DataFrame:
-    """The result's item code as stored in the target (``lab_items``)."""
+    """The result's item code as stored in the target (``lab_items``); the
+    source's code when there is no such table."""
     return with_code(df, lookups, "__items_code", "lab_items", "hos_guid", "lab_items_code",
-                     "lab_items_code")
+                     "lab_items_code", mode="null" if lookups.has("lab_items") else "keep")
 
 
 def lab_order_finish(missing: DataFrame, lookups: TableSource) -> DataFrame:
@@ -210,7 +213,8 @@ def lab_order_service_extract(source: TableSource, lo, hi) -> DataFrame:
 def lab_service_keys(df: DataFrame, lookups: TableSource) -> DataFrame:
     out = with_code(df, lookups, "__order", "lab_head", "hos_guid", "lab_order_number",
                     "lab_order_number")
-    return with_code(out, lookups, "__code", "lab_items", "hos_guid", "lab_items_code", "lab_code")
+    return with_code(out, lookups, "__code", "lab_items", "hos_guid", "lab_items_code", "lab_code",
+                     mode="null" if lookups.has("lab_items") else "keep")
 
 
 def lab_order_service_finish(missing: DataFrame, lookups: TableSource) -> DataFrame:

@@ -92,7 +92,6 @@ def patient_finish(missing: DataFrame, lookups: TableSource) -> DataFrame:
 
 PATIENT = Recipe(
     name="patient", group="master",
-    target=TargetSpec(name="patient", schema=PATIENT_SCHEMA, key=("hn",), charset="windows-874",
-                      lengths={"fname": 100, "lname": 100, "cid": 13}),
+    target=TargetSpec(name="patient", schema=PATIENT_SCHEMA, key=("hn",)),
     extract=patient_extract, order=("oldcode",), finish=patient_finish,
     range_column="patient_hn")

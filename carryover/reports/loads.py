@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carryover.operators.ranges import as_date
 from carryover.plans.jobs import LoadResult, migrate_group, run_recipe
 from carryover.plans.recipes.registry import RECIPES, VISIT_GROUP, with_dependencies
 from carryover.plans.spec import LayeredTables
@@ -23,25 +24,19 @@ from carryover.sources.targets import ParquetTarget
 YEAR_LO, YEAR_HI = "2024-01-01", "2024-12-31"
 
 
-def _bounds(name: str, lo, hi):
-    """The patient register is selected by a patient-number range, the
-    other tables by dates: numeric bounds go to the first, date bounds to
-    the rest, and a bound of the other kind means no range."""
-    numeric = all(str(b).isdigit() for b in (lo, hi) if b is not None) and lo is not None
-    if RECIPES[name].group == "master":
-        return (lo, hi) if numeric else (None, None)
-    return (None, None) if numeric else (lo, hi)
-
-
-def load_tables(spark: SparkSession, source_dir: str | TableSource, names, lo=YEAR_LO,
-                hi=YEAR_HI, dry_run: bool = False, count_source: bool = True,
+def load_tables(spark: SparkSession, source_dir: str | TableSource, names, lo=None,
+                hi=None, dry_run: bool = False, count_source: bool = True,
                 count_target: bool = True, target_root: str | None = None,
-                parallelism: int = 1, charset: str | None = None) -> tuple[list[LoadResult], dict]:
+                parallelism: int = 1, charset: str | None = None,
+                patient_numbers: tuple = (None, None)) -> tuple[list[LoadResult], dict]:
     """Load ``names`` in order; lookups see the targets loaded before them,
     then the source side (a folder or a table source).  Targets live under
     ``target_root`` (``<root>/<table>``, appended to on every run) or, by
-    default, in fresh folders of the work area.  A failing table is recorded
+    default, in fresh folders of the work area.  ``lo`` and ``hi`` are days and
+    ``patient_numbers`` the bounds of the patient register; without them all
+    rows are loaded.  A failing table is recorded
     and the rest still run."""
+    as_date(lo), as_date(hi)  # raises unless they are days
     source = tables(spark, source_dir) if isinstance(source_dir, str) else source_dir
     targets: dict[str, ParquetTarget] = {}
     lookups = LayeredTables(targets, source)
@@ -52,7 +47,7 @@ def load_tables(spark: SparkSession, source_dir: str | TableSource, names, lo=YE
         target = ParquetTarget(spark, path, recipe.target.schema)
 
         def job(dry, recipe=recipe, target=target, name=name):
-            a, b = _bounds(name, lo, hi)
+            a, b = patient_numbers if recipe.group == "master" else (lo, hi)
             result = run_recipe(recipe, source, target, a, b, lookups=lookups, dry_run=dry,
                                 count_source=count_source, count_target=count_target,
                                 charset=charset)
@@ -65,8 +60,8 @@ def load_tables(spark: SparkSession, source_dir: str | TableSource, names, lo=YE
                          parallelism=parallelism), targets
 
 
-def load_table(spark: SparkSession, source_dir: str | TableSource, name: str, lo=YEAR_LO,
-               hi=YEAR_HI) -> DataFrame:
+def load_table(spark: SparkSession, source_dir: str | TableSource, name: str, lo=None,
+               hi=None) -> DataFrame:
     """The rows a first load of ``name`` appends (its lookup tables loaded first)."""
     results, _ = load_tables(spark, source_dir, with_dependencies(name), lo, hi,
                              count_source=False, count_target=False)
@@ -76,59 +71,59 @@ def load_table(spark: SparkSession, source_dir: str | TableSource, name: str, lo
     return last.appended
 
 
-def load_ovst(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_table(spark, source_dir, "ovst")
+def load_ovst(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
+    return load_table(spark, source_dir, "ovst", lo, hi)
 
 
-def load_visit_pttype(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_table(spark, source_dir, "visit_pttype")
+def load_visit_pttype(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
+    return load_table(spark, source_dir, "visit_pttype", lo, hi)
 
 
-def load_oapp(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_table(spark, source_dir, "oapp")
+def load_oapp(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
+    return load_table(spark, source_dir, "oapp", lo, hi)
 
 
-def load_ipt(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_table(spark, source_dir, "ipt")
+def load_ipt(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
+    return load_table(spark, source_dir, "ipt", lo, hi)
 
 
 def load_ipt_pttype(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_table(spark, source_dir, "ipt_pttype")
+    return load_table(spark, source_dir, "ipt_pttype", YEAR_LO, YEAR_HI)
 
 
 def load_iptdiag(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_table(spark, source_dir, "iptdiag")
+    return load_table(spark, source_dir, "iptdiag", YEAR_LO, YEAR_HI)
 
 
-def load_ipt_order_no(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_table(spark, source_dir, "ipt_order_no")
+def load_ipt_order_no(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
+    return load_table(spark, source_dir, "ipt_order_no", lo, hi)
 
 
-def load_opitemrece(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_table(spark, source_dir, "opitemrece")
+def load_opitemrece(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
+    return load_table(spark, source_dir, "opitemrece", lo, hi)
 
 
-def load_rcpt_print(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_table(spark, source_dir, "rcpt_print")
+def load_rcpt_print(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
+    return load_table(spark, source_dir, "rcpt_print", lo, hi)
 
 
-def load_lab_head(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_table(spark, source_dir, "lab_head")
+def load_lab_head(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
+    return load_table(spark, source_dir, "lab_head", lo, hi)
 
 
-def load_lab_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_table(spark, source_dir, "lab_order")
+def load_lab_order(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
+    return load_table(spark, source_dir, "lab_order", lo, hi)
 
 
-def load_lab_order_service(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_table(spark, source_dir, "lab_order_service")
+def load_lab_order_service(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
+    return load_table(spark, source_dir, "lab_order_service", lo, hi)
 
 
 def load_patient(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_table(spark, source_dir, "patient")
 
 
-def migrate_visit_group(spark: SparkSession, source_dir: str, lo=YEAR_LO, hi=YEAR_HI,
+def migrate_visit_group(spark: SparkSession, source_dir: str, lo=None, hi=None,
                         audit_path: str | None = None, parallelism: int = 4) -> DataFrame:
     """Load the visit group in dependency order -- independent tables
     concurrently -- and return the run's history rows: one status and set of
@@ -151,7 +146,7 @@ def _two_runs(spark: SparkSession, source_dir: str) -> str:
         n: ParquetTarget(spark, work_path(spark, n), RECIPES[n].target.schema) for n in DIAGNOSIS_TABLES}
     lookups = LayeredTables(targets, source)
     for _ in range(2):
-        jobs = {n: (lambda dry, n=n: run_recipe(RECIPES[n], source, targets[n], YEAR_LO, YEAR_HI,
+        jobs = {n: (lambda dry, n=n: run_recipe(RECIPES[n], source, targets[n],
                                                  lookups=lookups, dry_run=dry))
                 for n in DIAGNOSIS_TABLES}
         append_audit(spark, path, migrate_group(jobs))
@@ -168,7 +163,7 @@ def run_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_summary(read_audit(spark, _two_runs(spark, source_dir), limit=None))
 
 
-def dry_run_visit_group(spark: SparkSession, source_dir: str, lo=YEAR_LO, hi=YEAR_HI,
+def dry_run_visit_group(spark: SparkSession, source_dir: str, lo=None, hi=None,
                         parallelism: int = 4) -> DataFrame:
     """Dry run of the whole visit group: per table, the source rows in range
     and the rows a load would append, with status and warnings.  Nothing is

@@ -30,7 +30,9 @@ class TableSource:
         try:
             self._load(name).schema
             return True
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
             missing.add(name)
             return False
 

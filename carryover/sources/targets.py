@@ -57,11 +57,12 @@ class ParquetTarget(Target):
     def read(self) -> DataFrame:
         try:
             df = self.spark.read.parquet(self.path)
-            if self.schema is not None:
-                df = self.conform(df)
-            return df
-        except AnalysisException:
+        except AnalysisException as exc:
+            # any other fault must stop the load: an unreadable target isn't empty
+            if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return self.empty()
+        return self.conform(df) if self.schema is not None else df
 
     def append(self, df: DataFrame) -> None:
         out = self.conform(df)

@@ -10,6 +10,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import pytest
 from carryover.plans.jobs import append_missing, run_recipe
 from carryover.plans.recipes import ovstdiag
 from carryover.plans.recipes.registry import RECIPES, VISIT_GROUP
@@ -146,7 +147,8 @@ def test_csv_export_format(spark):
 
 
 def test_dry_run_group_writes_nothing_and_counts_candidates(spark, sf001):
-    rows = {r["table_name"]: r for r in loads.dry_run_visit_group(spark, sf001).collect()}
+    rows = {r["table_name"]: r for r in loads.dry_run_visit_group(
+        spark, sf001, "2024-01-01", "2024-12-31").collect()}
     assert set(rows) == set(VISIT_GROUP)
     assert all(r["status"] == "dry-run" for r in rows.values())
     assert rows["ovstdiag"]["missing_rows"] == diagnosis_loads.load_ovstdiag(spark, sf001).count()
@@ -166,7 +168,9 @@ def test_visit_load_queue_numbers_count_every_visit_of_the_day(spark, sf001):
 def test_patient_load_takes_a_patient_number_range(spark, sf001):
     from carryover.reports import filters
 
-    results, _ = loads.load_tables(spark, sf001, ["patient"], "5", "1000050")
+    results, _ = loads.load_tables(spark, sf001, ["patient"], patient_numbers=("5", "1000050"))
+    with pytest.raises(ValueError):  # a patient number is no day
+        loads.load_tables(spark, sf001, ["patient"], "5", "1000050")
     loaded = results[0].appended
     in_range = {r[0] for r in filters.numeric_hn_range(spark, sf001).collect()}
     assert loaded.count() > 0
