@@ -80,11 +80,16 @@ def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 def build_dictionary(pages: DataFrame, html_col: str = "html", *, examples: int = 400,
                      example_chars: int = 16_384, size: int = 65_536) -> bytes:
     """A dictionary from a bounded sample of the pages: the first characters of
-    the ``examples`` pages that come first in the order of a hash.  Empty when
-    there is too little to learn from."""
-    rows = (pages.filter(F.length(html_col) > 0)
-            .select(F.substring(html_col, 1, example_chars).alias("html"), F.xxhash64(F.lit("example"), html_col).alias("order"))
-            .orderBy("order").limit(examples).collect())
+    the ``examples`` different pages that come first in the order of a hash.
+    Empty when there is too little to learn from."""
+    order = F.xxhash64(F.lit("example"), html_col)
+    filled = pages.filter(F.length(html_col) > 0)
+    # only hashes are ranked; texts are fetched for the chosen ones
+    chosen = [r[0] for r in filled.select(order.alias("order")).distinct().orderBy("order").limit(examples).collect()]
+    rows = (filled.filter(order.isin(chosen))
+            .select(order.alias("order"), F.substring(html_col, 1, example_chars).alias("html"))
+            .dropDuplicates(["order"]).collect())
+    rows.sort(key=lambda r: r.order)
     try:
         return zstandard.train_dictionary(size, [r.html.encode("utf-8", "replace") for r in rows], k=200, d=8).as_bytes()
     except zstandard.ZstdError:
