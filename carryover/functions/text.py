@@ -63,6 +63,11 @@ def is_blank(c) -> Column:
     return x.isNull() | x.rlike(BLANK)
 
 
+def trim_white_space(c) -> Column:
+    """Without (Unicode) white space at either end."""
+    return F.regexp_replace(col_of(c), r"(?U)\A\s+|\s+\z", "")
+
+
 def default_if_empty(c, default: str) -> Column:
     """Replace NULL or whitespace-only values by ``default``."""
     x = col_of(c)

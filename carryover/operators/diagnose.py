@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carryover.functions.text import trim_white_space
 from carryover.operators.joins import left_join_spreading_nulls
 
 
@@ -48,17 +49,72 @@ class ForeignKey:
         return f"foreign_key:{self.column}"
 
 
+@dataclass(frozen=True)
+class WholeNumber:
+    """Text holding a whole number, with an optional sign."""
+
+    column: str
+
+    @property
+    def reason(self) -> str:
+        return f"type:{self.column}"
+
+
+@dataclass(frozen=True)
+class NumberRange:
+    """A whole number in text lies within both bounds; other text passes."""
+
+    column: str
+    low: int
+    high: int
+
+    @property
+    def reason(self) -> str:
+        return f"range:{self.column}"
+
+
+@dataclass(frozen=True)
+class CalendarDate:
+    """Text holding a real date ``yyyy-MM-dd``, alone or with a time ``HH:mm:ss``."""
+
+    column: str
+
+    @property
+    def reason(self) -> str:
+        return f"type:{self.column}"
+
+
 @dataclass(frozen=True)
 class Unique:
+    """No row of ``existing`` has the same values, nor, with ``among_rows``,
+    another of the rows checked."""
+
     columns: tuple[str, ...]
     existing: DataFrame | None = None
+    among_rows: bool = True
 
     @property
     def reason(self) -> str:
         return "unique:" + ",".join(self.columns)
 
 
-Constraint = NotNull | MaxLength | ForeignKey | Unique
+Constraint = NotNull | MaxLength | WholeNumber | NumberRange | CalendarDate | ForeignKey | Unique
+
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+
+
+def _is_bad_text(c: WholeNumber | NumberRange | CalendarDate) -> Column:
+    text = trim_white_space(c.column)
+    if isinstance(c, WholeNumber):
+        bad = ~text.rlike(WHOLE_NUMBER)
+    elif isinstance(c, NumberRange):
+        # more digits than a decimal holds are out of any range
+        inside = F.coalesce(text.try_cast("decimal(38,0)").between(c.low, c.high), F.lit(False))
+        bad = text.rlike(WHOLE_NUMBER) & ~inside
+    else:
+        bad = ~text.rlike(DATE_TEXT) | F.substring(text, 1, 10).try_cast("date").isNull()
+    return F.coalesce(bad & text.isNotNull(), F.lit(False))
 
 
 def validate_rows(df: DataFrame, constraints: Sequence[Constraint],
@@ -72,6 +128,8 @@ def validate_rows(df: DataFrame, constraints: Sequence[Constraint],
             cur = cur.withColumn(flag, F.col(c.column).isNull())
         elif isinstance(c, MaxLength):
             cur = cur.withColumn(flag, F.coalesce(F.length(c.column) > c.length, F.lit(False)))
+        elif isinstance(c, WholeNumber | NumberRange | CalendarDate):
+            cur = cur.withColumn(flag, _is_bad_text(c))
         elif isinstance(c, ForeignKey):
             ref = (c.ref.select(F.col(c.ref_column).alias(f"__ref{i}"))
                    .filter(F.col(f"__ref{i}").isNotNull()).distinct()
@@ -88,7 +146,7 @@ def validate_rows(df: DataFrame, constraints: Sequence[Constraint],
             else:
                 counts = counts.withColumn(f"__t{i}", F.lit(None).cast("boolean"))
             cur = (cur.join(counts, keys, "left")
-                   .withColumn(flag, (F.col(f"__n{i}") > 1) | F.coalesce(F.col(f"__t{i}"), F.lit(False)))
+                   .withColumn(flag, (F.lit(c.among_rows) & (F.col(f"__n{i}") > 1)) | F.coalesce(F.col(f"__t{i}"), F.lit(False)))
                    .drop(f"__n{i}", f"__t{i}"))
         else:
             raise TypeError(f"unknown constraint {c!r}")
@@ -149,13 +207,23 @@ def error_template(message) -> Column:
     return F.substring(out, 1, TEMPLATE_LENGTH)
 
 
-# Pattern naming the column blamed by a database refusal message.
-BLAMED_COLUMN = r'(?i)column\s+"?([A-Za-z_][A-Za-z0-9_]*)"?'
+# Where a refusal message names columns: "Key (a, b)=(…)", and "column" with a
+# name in double quotes, single quotes, backticks or none.
+BLAMED_KEY = r"\bKey \((.+?)\)=\("
+BLAMED_COLUMN = r"""(?i)\bcolumn\s+["'`]?((?<=")[^"]+|(?<=')[^']+|(?<=`)[^`]+|[A-Za-z_][A-Za-z0-9_]*)"""
 
 
 def blamed_column(message) -> Column:
+    """The column a PostgreSQL or MySQL message blames, without quotes; the
+    columns of a key stay one text; NULL if none is named."""
     m = F.col(message) if isinstance(message, str) else message
-    return F.nullif(F.regexp_extract(m, BLAMED_COLUMN, 1), F.lit(""))
+    return F.coalesce(*[F.nullif(F.regexp_extract(m, pattern, 1), F.lit(""))
+                        for pattern in (BLAMED_KEY, BLAMED_COLUMN)])
+
+
+def blamed_columns(errors: DataFrame, message: str) -> DataFrame:
+    """Refusals per blamed column, messages that name none included."""
+    return errors.groupBy(blamed_column(message).alias("column")).agg(F.count("*").alias("refusals"))
 
 
 def error_templates(errors: DataFrame, message: str) -> DataFrame:

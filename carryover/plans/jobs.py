@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -272,12 +272,21 @@ def diagnose_sync(source: DataFrame, target: Target, spec: TargetSpec,
     builds them (aligned, cleaned); nothing is written."""
     keys = list(spec.key)
     in_range = date_range(source, source_date, lo, hi) if source_date and source_date in source.columns else source
-    shared, _, _ = align_schema(in_range, spec.schema)
+    shared, _, _ = align_schema(in_range, spec.schema, defaults=spec.defaults)
     missing = missing_keys(shared, target.read(), keys, null_safe=True)
     cleaned = clean_columns(missing, spec)
     return group_reasons(validate_rows(cleaned, spec_constraints(spec)), sample_key or keys[0])
 
 
+def diagnose_copy(source: DataFrame, target: Target, key: str,
+                  constraints: Sequence[Constraint]) -> DataFrame:
+    """Why a stricter target would refuse the rows it lacks, by reason with
+    counts and samples.  Values are judged as the source holds them, before any
+    conversion.  Nothing is written."""
+    missing = missing_keys(source, target.read(), [key], null_safe=True)
+    return group_reasons(validate_rows(missing, constraints), key)
+
+
 def compare_table(src: DataFrame, tgt: DataFrame, src_keys: Sequence[str],
                   tgt_keys: Sequence[str] | None = None, src_date: str | None = None,
                   tgt_date: str | None = None, lo: DateLike = None,
@@ -348,13 +357,15 @@ def append_missing(rows: DataFrame, target: Target, unique_keys: Sequence[Sequen
 
 def sync_table(source: DataFrame, target: Target, spec: TargetSpec,
                source_date: str | None = None, lo: DateLike = None, hi: DateLike = None,
-               key: Sequence[str] | None = None) -> LoadResult:
+               key: Sequence[str] | None = None, dry_run: bool = False) -> LoadResult:
     """Generic copy of a same-named table.
 
     Columns both sides share are copied; source-only columns are reported and
-    left out, target-only columns take NULL.  Without a date column the whole
+    left out, target-only columns take their default, else NULL.  Without a date column the whole
     table is compared.  Rows whose key the whole target lacks are cleaned
-    (control characters, charset, lengths), validated and appended.
+    (control characters, charset, lengths), validated and appended in key
+    order; rows that repeat a value of a unique key are skipped.  ``dry_run``
+    only counts.
     """
     started = dt.datetime.now()
     keys = list(key or spec.key)
@@ -362,6 +373,7 @@ def sync_table(source: DataFrame, target: Target, spec: TargetSpec,
         raise ValueError(f"{spec.name}: a table without a key cannot be synced")
     result = LoadResult(spec.name)
     _, source_only, target_only = align_schema(source, spec.schema)
+    target_only = [c for c in target_only if c not in spec.defaults]
     if source_only:
         result.warnings.append("source-only columns not copied: " + ", ".join(source_only))
     if target_only:
@@ -370,17 +382,28 @@ def sync_table(source: DataFrame, target: Target, spec: TargetSpec,
         result.warnings.append(f"date column {source_date} unknown: whole table compared")
         source_date = None
     in_range = date_range(source, source_date, lo, hi) if source_date else source
-    shared, _, _ = align_schema(in_range, spec.schema)
+    shared, _, _ = align_schema(in_range, spec.schema, defaults=spec.defaults)
     current = target.read()
     result.source_rows = in_range.count()
     result.target_rows = _range_rows(current, spec.date_column, lo, hi)
     missing = missing_keys(shared, current, keys, null_safe=True)
-    cleaned = clean_columns(missing, spec)
+    if dry_run:
+        result.missing_rows = missing.count()
+        result.status = "dry-run"
+        result.seconds = (dt.datetime.now() - started).total_seconds()
+        return result
+    validated = stage(validate_rows(clean_columns(missing, spec), spec_constraints(spec)), f"{spec.name}_rows")
+    staged = validated
     if spec.unique_keys:
-        cleaned = without_collisions(cleaned, current, spec.unique_keys, [F.col(k) for k in keys])
-    validated = validate_rows(cleaned, spec_constraints(spec))
-    staged = stage(validated, f"{spec.name}_rows")
+        # only rows that go in take a value of a unique key
+        fits = F.size("violations") == 0
+        staged = stage(without_collisions(validated.filter(fits), current, spec.unique_keys,
+                                          [F.col(k) for k in keys]).unionByName(validated.filter(~fits)),
+                       f"{spec.name}_rows")
     _fill_counts(result, staged, spec)
+    if spec.unique_keys:
+        result.skipped = validated.count() - result.missing_rows
+        result.missing_rows += result.skipped
     accepted = staged.filter(F.size("violations") == 0)
     if result.inserted:
         target.append(accepted)
@@ -442,3 +465,14 @@ def migrate_group(jobs: Mapping[str, callable], dry_run: bool = False,
             for fut in done:
                 results[running.pop(fut)] = fut.result()
     return [results[n] for n in names]
+
+
+def group_report(spark: SparkSession, results: Sequence[LoadResult],
+                 keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row per table of a group run: the key it was compared on, its status
+    and its counts, which are NULL for a table in error."""
+    rows = [(r.table, None, r.status, None, None, None, None) if r.status == "error" else
+            (r.table, ",".join(keys[r.table]), r.status, r.source_rows, r.missing_rows, r.inserted, r.rejected)
+            for r in results]
+    return spark.createDataFrame(rows, "table string, key string, status string, source_rows bigint, "
+                                       "missing_rows bigint, inserted bigint, failed bigint")

@@ -20,7 +20,8 @@ class TargetSpec:
     ``key`` is the diff key (the columns whose absence means "missing");
     ``unique_keys`` lists every unique constraint, the key included;
     ``lengths`` gives text column limits in code points; ``charset`` names
-    the target encoding when it cannot hold all of Unicode.
+    the target encoding when it cannot hold all of Unicode; ``defaults`` are
+    the values of columns that a source lacks.
     """
 
     name: str
@@ -32,6 +33,7 @@ class TargetSpec:
     lengths: Mapping[str, int] = field(default_factory=dict)
     charset: str | None = None
     foreign_keys: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    defaults: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def all_unique_keys(self) -> tuple[tuple[str, ...], ...]:
@@ -41,6 +43,14 @@ class TargetSpec:
         return tuple(keys)
 
 
+def copy_key(*, explicit: Sequence[str] = (), target_primary: Sequence[str] = (),
+             source_primary: Sequence[str] = (), target_unique: Sequence[str] = (),
+             source_unique: Sequence[str] = ()) -> tuple[str, ...]:
+    """The key a same-named table is compared on: the first one declared, in
+    the order of the arguments; empty if none is."""
+    return tuple(explicit or target_primary or source_primary or target_unique or source_unique)
+
+
 @dataclass(frozen=True)
 class SequenceRule:
     """A surrogate number ``max(target column) + 1..n`` over the loaded rows."""

@@ -75,6 +75,10 @@ def load_ovst(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFra
     return load_table(spark, source_dir, "ovst", lo, hi)
 
 
+def load_opdscreen(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
+    return load_table(spark, source_dir, "opdscreen", lo, hi)
+
+
 def load_visit_pttype(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
     return load_table(spark, source_dir, "visit_pttype", lo, hi)
 

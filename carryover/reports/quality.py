@@ -1,11 +1,14 @@
 """Source data checks a migration needs before it loads: links that point
-nowhere, and visits keyed after later days were already loaded."""
+nowhere, visits keyed after later days were already loaded, and patient
+records that belong to one person."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carryover.functions.text import trim_white_space
+from carryover.operators.components import connected_components
 from carryover.reports._common import tables
 
 VISIT_TIME = "visit_begin_visit_time"
@@ -91,3 +94,27 @@ b AS (SELECT day, min(m) OVER (ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDIN
 SELECT v.day, count(*) AS visits, count(*) FILTER (WHERE b.later_min IS NOT NULL AND v.id > b.later_min) AS late_keyed
 FROM v JOIN b ON v.day = b.day GROUP BY v.day
 """
+
+
+def duplicate_patient_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient records that belong to one person, with the smallest id of
+    their group and its size.
+
+    Records are linked by a shared patient number, person record or citizen
+    id, also through other records.  Empty values link nothing."""
+    t = tables(spark, source_dir)
+    patients = t.table("t_patient", ["t_patient_id", "t_person_id", "patient_hn"])
+    people = t.table("t_person", ["t_person_id", "person_pid"])
+    marks = {"number": trim_white_space("patient_hn"), "person": F.col("t_person_id"),
+             "citizen": trim_white_space("person_pid")}
+    values = patients.join(people, "t_person_id", "left").select("t_patient_id", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in marks.items()])).alias("mark")
+    ).select("t_patient_id", "mark.*").filter("value <> ''")
+    # every record points at the first one with its value, so a value shared by many makes few links
+    first = (values.groupBy("kind", "value").agg(F.min("t_patient_id").alias("first"), F.count("*").alias("n"))
+             .filter("n > 1").drop("n"))
+    found = connected_components(values.join(first, ["kind", "value"]), "t_patient_id", "first")
+    members = found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
+    sizes = members.groupBy("root").agg(F.count("*").alias("records"))
+    return members.join(sizes, "root").select(
+        F.col("node").alias("t_patient_id"), F.col("root").alias("group_id"), "records")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carryover import functions as cf
+from carryover.operators import diagnose
 
 
 def one_column(spark, values, type_="string"):
@@ -155,3 +156,26 @@ def test_split_area_code(spark):
 def test_shift_bounds_are_inclusive(spark, value, expected):
     ts = dt.datetime.fromisoformat("2024-01-01T" + value)
     assert (apply(spark, [ts], cf.shift_bucket, "timestamp_ntz") == ["1"]) is expected
+
+
+def test_blamed_column_of_each_form_of_message(spark):
+    # messages made up in the form of the two databases
+    cases = [("Column 'hn' cannot be null", "hn"), ("Data too long for column `icd 10` at row 1", "icd 10"),
+             ('null value in column "vn" of relation "ovst" violates not-null constraint', "vn"),
+             ('duplicate key value violates "u" Key (vn, icd10)=(1, column x) already exists', "vn, icd10"),
+             ('duplicate key value Key (lower(code))=(a) already exists', "lower(code)"),
+             ("deadlock detected", None), (None, None)]
+    df = spark.createDataFrame(cases, "message string, want string")
+    assert [r[0] for r in df.select(diagnose.blamed_column("message")).collect()] == [w for _, w in cases]
+
+
+def test_text_constraints_judge_type_and_range_apart(spark):
+    df = spark.createDataFrame(
+        [("a", " 7 ", "2024-02-29"), ("b", "x", "2023-02-29"), ("c", "256", "2024-01-01 23:59:59"),
+         ("d", "-1", "2024-01-01 24:00:00"), ("e", "9" * 50, ""), ("f", None, None), ("g", "1.0", " 2024-01-01 ")],
+        "id string, n string, day string")
+    checked = diagnose.validate_rows(df, [diagnose.WholeNumber("n"), diagnose.NumberRange("n", 0, 255),
+                                          diagnose.CalendarDate("day")])
+    got = {r["id"]: [v["reason"] for v in r["violations"]] for r in checked.collect()}
+    assert got == {"a": [], "b": ["type:n", "type:day"], "c": ["range:n"], "d": ["range:n", "type:day"],
+                   "e": ["range:n", "type:day"], "f": [], "g": ["type:n"]}

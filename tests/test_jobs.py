@@ -94,3 +94,28 @@ def test_sync_and_its_diagnosis_agree(spark):
     assert (result.missing_rows, result.inserted, result.rejected) == (3, 1, 2)
     assert any("extra" in w for w in result.warnings)
     assert sorted(tuple(r) for r in target.read().collect()) == [("1", "a"), ("2", "bb")]
+
+
+def test_copy_skips_repeated_unique_values_and_fills_defaults(spark):
+    from carryover.plans.jobs import sync_table
+    from carryover.plans.spec import TargetSpec, copy_key, schema_of
+    from carryover.session import work_path
+    from carryover.sources.targets import ParquetTarget
+
+    assert copy_key(target_unique=["u"], source_primary=["id"]) == ("id",)
+    assert copy_key(source_unique=["s"], target_unique=["u"]) == ("u",)
+    assert copy_key() == ()
+    schema = schema_of("id string, u string, need string, origin string")
+    target = ParquetTarget(spark, work_path(spark, "defaults"), schema)
+    target.append(spark.createDataFrame([("1", "a", "x", "old")], schema))
+    source = spark.createDataFrame(
+        [("1", "a", "x"), ("2", "a", "x"), ("3", "b", None), ("4", "b", "x"), ("5", "b", "x"), ("6", None, "x"),
+         ("7", None, "x")], "id string, u string, need string")
+    spec = TargetSpec(name="t", schema=schema, key=("id",), unique_keys=(("u",),), not_null=("need",),
+                      defaults={"origin": "new"})
+    assert sync_table(source, target, spec, dry_run=True).missing_rows == 6
+    result = sync_table(source, target, spec)
+    assert (result.missing_rows, result.inserted, result.rejected, result.skipped) == (6, 3, 1, 2)
+    assert sorted(tuple(r) for r in target.read().select("id", "origin").collect()) == [
+        ("1", "old"), ("4", "new"), ("6", "new"), ("7", "new")]
+    assert sync_table(source, target, spec).inserted == 0

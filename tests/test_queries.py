@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from carryover.reports import (cleaning, crosswalks, diagnosis_loads, filters, links,
+from carryover.reports import (after_load, cleaning, crosswalks, diagnosis_loads, filters, links,
                                numbering, quality, reconciliation, rollups, streams)
 from compare import diff_rows, duck
 
@@ -68,6 +68,9 @@ CASES = [
     (streams.stream_lab_result_dedup, streams.STREAM_LAB_RESULT_DEDUP_SQL),
     (quality.orphan_links, quality.ORPHAN_LINKS_SQL),
     (quality.late_keyed_visits, quality.LATE_KEYED_VISITS_SQL),
+    (after_load.changed_since_load, after_load.CHANGED_SINCE_LOAD_SQL),
+    (after_load.plan_codes_from_loaded_visits, after_load.PLAN_CODES_FROM_LOADED_VISITS_SQL),
+    (after_load.balance_charges_by_month, after_load.BALANCE_CHARGES_BY_MONTH_SQL),
 ]
 
 
@@ -103,3 +106,30 @@ def test_scalar_pick_value_is_one_of_the_results(spark, sf001):
         values.setdefault(order, set()).add(value)
     for order, value in picked.items():
         assert value is None and order not in values or value in values.get(order, {None})
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_patient_groups_equal_a_union_of_shared_values(spark, connections, dataset):
+    folder, con = connections[dataset]
+    rows = con.execute("SELECT t_patient_id, patient_hn, p.t_person_id, person_pid FROM t_patient p "
+                       "LEFT JOIN t_person q ON p.t_person_id = q.t_person_id").fetchall()
+    parent = {r[0]: r[0] for r in rows}
+
+    def root(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    seen = {}
+    for patient, number, person, citizen in rows:
+        for mark in (("n", (number or "").strip()), ("p", person), ("c", (citizen or "").strip())):
+            if mark[1]:
+                a, b = sorted((root(patient), root(seen.setdefault(mark, patient))))
+                parent[b] = a
+    sizes = {}
+    for patient in parent:
+        sizes[root(patient)] = sizes.get(root(patient), 0) + 1
+    want = {(p, root(p), sizes[root(p)]) for p in parent if sizes[root(p)] > 1}
+    got = [tuple(r) for r in quality.duplicate_patient_groups(spark, folder).collect()]
+    assert len(got) == len(want) and set(got) == want
