@@ -51,6 +51,17 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def test_pieces_give_the_ids_of_whole_texts(tokenizer_path):
+    encoder = encoding.TextEncoder(encoding.read_definition(tokenizer_path), max_pieces=500)
+    rng = random.Random(4)
+    parts = ["can't", "'tis", "Größe", "naïve", "x2", "3.14", "...", "?!", ",", ".", "-", "_a", "ªb", "дом", "abд", "ไทย",
+             "日本", "e\u0301", "🙂", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u3000", "\x1c", "\x00", "<|endoftext|>"]
+    texts = ["", *("".join(rng.choices(parts, k=rng.randrange(1, 40))) for _ in range(3000))]
+    whole = [np.array(e.ids, "<u4").tobytes()
+             for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(texts) == whole
+
+
 def test_slots_are_shared_evenly_and_stay_put():
     names = [f"s{i}" for i in range(10)]
     full = sharding.fill_slots(names, 1009)
