@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from carryover.functions.dates import ntz_micros
 
 
-NULL_SPREAD = 64
-
-
 def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
                               right_key: str) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON left_key = right_key, with rows whose
@@ -30,8 +27,9 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
     keys, 0 otherwise (and 0 for every real key on the right) -- spreads them
     without changing which rows match.  ``right_key`` is dropped from the
     result."""
+    spread = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.when(F.col(left_key).isNull(),
-                  F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_SPREAD))
+                  F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread))
                   ).otherwise(F.lit(0)).cast("int")
     lhs = left.withColumn("__spread", salt)
     # Not a literal: a constant would be folded into a filter and the join
@@ -42,6 +40,17 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
     return lhs.join(rhs, cond, "left").drop("__spread", "__spread_r", right_key)
 
 
+def _attach(parent: DataFrame, reduced: DataFrame, parent_key: str, child_key: str,
+            null_links: bool) -> DataFrame:
+    """Left join each parent row to its one reduced child row.
+
+    A key that is never NULL needs no spreading.  The parent then stays
+    partitioned by it, and further children join without another shuffle."""
+    if null_links:
+        return left_join_spreading_nulls(parent, reduced, parent_key, child_key)
+    return parent.join(reduced, parent[parent_key] == reduced[child_key], "left").drop(child_key)
+
+
 def semi_join_scope(child: DataFrame, parent: DataFrame, on: Sequence[str] | Column,
                     parent_keys: Sequence[str] | None = None) -> DataFrame:
     """Child rows whose parent passes the parent's filters (``IN`` subquery)."""
@@ -79,29 +88,32 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
 def top1_join(parent: DataFrame, child: DataFrame, parent_key: str, child_key: str,
               order: Sequence[Column], columns: Mapping[str, str],
-              where: Column | None = None) -> DataFrame:
+              where: Column | None = None, null_links: bool = True) -> DataFrame:
     """Left join each parent row to its first child in ``order``.
 
     The ``LATERAL (... ORDER BY ... LIMIT 1)`` of SQL, written as a ranked
     child (``row_number() = 1`` per key) joined once.  ``columns`` maps child
-    columns to output names.
+    columns to output names.  Pass ``null_links=False`` when ``parent_key`` is
+    the parent's own id: several children then share one shuffle of the parent.
     """
     c = child if where is None else child.filter(where)
     best = first_per_key(c, [child_key], order)
     best = best.select(F.col(child_key).alias("__top1_key"),
                        *[F.col(src).alias(dst) for src, dst in columns.items()])
-    return left_join_spreading_nulls(parent, best, parent_key, "__top1_key")
+    return _attach(parent, best, parent_key, "__top1_key", null_links)
 
 
 def first_and_last_by_time(parent: DataFrame, child: DataFrame, parent_key: str, child_key: str,
-                           ts: str, column: str, first: str, last: str) -> DataFrame:
+                           ts: str, column: str, first: str, last: str,
+                           null_links: bool = True) -> DataFrame:
     """Left join each parent row to ``column`` of its earliest child (NULL
     times last) and of its latest child (a NULL time counts as latest); ties
     go to the smallest value, NULL last.
 
     One partial aggregate (``min_by`` with an ordering struct, combined in
     each map task before the shuffle) computes both ends, so a key with very
-    many children costs one row per map task in the shuffle."""
+    many children costs one row per map task in the shuffle.  ``null_links`` is
+    that of ``top1_join``."""
     t = F.col(ts)
     v = F.col(column)
     micros = ntz_micros(t)
@@ -110,7 +122,7 @@ def first_and_last_by_time(parent: DataFrame, child: DataFrame, parent_key: str,
     last_key = F.struct(t.isNotNull(), -micros, *tie)
     ends = child.groupBy(F.col(child_key).alias("__fl_key")).agg(
         F.min_by(v, first_key).alias(first), F.min_by(v, last_key).alias(last))
-    return left_join_spreading_nulls(parent, ends, parent_key, "__fl_key")
+    return _attach(parent, ends, parent_key, "__fl_key", null_links)
 
 
 def scalar_pick(parent: DataFrame, child: DataFrame, parent_key: str, child_key: str,

@@ -134,30 +134,36 @@ def ipt_extract(source: TableSource, lo, hi) -> DataFrame:
     pays = semi_join_scope(source.table("t_visit_payment").filter(
         F.col("visit_payment_active") == ACTIVE), ids, ["t_visit_id"])
     out = top1_join(adm, pays, "t_visit_id", "t_visit_id", [F.col("t_visit_payment_id").asc()],
-                    {"b_contract_plans_id": "pttype_src"})
+                    {"b_contract_plans_id": "pttype_src"},
+                    null_links=False)
     diags = semi_join_scope(source.table("t_diag_icd10").filter(F.col("f_diag_icd10_type_id") == "1"),
                             ids, ["diag_icd10_vn"], ["t_visit_id"])
     out = top1_join(out, diags, "t_visit_id", "diag_icd10_vn", [F.col("t_diag_icd10_id").asc()],
-                    {"diag_icd10_number": "__icd"})
+                    {"diag_icd10_number": "__icd"},
+                    null_links=False)
     tdrg = table_or_empty(source, "t_diag_tdrg", ["t_visit_id", "drg", "mdc", "rw", "wtlos", "ot",
                                                   "adjrw", "err", "warn"])
     out = top1_join(out, tdrg, "t_visit_id", "t_visit_id", [F.col("drg").asc_nulls_last()],
-                    {c: f"__tdrg_{c}" for c in ("drg", "mdc", "rw", "wtlos", "ot", "adjrw", "err", "warn")})
+                    {c: f"__tdrg_{c}" for c in ("drg", "mdc", "rw", "wtlos", "ot", "adjrw", "err", "warn")},
+                    null_links=False)
     vital = table_or_empty(source, "t_visit_vital_sign", ["t_visit_id", "visit_vital_sign_weight",
                                                          "visit_vital_sign_height"])
     out = top1_join(out, vital, "t_visit_id", "t_visit_id",
                     [F.col("visit_vital_sign_weight").asc_nulls_last()],
-                    {"visit_vital_sign_weight": "__weight", "visit_vital_sign_height": "__height"})
+                    {"visit_vital_sign_weight": "__weight", "visit_vital_sign_height": "__height"},
+                    null_links=False)
     symptom = table_or_empty(source, "t_visit_primary_symptom",
                              ["t_visit_primary_symptom_id", "t_visit_id",
                               "visit_primary_symptom_main_symptom"])
     out = top1_join(out, symptom, "t_visit_id", "t_visit_id",
                     [F.col("t_visit_primary_symptom_id").asc_nulls_last()],
-                    {"visit_primary_symptom_main_symptom": "prediag"})
+                    {"visit_primary_symptom_main_symptom": "prediag"},
+                    null_links=False)
     services = semi_join_scope(source.table("t_visit_service"), ids, ["t_visit_id"])
     out = top1_join(out, services, "t_visit_id", "t_visit_id",
                     [F.col("assign_date_time").asc_nulls_last(), F.col("b_service_point_id").asc_nulls_last()],
-                    {"b_service_point_id": "__first_point"})
+                    {"b_service_point_id": "__first_point"},
+                    null_links=False)
     dch = "visit_ipd_discharge_date_time"
     return out.select(
         admission_number("f_visit_type_id", "visit_vn").alias("an"),

@@ -98,11 +98,13 @@ def opitemrece_extract(source: TableSource, lo, hi) -> DataFrame:
     orders = status_filter(dual_calendar_range(source.table("t_order"), "order_date_time", lo, hi),
                            "f_order_status_id", CANCELLED_ORDER)
     visits = source.table("t_visit", ["t_visit_id", "f_visit_type_id", "visit_vn", "visit_hn", VISIT_TIME])
-    out = orders.join(visits, "t_visit_id", "inner")
     pays = semi_join_scope(source.table("t_visit_payment"), orders.select("t_visit_id"), ["t_visit_id"])
-    out = top1_join(out, pays, "t_visit_id", "t_visit_id",
-                    [F.col("visit_payment_priority").asc_nulls_last(), F.col("t_visit_payment_id").asc()],
-                    {"b_contract_plans_id": "__plan"}, where=F.col("visit_payment_active") == ACTIVE)
+    # the plan belongs to the visit: attach it there, not to each of its orders
+    visits = top1_join(visits, pays, "t_visit_id", "t_visit_id",
+                       [F.col("visit_payment_priority").asc_nulls_last(), F.col("t_visit_payment_id").asc()],
+                       {"b_contract_plans_id": "__plan"}, where=F.col("visit_payment_active") == ACTIVE,
+                       null_links=False)
+    out = orders.join(visits, "t_visit_id", "inner")
     drugs = table_or_empty(source, "t_order_drug", [
         "t_order_id", "order_drug_active", "order_drug_dose", "b_item_drug_instruction_id",
         "b_item_drug_uom_id_use", "b_item_drug_frequency_id"]).filter(F.col("order_drug_active") == ACTIVE)
@@ -110,7 +112,7 @@ def opitemrece_extract(source: TableSource, lo, hi) -> DataFrame:
         "b_item_drug_instruction_id", F.col("order_drug_dose").cast("string"),
         "b_item_drug_uom_id_use", "b_item_drug_frequency_id").alias("__usage"))
     out = top1_join(out, drugs, "t_order_id", "t_order_id", [F.col("__usage").asc_nulls_last()],
-                    {"__usage": "__usage"})
+                    {"__usage": "__usage"}, null_links=False)
     inpatient = F.col("f_visit_type_id") == INPATIENT
     fixed = normalize_era("order_date_time")
     return out.select(

@@ -76,4 +76,4 @@ def with_service_points(visits: DataFrame, services: DataFrame, first: str = "fi
     """First service point by assignment time (NULL times last) and last one
     (NULL times first, as the latest); ties to the smallest point."""
     return first_and_last_by_time(visits, services, "t_visit_id", "t_visit_id",
-                                  "assign_date_time", "b_service_point_id", first, last)
+                                  "assign_date_time", "b_service_point_id", first, last, null_links=False)

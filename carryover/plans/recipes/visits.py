@@ -42,12 +42,12 @@ def with_visit_children(visits: DataFrame, source: TableSource) -> DataFrame:
                     {"visit_payment_main_hospital": "hospmain",
                      "visit_payment_sub_hospital": "hospsub",
                      "b_contract_plans_id": "__plan", "visit_payment_card_number": "pttypeno"},
-                    where=F.col("visit_payment_active") == ACTIVE)
+                    where=F.col("visit_payment_active") == ACTIVE, null_links=False)
     diags = semi_join_scope(source.table("t_diag_icd10"), ids, ["diag_icd10_vn"], ["t_visit_id"])
     out = top1_join(out, diags, "t_visit_id", "diag_icd10_vn",
                     [F.col("t_diag_icd10_id").desc_nulls_first()],
                     {"diag_icd10_staff_doctor": "__diag_doctor"},
-                    where=F.col("f_diag_icd10_type_id") == "1")
+                    where=F.col("f_diag_icd10_type_id") == "1", null_links=False)
     services = semi_join_scope(source.table("t_visit_service"), ids, ["t_visit_id"])
     return with_service_points(out, services, "__first", "__last")
 

@@ -57,7 +57,7 @@ def latest_active_payment(spark: SparkSession, source_dir: str) -> DataFrame:
                       "visit_payment_sub_hospital": "hospsub",
                       "b_contract_plans_id": "pttype",
                       "visit_payment_card_number": "pttypeno"},
-                     where=F.col("visit_payment_active") == "1")
+                     where=F.col("visit_payment_active") == "1", null_links=False)
 
 
 LATEST_ACTIVE_PAYMENT_SQL = r"""
@@ -79,7 +79,7 @@ def latest_primary_doctor(spark: SparkSession, source_dir: str) -> DataFrame:
     return top1_join(visits, diags, "t_visit_id", "diag_icd10_vn",
                      [F.col("t_diag_icd10_id").desc_nulls_first()],
                      {"t_diag_icd10_id": "t_diag_icd10_id", "diag_icd10_staff_doctor": "doctor"},
-                     where=F.col("f_diag_icd10_type_id") == "1")
+                     where=F.col("f_diag_icd10_type_id") == "1", null_links=False)
 
 
 LATEST_PRIMARY_DOCTOR_SQL = r"""

@@ -4,10 +4,14 @@ row."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from carryover.plans.recipes.visits import with_visit_children
 from carryover.reports import (cleaning, crosswalks, filters, links, numbering, reconciliation,
                                rollups)
+from carryover.sources.tables import ParquetTables
 
 BAD_NODES = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -53,3 +57,15 @@ def test_top1_uses_group_limit_before_shuffle(spark, sf001):
 def test_left_joins_carry_the_null_spreading_key(spark, sf001):
     text = plan(links.patient_parents(spark, sf001))
     assert "__spread" in text and "xxhash64" in text
+
+
+def test_children_of_a_visit_share_one_shuffle_of_the_visits(spark, sf001, capsys):
+    source = ParquetTables(spark, sf001)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with_visit_children(source.table("t_visit"), source).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("visit_dx#" in columns for columns in shuffles) == 1
