@@ -5,6 +5,10 @@ labelled bad.  A text compresses better with the dictionary that resembles it.
 The difference of the two compressed sizes, divided by the text's length, is
 turned into a probability by a logistic curve fitted to labelled texts that
 the dictionaries have not seen.
+
+A dictionary helps mainly at the start of what is compressed; later on a text's
+own history takes over.  Texts are therefore compressed in blocks of the length
+of the examples, each with a fresh start, so that all of a long text counts.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ class CompressionModel:
     bad: bytes
     slope: float
     offset: float
+    block_chars: int = 4096
 
     def compressors(self) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]:
         out = []
@@ -45,7 +50,8 @@ class CompressionModel:
 
 
 def differences(model: CompressionModel, texts: list[str]) -> np.ndarray:
-    """(size with the bad dictionary - size with the good one) / length.
+    """(size with the bad dictionary - size with the good one) / length, the
+    sizes being summed over all blocks of a text.
 
     ``SHORT`` bytes are added to the length: in a short text a few bytes of
     difference are chance.
@@ -53,9 +59,12 @@ def differences(model: CompressionModel, texts: list[str]) -> np.ndarray:
     bad, good = model.compressors()
     out = np.zeros(len(texts))
     for i, text in enumerate(texts):
-        data = text.encode("utf-8", "replace")
-        if data:
-            out[i] = (len(bad.compress(data)) - len(good.compress(data))) / (len(data) + SHORT)
+        difference = length = 0
+        for at in range(0, len(text), model.block_chars):
+            data = text[at:at + model.block_chars].encode("utf-8", "replace")
+            difference += len(bad.compress(data)) - len(good.compress(data))
+            length += len(data)
+        out[i] = difference / (length + SHORT)
     return out
 
 
@@ -85,25 +94,27 @@ def _dictionary(texts: list[str], size: int) -> bytes:
 
 
 def fit(good: list[str], bad: list[str], *, share_good: float | None = None,
-        dictionary_bytes: int = 112_640) -> CompressionModel:
+        dictionary_bytes: int = 112_640, block_chars: int = 4096) -> CompressionModel:
     """Fit on examples of good and of bad texts.
 
     Two thirds build the dictionaries, a third calibrates.  ``share_good`` is
-    the share of good texts to expect, if the examples don't have it.  With no
-    example on one side, every text scores as the other (good without any).
+    the share of good texts to expect, if the examples don't have it.  Texts are
+    compressed in blocks of ``block_chars``.  With no example on one side,
+    every text scores as the other (good without any).
     """
     good, bad = [t for t in good if t], [t for t in bad if t]
     if not good or not bad:
         return CompressionModel(b"", b"", 0.0, 50.0 if good or not bad else -50.0)
     seen = [[t for i, t in enumerate(texts) if i % 3 or len(texts) < 3] for texts in (good, bad)]
     unseen = [[t for i, t in enumerate(texts) if not i % 3] for texts in (good, bad)]
-    raw = CompressionModel(_dictionary(seen[0], dictionary_bytes), _dictionary(seen[1], dictionary_bytes), 1.0, 0.0)
+    raw = CompressionModel(_dictionary(seen[0], dictionary_bytes), _dictionary(seen[1], dictionary_bytes), 1.0, 0.0,
+                           block_chars)
     x = differences(raw, unseen[0] + unseen[1])
     y = np.array([1.0] * len(unseen[0]) + [0.0] * len(unseen[1]))
     slope, offset = _logistic(x, y)
     if share_good is not None:
         offset += float(np.log(share_good / (1 - share_good)) - np.log(y.sum() / (1 - y).sum()))
-    return CompressionModel(raw.good, raw.bad, slope, offset)
+    return CompressionModel(raw.good, raw.bad, slope, offset, block_chars)
 
 
 def score(df: DataFrame, model: CompressionModel, id_col: str = "doc_id", text_col: str = "text",
@@ -152,7 +163,7 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, *, per_label: int = 1
     rows.sort(key=lambda r: (r.order, r.text or ""))
     good, bad = ([r.text for r in rows if r.quality == label] for label in (1, 0))
     share = counts[1] / (counts[0] + counts[1]) if len(counts) == 2 else None
-    return fit(good, bad, share_good=share, **options)
+    return fit(good, bad, share_good=share, block_chars=example_chars, **options)
 
 
 def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:

@@ -297,6 +297,16 @@ def test_classifier_on_held_out_labels(spark, data_root):
     assert scored.score.between(0, 1).all()
 
 
+def test_long_texts_are_judged_like_short_ones():
+    def text(kind: str, seed: int, n: int) -> str:
+        rng = random.Random(seed)
+        return " ".join(f"{kind}{rng.randrange(2000)}" for _ in range(n))
+    model = compression_quality.fit([text("calm", i, 400) for i in range(60)], [text("loud", i, 400) for i in range(60)])
+    for kind in ("calm", "loud"):
+        short, long = compression_quality.differences(model, [text(kind, 99, 400), text(kind, 98, 40_000)])
+        assert 0.8 < long / short < 1.25
+
+
 def test_classifier_without_examples(docs, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     left = compression_quality.good_documents(docs, labels)
