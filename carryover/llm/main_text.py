@@ -3,15 +3,16 @@
 A page is read as a stream of text blocks.  Markup settles most of them:
 navigation, footers, adverts, forms and comments are furniture, and what an
 ``<article>`` or ``<main>`` encloses is content.  For the rest, the word
-streams of all pages of a host are treated as one text.  Its suffixes are
-grouped by their first words; a run of words that different pages share, most
-of them outside an article, is boilerplate.  A block that such runs cover from
-end to end is removed wherever it stands.
-
-Suffixes start at block edges and at regular steps inside long blocks, which
-is enough to cover whole blocks and keeps the suffix table a fraction of the
-pages.  It is partitioned by the words themselves, so one large host is spread
-over the cluster.
+streams of all pages of a host are treated as one text.  A run of words that
+different pages share, most of them outside an article, is boilerplate.  Its
+words are removed wherever they stand; the words around them stay.
+
+Runs start at every word, which would make a table much larger than the pages.
+So pages are first compared by marks: of the short word groups in a run, the one
+with the smallest hash.  Equal runs have equal marks, and neighbouring runs
+mostly share theirs.  Only runs whose marks recur are then compared themselves.
+Both tables are partitioned by the words, so one large host is spread over the
+cluster.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from __future__ import annotations
 import html as entities
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.llm.shingles import word_hashes
@@ -144,79 +146,143 @@ def main_blocks(blocks: list[tuple[int, str]]) -> list[int]:
     return [i for i, (zone, _) in enumerate(blocks) if zone == best != OUTSIDE]
 
 
-def block_suffixes(blocks: list[tuple[int, str]], run: int) -> list[tuple[int, int, int]]:
-    """(block, part, hash of ``run`` words) for the suffixes that show whether
-    each block is covered: every part needs one repeated run.
+def _groups(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from every word on."""
+    h = np.zeros(len(words) - size + 1, dtype=np.uint64)
+    for i in range(size):
+        h = h * np.uint64(0xD6E8FEB86659FD93) + words[i:len(h) + i]
+    return h
 
-    A long block has a part per ``run`` words and one that ends with it.  A
-    short one is a single part, covered by the run that starts or that ends
-    with it, neighbouring blocks included.  No run crosses an article's edge.
-    """
-    out: list[tuple[int, int, int]] = []
-    for _, group in groupby(range(len(blocks)), key=lambda i: blocks[i][0] == ARTICLE):
+
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of the ``width`` values from every place on."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
+@dataclass(frozen=True)
+class Runs:
+    """The runs of a stretch of text, one from every word on."""
+    first: int  # number of the first word in the page
+    words: np.ndarray
+    run: int
+    main: np.ndarray  # whether the run touches the main text
+    article: bool
+
+    def marks(self) -> np.ndarray:
+        size = self.run // 4 or 1
+        return _least(_groups(self.words, size), self.run - size + 1)
+
+    def hashes(self) -> np.ndarray:
+        return _groups(self.words, self.run)
+
+
+def page_runs(blocks: list[tuple[int, str]], run: int) -> Iterator[Runs]:
+    """The runs of ``run`` words in a page.  None crosses an article's edge."""
+    main, first = set(main_blocks(blocks)), 0
+    for article, group in groupby(range(len(blocks)), key=lambda i: blocks[i][0] == ARTICLE):
         numbers = list(group)
-        words = [word_hashes(blocks[i][1]) for i in numbers]
-        stream = np.concatenate(words)
-        if len(stream) < run:
-            continue
-        h = np.zeros(len(stream) - run + 1, dtype=np.uint64)
-        for i in range(run):
-            h = h * np.uint64(0xD6E8FEB86659FD93) + stream[i:len(h) + i]
-        runs = h.astype(np.int64).tolist()
-        ends = np.cumsum([0, *map(len, words)]).tolist()
-        for i, first, last in zip(numbers, ends, ends[1:]):
-            if last - first >= run:
-                starts = [*range(first, last - run, run), last - run]
-                out += [(i, part, runs[s]) for part, s in enumerate(starts)]
-            else:
-                out += [(i, 0, runs[s]) for s in {first, last - run} if 0 <= s < len(runs)]
+        words = word_hashes("\n".join(blocks[i][1] for i in numbers))
+        if len(words) >= run:
+            before = np.concatenate(([0], np.cumsum(np.repeat(
+                [i in main for i in numbers], [blocks[i][1].count(" ") + 1 for i in numbers]))))
+            yield Runs(first, words, run, before[run:] > before[:-run], article)
+        first += len(words)
+
+
+def _without(blocks: list[tuple[int, str]], starts: list[int], run: int) -> list[str]:
+    """The main blocks without the words of the runs that begin at ``starts``."""
+    main, first, out = set(main_blocks(blocks)), 0, []
+    ends = [len(text.split(" ")) for _, text in blocks]
+    change = np.zeros(sum(ends) + run + 1, dtype=np.int64)
+    change[starts] += 1
+    change[np.array(starts) + run] -= 1
+    covered = np.cumsum(change) > 0
+    for i, (_, text) in enumerate(blocks):
+        if i in main:
+            hidden = covered[first:first + ends[i]]
+            if hidden.any():
+                text = " ".join(w for w, gone in zip(text.split(" "), hidden.tolist()) if not gone)
+            if text:
+                out.append(text)
+        first += ends[i]
     return out
 
 
-def _covered_blocks(pages: DataFrame, run: int, least_pages: int) -> DataFrame:
-    """``page_key`` and ``covered``, the main blocks that are boilerplate, for
-    the pages that have any."""
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                rows: list[tuple] = []
-                for key, host, page in zip(*(c.to_pylist() for c in batch.slice(first, 256).columns), strict=True):
-                    blocks = text_blocks(page)
-                    main = set(main_blocks(blocks))
-                    rows += [(key, host, i, part, h, i in main, blocks[i][0] == ARTICLE)
-                             for i, part, h in block_suffixes(blocks, run)]
-                if rows:
-                    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.bool_())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                        names=["page_key", "host", "block", "part", "run", "main", "article"])
-
-    table = stage_compressed(
-        pages.select("page_key", "host", "html").mapInArrow(
-            suffixes, "page_key long, host long, block int, part int, run long, main boolean, article boolean"),
-        "suffixes")
+def _table(columns: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns.values()], names=list(columns))
+
+
+def _shared(table: DataFrame, least_pages: int, enough: Column) -> DataFrame:
+    """The values of ``run`` on ``least_pages`` pages that touch a main text and
+    for which ``enough`` holds, given ``pages`` and ``outside``, the number of
+    pages that have the run outside an article."""
     # copies of a page share its key, so they count as one page
-    repeated = stage_compressed(
-        table.groupBy("host", "run", "page_key").agg(F.min(F.col("article").cast("int")).alias("article"))
-        .groupBy("host", "run").agg(F.count("*").alias("pages"), F.sum("article").alias("articles"))
-        .filter((F.col("pages") >= least_pages) & (2 * F.col("articles") < F.col("pages"))).select("host", "run"),
-        "boilerplate")
-    parts = table.filter("main").select("page_key", "host", "block", "part", "run")
-    found = (parts.join(repeated, ["host", "run"], "left_semi").select("page_key", "block", "part").distinct()
-             .groupBy("page_key", "block").agg(F.count("*").alias("found")))
-    whole = parts.join(found.select("page_key").distinct(), "page_key", "left_semi").groupBy("page_key", "block").agg(
-        (F.max("part") + 1).alias("parts"))
-    return stage_compressed(found.join(whole, ["page_key", "block"]).filter("found = parts")
-                            .groupBy("page_key").agg(F.collect_set("block").alias("covered")), "covered-blocks")
+    return (table.groupBy("run", "page_key")
+            .agg(F.max((~F.col("article")).cast("int")).alias("outside"), F.max("main").alias("main"))
+            .groupBy("run").agg(F.count("*").alias("pages"), F.sum("outside").alias("outside"), F.max("main").alias("main"))
+            .filter((F.col("pages") >= least_pages) & enough & F.col("main")).select("run"))
+
+
+def _covered_words(pages: DataFrame, run: int, least_pages: int) -> DataFrame:
+    """``page_key`` and ``covered``, the numbers of the words at which
+    boilerplate runs begin, for the pages whose main text has any."""
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                out = {name: [] for name in ("page_key", "run", "article", "main")}
+                for key, host, page in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns), strict=True):
+                    for runs in page_runs(text_blocks(page), run):
+                        found = runs.marks()
+                        for main in (True, False):
+                            values = np.unique(found[runs.main == main]).view(np.int64) ^ host
+                            for name, value in zip(out, (key, values, runs.article, main)):
+                                out[name].append(value if name == "run" else np.full(len(values), value))
+                if out["run"]:
+                    yield _table(out)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                out = {name: [] for name in ("page_key", "run", "article", "main", "start")}
+                for key, host, page, known in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns), strict=True):
+                    for runs in page_runs(text_blocks(page), run):
+                        places = np.flatnonzero(np.isin(runs.marks().view(np.int64) ^ host, known))
+                        n = len(places)
+                        for name, value in zip(out, (
+                                np.full(n, key), runs.hashes()[places].view(np.int64) ^ host,
+                                np.full(n, runs.article), runs.main[places], places + runs.first)):
+                            out[name].append(value)
+                if out["run"]:
+                    yield _table(out)
+
+    kinds = "page_key long, run long, article boolean, main boolean"
+    source = pages.select("page_key", "host", "html")
+    marked = stage_compressed(source.mapInArrow(marks, kinds), "marks")
+    # a boilerplate run is on more than half of its pages outside an article, and so is its mark on as many
+    recurring = stage_compressed(_shared(marked, least_pages, 2 * F.col("outside") > least_pages), "recurring-marks")
+    known = stage_compressed(marked.join(recurring, "run", "left_semi").groupBy("page_key")
+                             .agg(F.collect_set("run").alias("known")), "marked-pages")
+    table = stage_compressed(source.join(known, "page_key").select("page_key", "host", "html", "known")
+                             .mapInArrow(compared, f"{kinds}, start long"), "runs")
+    boilerplate = stage_compressed(
+        _shared(table, least_pages, 2 * F.col("outside") > F.col("pages")), "boilerplate")
+    return stage_compressed(table.filter("main").join(boilerplate, "run", "left_semi")
+                            .groupBy("page_key").agg(F.collect_set("start").alias("covered")), "covered-words")
 
 
 def extract(pages: DataFrame, *, run: int = 20, least_pages: int = 3, id_col: str = "page_id",
             url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
-    Blocks are joined by line feeds.  Boilerplate is a run of ``run`` words
+    Blocks are joined by line feeds.  Boilerplate is every run of ``run`` words
     that at least ``least_pages`` different pages of a host share, most of them
-    outside an article; text that articles share stays.  NULL pages have an
+    outside an article; just its words are removed, and text that articles
+    share stays.  NULL pages have an
     empty text; pages without a url count as one host; repeated rows are kept.
     """
     ship_package(pages.sparkSession)
@@ -224,14 +290,15 @@ def extract(pages: DataFrame, *, run: int = 20, least_pages: int = 3, id_col: st
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     keyed = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), page.alias("html"),
                          F.xxhash64(page, host).alias("page_key"), F.xxhash64(host).alias("host"))
-    covered = _covered_blocks(keyed, run, least_pages)
+    covered = _covered_words(keyed, run, least_pages)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for source, dropped in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for source, starts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 blocks = text_blocks(source)
-                out.append("\n".join(blocks[i][1] for i in main_blocks(blocks) if not dropped or i not in dropped))
+                out.append("\n".join(_without(blocks, starts, run) if starts
+                                     else [blocks[i][1] for i in main_blocks(blocks)]))
             yield pa.RecordBatch.from_arrays([batch.column(2), batch.column(3), pa.array(out, pa.string())],
                                              names=["page_id", "url", "text"])
 

@@ -287,6 +287,41 @@ def test_repeated_runs_leave_pages_without_article_markup(spark):
     assert text[20] == "" and text[21] == notice
 
 
+def test_repeated_words_leave_blocks_that_also_hold_unique_text(spark):
+    notice = " ".join(f"notice{i}" for i in range(33))
+    own = {i: (" ".join(f"a{i}x{k}" for k in range(7 + i)), " ".join(f"b{i}x{k}" for k in range(45))) for i in range(5)}
+    rows = [(i, "http://h/x", f"<div>{a}<br>{notice}<br>{b}</div>") for i, (a, b) in own.items()]
+    rows += [(9, "http://other/", rows[0][2])]
+    text = {r.page_id: r.text for r in main_text.extract(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(text[i] == f"{a} {b}" for i, (a, b) in own.items())
+    assert text[9] == f"{own[0][0]} {notice} {own[0][1]}"
+
+
+def test_every_shared_run_is_found(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(60):
+        words = [rng.choice("abc") for _ in range(rng.randrange(60))]
+        cut = rng.randrange(len(words) + 1)
+        tag = "article" if i % 3 == 0 else "div"
+        rows.append((i, "http://h/", f"<{tag}>{' '.join(words[:cut])}<p>{' '.join(words[cut:])}</{tag}>"))
+    for run in (1, 4, 5):
+        pages = defaultdict(set)
+        for i, _, html in rows:
+            words = re.sub("<[^>]*>", " ", html).split()
+            for k in range(len(words) - run + 1):
+                pages[tuple(words[k:k + run])].add((html, i % 3 == 0))
+        expected = {}
+        for i, _, html in rows:
+            words = re.sub("<[^>]*>", " ", html).split()
+            gone = {k + j for k in range(len(words) - run + 1) for j in range(run)
+                    if len(found := pages[tuple(words[k:k + run])]) >= 3 and 2 * sum(a for _, a in found) < len(found)}
+            expected[i] = [w for k, w in enumerate(words) if k not in gone]
+        got = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string"), run=run).collect()
+        assert {r.page_id: r.text.split() for r in got} == expected
+
+
 def test_classifier_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     scored = compression_quality.document_scores(spark, folder).join(
