@@ -1,7 +1,7 @@
 """Main text of web pages: markup first, repetition within the host second.
 
 A page is read as a stream of text blocks.  Markup settles most of them:
-navigation, footers, adverts, forms and comments are furniture, and what an
+navigation, footers, adverts, small forms and comments are furniture, and what an
 ``<article>`` or ``<main>`` encloses is content.  For the rest, the word
 streams of all pages of a host are treated as one text.  A run of words that
 different pages share, most of them outside an article, is boilerplate.  Its
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -35,18 +36,24 @@ from carryover.llm.workers import ship_package
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HINT_WORDS = re.compile(r"[a-z]+")
+_MAIN_ROLE = re.compile(r"""(?:^|\s)role\s*=\s*["']?\s*main\b""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
 
 #: Elements whose content is no text at all.
 UNREAD = {"script", "style", "head", "template", "noscript", "iframe", "svg", "textarea", "object", "canvas"}
 #: Elements that never belong to the main text.
-FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select"}
-#: Words of class, id or role that say the same.
+FURNITURE = {"nav", "footer", "aside", "menu", "dialog", "button", "select"}
+#: Names in class, id or role that say the same.
 FURNITURE_HINTS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal",
     "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Words that a longer name may add to them, as in ``ad-box``; others, as in ``has-sidebar``, change its meaning.
+CONTAINER_WORDS = {
+    "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "form", "global", "group",
+    "holder", "icons", "inner", "item", "items", "link", "links", "list", "outer", "panel", "primary", "secondary",
+    "section", "site", "slot", "top", "unit", "wrap", "wrapper"}
 #: Elements that stand in a line of text; all others start and end a block.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -56,22 +63,33 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Elements that a new one of their kind closes.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 
-ARTICLE, PAGE, OUTSIDE = 2, 1, 0
+#: Where text belongs.  A form's text is one below its surroundings: a form may enclose the whole page.  An article
+#: may begin in what only its name puts outside, but not in what is closed.
+ARTICLE, ARTICLE_FORM, PAGE, PAGE_FORM, OUTSIDE, CLOSED = 5, 4, 3, 2, 1, 0
 
 
-def _zone(tag: str, attributes: str, around: int) -> int:
-    """Where the text of an element belongs, given its surroundings."""
-    if around == OUTSIDE or tag in FURNITURE:
+def _is_furniture(name: str) -> bool:
+    """Whether a whole class, id or role names furniture."""
+    words = set(_HINT_WORDS.findall(name))
+    return bool(words & FURNITURE_HINTS) and words <= FURNITURE_HINTS | CONTAINER_WORDS
+
+
+def _zone(tag: str, attributes: str, around: int, nested: bool) -> int:
+    """Where the text of an element belongs, given its surroundings and whether
+    an ``<article>`` encloses it.  An article in another is a comment or a
+    teaser as often as not, so it is treated like any other element."""
+    if around == CLOSED or tag in FURNITURE or attributes and _HIDDEN.search(attributes):
+        return CLOSED
+    if tag == "main" or tag == "article" and not nested or attributes and _MAIN_ROLE.search(attributes):
+        return ARTICLE
+    if around == OUTSIDE:
+        return OUTSIDE
+    if attributes and tag not in ("html", "body") and any(
+            _is_furniture(name) for values in _HINT.findall(attributes) for name in "".join(values).lower().split()):
         return OUTSIDE
-    hints: set[str] = set()
-    if attributes:
-        for values in _HINT.findall(attributes):
-            hints.update(_HINT_WORDS.findall("".join(values).lower()))
-        if hints & FURNITURE_HINTS and tag not in ("html", "body") or _HIDDEN.search(attributes):
-            return OUTSIDE
-    if tag == "header" and around != ARTICLE:  # an article's own header holds its title
+    if tag == "header" and around < ARTICLE_FORM:  # an article's own header holds its title
         return OUTSIDE
-    return ARTICLE if tag in ("article", "main") or "main" in hints and "role" in attributes.lower() else around
+    return around - 1 if tag == "form" and around in (ARTICLE, PAGE) else around
 
 
 def text_blocks(page: str) -> list[tuple[int, str]]:
@@ -131,7 +149,7 @@ def text_blocks(page: str) -> list[tuple[int, str]]:
             continue
         if stack and stack[-1][0] in SELF_CLOSING.get(tag, ()):
             zone = stack.pop()[1]
-        inside = _zone(tag, match[3], zone)
+        inside = _zone(tag, match[3], zone, any(open_tag == "article" for open_tag, _ in stack))
         if inside != zone:
             end_block()
         stack.append((tag, zone))
@@ -141,9 +159,14 @@ def text_blocks(page: str) -> list[tuple[int, str]]:
 
 
 def main_blocks(blocks: list[tuple[int, str]]) -> list[int]:
-    """Blocks of the articles; of a page without any, all but its furniture."""
-    best = max((zone for zone, _ in blocks), default=OUTSIDE)
-    return [i for i, (zone, _) in enumerate(blocks) if zone == best != OUTSIDE]
+    """Blocks of the articles; of a page without any, all but its furniture.
+    Forms are furniture unless they hold most of that text."""
+    sizes = Counter()
+    for zone, text in blocks:
+        sizes[zone] += len(text)
+    best = ARTICLE if sizes[ARTICLE] or sizes[ARTICLE_FORM] else PAGE
+    zones = (best, best - 1) if sizes[best - 1] > sizes[best] else (best,)
+    return [i for i, (zone, _) in enumerate(blocks) if zone in zones]
 
 
 def _groups(words: np.ndarray, size: int) -> np.ndarray:
@@ -184,7 +207,7 @@ class Runs:
 def page_runs(blocks: list[tuple[int, str]], run: int) -> Iterator[Runs]:
     """The runs of ``run`` words in a page.  None crosses an article's edge."""
     main, first = set(main_blocks(blocks)), 0
-    for article, group in groupby(range(len(blocks)), key=lambda i: blocks[i][0] == ARTICLE):
+    for article, group in groupby(range(len(blocks)), key=lambda i: blocks[i][0] >= ARTICLE_FORM):
         numbers = list(group)
         words = word_hashes("\n".join(blocks[i][1] for i in numbers))
         if len(words) >= run:

@@ -274,6 +274,22 @@ def test_main_text_follows_markup():
     assert [blocks[i][1] for i in main_text.main_blocks(blocks)] == ["Title", "One <two> three", "four five"]
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><article>Text</article></div>',
+    '<article class="post has-comments">Text</article>',
+    '<div class="sidebar">Side<main>Text</main></div>',
+    '<article class="share">Text</article>',
+    '<div class="content has-sidebar">Text</div>',
+    '<form id="page"><div class="menu">Menu</div><div>Text</div></form>',
+    '<form><div>Chrome of the page</div><article>Text<form>Ok</form></article></form>',
+    '<main><form>Text</form></main>',
+    '<article>Text<div id="comments"><article>First!</article></div></article>',
+    '<div>Text</div><form>Ok</form><div class="site-footer">End</div><aside><article>Teaser</article></aside>'])
+def test_names_and_forms_do_not_hide_the_main_text(page):
+    blocks = main_text.text_blocks(f"<body>{page}</body>")
+    assert [blocks[i][1] for i in main_text.main_blocks(blocks)] == ["Text"]
+
+
 def test_repeated_runs_leave_pages_without_article_markup(spark):
     notice = " ".join(f"notice{i}" for i in range(30))
     shared = " ".join(f"quote{i}" for i in range(30))
