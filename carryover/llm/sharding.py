@@ -75,6 +75,6 @@ def place_rows(df: DataFrame, key: str, shards: Sequence[str], size: int = 65537
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Place every document on one of 256 training shards by its id."""
-    documents = read_table(spark, source_dir, "documents").select("doc_id")
-    return place_rows(documents, "doc_id", [f"shard-{i:03d}" for i in range(256)])
+    """Place every document, with all its columns, on one of 256 training shards
+    by its id."""
+    return place_rows(read_table(spark, source_dir, "documents"), "doc_id", [f"shard-{i:03d}" for i in range(256)])

@@ -81,6 +81,14 @@ def test_rows_keep_their_shard(docs):
     assert sharding.place_rows(docs.limit(0), "doc_id", ["a"], 101).count() == 0
 
 
+def test_documents_without_id_are_spread_and_whole(spark, tmp_path):
+    rows = [(None, f"text {i}") for i in range(50)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    placed = sharding.document_shards(spark, str(tmp_path)).collect()
+    assert sorted(r.text for r in placed) == sorted(text for _, text in rows)
+    assert len({r.shard for r in placed}) > 25
+
+
 def counted(text: str | None) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
