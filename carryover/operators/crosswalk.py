@@ -151,3 +151,14 @@ def unmatched_report(inputs: Mapping[str, tuple[DataFrame, str]], table: DataFra
     zero = F.lit(0.0) if approximate else F.lit(0).cast("bigint")
     return names.join(counted, "lookup", "left").select(
         "lookup", F.coalesce("unmatched", zero).alias("unmatched"))
+
+
+def unsettled_codes(df: DataFrame, column: str, codes: DataFrame, code_column: str) -> DataFrame:
+    """Source values that a code table doesn't translate to exactly one row:
+    ``value``, ``matches`` in the code table and ``affected_rows``.  NULL and
+    empty values need no code.  Values are counted before they are compared."""
+    values = df.filter(F.col(column) != "").groupBy(F.col(column).alias("value")).agg(
+        F.count(F.lit(1)).alias("affected_rows"))
+    known = codes.groupBy(F.col(code_column).alias("value")).agg(F.count(F.lit(1)).alias("matches"))
+    return (values.join(known, "value", "left").select("value", F.coalesce("matches", F.lit(0)).alias("matches"), "affected_rows")
+            .filter("matches <> 1"))

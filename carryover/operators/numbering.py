@@ -20,6 +20,7 @@ The result is the same for any partitioning and any retry.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,10 +59,10 @@ def number_from_tags(staged: DataFrame, out: str, groups: int = 0, start: int =
     pid = F.shiftright("__mid", _POSITION_BITS)
     pos = F.col("__mid").bitwiseAND((1 << _POSITION_BITS) - 1)
     counts = staged.groupBy(pid.alias("__pid"), *gnames).agg(
-        F.count(F.lit(1)).alias("__cnt"), F.min(pos).alias("__first"))
+        F.count(F.lit(1)).alias("__cnt"), F.min(pos).alias("__first_pos"))
     w = Window.partitionBy(*gnames).orderBy("__pid") if gnames else Window.orderBy("__pid")
     offsets = counts.select(
-        "__pid", *gnames, "__first",
+        "__pid", *gnames, "__first_pos",
         F.coalesce(F.sum("__cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("__off"))
     if not gnames:
@@ -71,7 +72,7 @@ def number_from_tags(staged: DataFrame, out: str, groups: int = 0, start: int =
     joined = tagged.join(offsets.withColumnsRenamed(
         {"__pid": "__opid", **{g: f"__o{g}" for g in gnames}}),
         (tagged["__pid"] == F.col("__opid")) & _all_eq(tagged, gnames), "inner")
-    number = (F.col("__off") + (F.col("__pos") - F.col("__first")) + F.lit(start)).cast("bigint")
+    number = (F.col("__off") + (F.col("__pos") - F.col("__first_pos")) + F.lit(start)).cast("bigint")
     helpers = {"__mid", "__pid", "__pos", *gnames}
     keep = [c for c in staged.columns if c != out and c not in helpers]
     return joined.select(*keep, number.alias(out))
@@ -106,15 +107,28 @@ def running_number(df: DataFrame, order: Sequence[Column | str], out: str = "run
     return gapless_number(df, order, out, start=start)
 
 
-def duplicate_count(df: DataFrame, column: str, out: str = "dup_count") -> DataFrame:
-    """How many rows share each row's value; NULLs form one group.
+def continue_numbers(df: DataFrame, numbered: DataFrame, order: Sequence[Column | str], group: str,
+                     out: str) -> DataFrame:
+    """Number the rows of each ``group`` value after the highest number it has
+    in ``numbered``, in ``order``.  A former column ``out`` may be part of the order."""
+    fresh = gapless_number(df, order, "__next", group=[F.col(group)]).drop(out)
+    kind = numbered.schema[out].dataType
+    highest = numbered.groupBy(F.col(group).alias("__in")).agg(F.max(out).alias("__highest"))
+    return (fresh.join(highest, F.col(group).eqNullSafe(F.col("__in")), "left")
+            .withColumn(out, (F.coalesce("__highest", F.lit(0)) + F.col("__next")).cast(kind))
+            .drop("__in", "__highest", "__next"))
+
+
+def duplicate_count(df: DataFrame, column: str, out: str = "dup_count", within: Sequence[str] = ()) -> DataFrame:
+    """How many rows share each row's value, and that of ``within``; NULLs form one group.
 
     Counted with a partial aggregate and joined back, instead of a window
     whose partition would hold every row of a hot value in one task.
     """
-    counts = df.groupBy(F.col(column).alias("__dv")).agg(F.count(F.lit(1)).alias(out))
-    joined = df.join(counts, df[column].eqNullSafe(counts["__dv"]), "inner")
-    return joined.drop("__dv")
+    names = {c: f"__dv{i}" for i, c in enumerate([column, *within])}
+    counts = df.groupBy(*[F.col(c).alias(n) for c, n in names.items()]).agg(F.count(F.lit(1)).alias(out))
+    same = reduce(lambda a, b: a & b, [df[c].eqNullSafe(counts[n]) for c, n in names.items()])
+    return df.join(counts, same, "inner").drop(*names.values())
 
 
 def base_of(target: DataFrame, column: str) -> Column:

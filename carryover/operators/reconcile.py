@@ -48,9 +48,33 @@ def missing_keys(src: DataFrame, tgt: DataFrame, src_keys: Sequence[str],
     return src.join(renamed, cond, "left_anti")
 
 
-def fetch_missing_rows(src: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Full source rows for a set of missing keys (late materialisation)."""
-    return src.join(keys_df.select(*keys).distinct(), list(keys), "left_semi")
+def probably_among(df: DataFrame, keys_df: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
+    """The rows of ``df`` whose key may be in ``keys_df``: all that are, and few
+    others.  A Bloom filter of ``bits`` bits goes to every task, so the rows
+    left out never reach a shuffle."""
+    place = F.pmod(F.xxhash64(*keys), F.lit(bits))
+    marks = keys_df.select(place.alias("__place")).groupBy(F.bitmap_bucket_number("__place").alias("__bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("__place")).alias("__bitmap"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("__bitmap", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    # bits / 8 bytes in all
+    return (df.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("__bucket"))
+            .filter(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1).drop("__bucket", "__bitmap"))
+
+
+def fetch_missing_rows(src: DataFrame, keys_df: DataFrame, keys: Sequence[str],
+                       max_filter_bits: int = 2 ** 28) -> DataFrame:
+    """Full source rows for a set of missing keys, NULL parts being equal.
+
+    Most source rows are usually loaded already.  A Bloom filter of the keys
+    drops them at the scan, and only the rest, with a few percent of false
+    hits, are shuffled to the exact comparison.  With so many missing keys that
+    the filter would exceed ``max_filter_bits``, all rows are compared.
+    """
+    bits = 1 << max(15, (16 * keys_df.count()).bit_length())
+    likely = probably_among(src, keys_df, keys, bits) if bits <= max_filter_bits else src
+    renamed, cond = _aligned_key_condition(likely, keys_df, keys, keys, True, "__tk")
+    return likely.join(renamed, cond, "left_semi")
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -26,7 +27,8 @@ from carryover.operators.diagnose import (Constraint, ForeignKey, MaxLength, Not
 from carryover.operators.numbering import (base_value, gapless_number, number_from_tags,
                                            pad_if_shorter, tag_in_order)
 from carryover.operators.ranges import DateLike, date_range, require_fields
-from carryover.operators.reconcile import dedupe_by_key, missing_keys, range_count
+from carryover.operators.reconcile import dedupe_by_key, fetch_missing_rows, missing_keys, range_count
+from carryover.plans.cancel import Cancellation, writing
 from carryover.plans.spec import Recipe, TargetSpec, sort_columns
 from carryover.session import stage
 from carryover.sources.tables import TableSource
@@ -135,11 +137,21 @@ def prepare_recipe(recipe: Recipe, source: TableSource, target: Target,
     current = target.read()
     missing = missing_keys(deduped, current, diff_keys, list(recipe.target.key), null_safe=True)
     mapped = recipe.finish(missing, lookups)
-    cleaned = clean_columns(mapped, recipe.target)
-    if recipe.target.unique_keys:
-        cleaned = without_collisions(cleaned, current, recipe.target.unique_keys,
-                                     [F.col(k) for k in recipe.target.key])
-    return {"extracted": extracted, "current": current, "missing": missing, "rows": cleaned}
+    return {"extracted": extracted, "current": current, "missing": missing,
+            "rows": clean_columns(mapped, recipe.target)}
+
+
+def settle_collisions(validated: DataFrame, current: DataFrame, spec: TargetSpec) -> tuple[DataFrame, int]:
+    """Keep, of valid rows that share a value of a unique key with the target or
+    an earlier row, those that still fit, and count the others.  Refused rows
+    never take a value away from a valid one; they all stay."""
+    if not spec.unique_keys:
+        return validated, 0
+    validated = stage(validated, f"{spec.name}_rows")
+    fits = F.size("violations") == 0
+    settled = stage(without_collisions(validated.filter(fits), current, spec.unique_keys, [F.col(k) for k in spec.key])
+                    .unionByName(validated.filter(~fits)), f"{spec.name}_rows")
+    return settled, validated.count() - settled.count()
 
 
 def stage_numbered(rows: DataFrame, recipe: Recipe, current: DataFrame) -> DataFrame:
@@ -204,13 +216,16 @@ def run_recipe(recipe: Recipe, source: TableSource, target: Target,
         result.status = "dry-run"
         result.seconds = (dt.datetime.now() - started).total_seconds()
         return result
-    validated = validate_rows(rows, spec_constraints(recipe.target, lookups))
+    validated, result.skipped = settle_collisions(
+        validate_rows(rows, spec_constraints(recipe.target, lookups)), plans["current"], recipe.target)
     staged = stage_numbered(validated, recipe, plans["current"])
     _fill_counts(result, staged, recipe.target)
+    result.missing_rows += result.skipped
     accepted = staged.filter(F.size("violations") == 0)
     rejected = staged.filter(F.size("violations") > 0)
     if result.inserted:
-        target.append(accepted)
+        with writing():
+            target.append(accepted)
     if reject_path and result.rejected:
         _keep_rejects(rejected, reject_path, list(recipe.target.key))
     result.appended = target.conform(accepted)
@@ -242,7 +257,7 @@ def _fill_counts(result: LoadResult, staged: DataFrame, spec: TargetSpec) -> Non
     row = staged.agg(*aggs).first()
     result.missing_rows = row["__n"]
     result.rejected = row["__rej"]
-    result.inserted = result.missing_rows - result.rejected
+    result.inserted = row["__n"] - result.rejected
     for name, n in sorted(_unmatched_counts(staged).items()):
         result.unmatched[name[len(MISS_PREFIX):]] = n
         result.warnings.append(f"{n} distinct {name[len(MISS_PREFIX):]} inputs unmatched")
@@ -350,29 +365,34 @@ def append_missing(rows: DataFrame, target: Target, unique_keys: Sequence[Sequen
     result.inserted = staged.count()
     result.skipped = result.missing_rows - result.inserted
     if result.inserted:
-        target.append(staged)
+        with writing():
+            target.append(staged)
     result.appended = staged
     return result
 
 
 def sync_table(source: DataFrame, target: Target, spec: TargetSpec,
                source_date: str | None = None, lo: DateLike = None, hi: DateLike = None,
-               key: Sequence[str] | None = None, dry_run: bool = False) -> LoadResult:
+               key: Sequence[str] | None = None, dry_run: bool = False,
+               one_per_key: bool = False) -> LoadResult:
     """Generic copy of a same-named table.
 
     Columns both sides share are copied; source-only columns are reported and
-    left out, target-only columns take their default, else NULL.  Without a date column the whole
+    left out, target-only columns take their default, else NULL, and columns
+    the target computes are never written.  The two sides are compared by their
+    keys alone; whole rows are read only where the target lacks them.  Without a date column the whole
     table is compared.  Rows whose key the whole target lacks are cleaned
     (control characters, charset, lengths), validated and appended in key
-    order; rows that repeat a value of a unique key are skipped.  ``dry_run``
-    only counts.
+    order; rows that repeat a value of a unique key are skipped.  ``one_per_key``
+    writes full rows that the source repeats once.  ``dry_run`` only counts.
     """
     started = dt.datetime.now()
     keys = list(key or spec.key)
     if not keys:
         raise ValueError(f"{spec.name}: a table without a key cannot be synced")
     result = LoadResult(spec.name)
-    _, source_only, target_only = align_schema(source, spec.schema)
+    _, source_only, target_only = align_schema(source, spec.schema, spec.generated)
+    source_only = [c for c in source_only if c not in spec.generated]
     target_only = [c for c in target_only if c not in spec.defaults]
     if source_only:
         result.warnings.append("source-only columns not copied: " + ", ".join(source_only))
@@ -382,31 +402,28 @@ def sync_table(source: DataFrame, target: Target, spec: TargetSpec,
         result.warnings.append(f"date column {source_date} unknown: whole table compared")
         source_date = None
     in_range = date_range(source, source_date, lo, hi) if source_date else source
-    shared, _, _ = align_schema(in_range, spec.schema, defaults=spec.defaults)
+    shared, _, _ = align_schema(in_range, spec.schema, spec.generated, spec.defaults)
     current = target.read()
     result.source_rows = in_range.count()
     result.target_rows = _range_rows(current, spec.date_column, lo, hi)
-    missing = missing_keys(shared, current, keys, null_safe=True)
+    missing = missing_keys(shared.select(*keys), current.select(*keys), keys, null_safe=True)
     if dry_run:
         result.missing_rows = missing.count()
         result.status = "dry-run"
         result.seconds = (dt.datetime.now() - started).total_seconds()
         return result
-    validated = stage(validate_rows(clean_columns(missing, spec), spec_constraints(spec)), f"{spec.name}_rows")
-    staged = validated
-    if spec.unique_keys:
-        # only rows that go in take a value of a unique key
-        fits = F.size("violations") == 0
-        staged = stage(without_collisions(validated.filter(fits), current, spec.unique_keys,
-                                          [F.col(k) for k in keys]).unionByName(validated.filter(~fits)),
-                       f"{spec.name}_rows")
+    rows = fetch_missing_rows(shared, stage(missing.distinct(), f"{spec.name}_keys"), keys)
+    if one_per_key:
+        rows = rows.dropDuplicates(keys)
+    settled, result.skipped = settle_collisions(
+        validate_rows(clean_columns(rows, spec), spec_constraints(spec)), current, dataclasses.replace(spec, key=tuple(keys)))
+    staged = stage(settled, f"{spec.name}_rows")
     _fill_counts(result, staged, spec)
-    if spec.unique_keys:
-        result.skipped = validated.count() - result.missing_rows
-        result.missing_rows += result.skipped
+    result.missing_rows += result.skipped
     accepted = staged.filter(F.size("violations") == 0)
     if result.inserted:
-        target.append(accepted)
+        with writing():
+            target.append(accepted)
     result.appended = target.conform(accepted)
     result.rejects = staged.filter(F.size("violations") > 0)
     result.status = "partial" if result.rejected else "ok"
@@ -416,7 +433,7 @@ def sync_table(source: DataFrame, target: Target, spec: TargetSpec,
 
 def migrate_group(jobs: Mapping[str, callable], dry_run: bool = False,
                   depends_on: Mapping[str, Sequence[str]] | None = None,
-                  parallelism: int = 1) -> list[LoadResult]:
+                  parallelism: int = 1, cancellation: Cancellation | None = None) -> list[LoadResult]:
     """Run table jobs in the given (dependency) order.  One failure does not
     stop the rest; each table gets a status: ok, dry-run, partial or error.
     A table whose dependency failed is not run, because it would be loaded
@@ -426,7 +443,11 @@ def migrate_group(jobs: Mapping[str, callable], dry_run: bool = False,
     the jobs given) have finished run concurrently as separate Spark jobs,
     so small tables share the cluster instead of queueing; a table still
     starts only after every table it looks codes up in.  Results come back
-    in the given order."""
+    in the given order.
+
+    ``cancellation`` lets another thread stop the run.  The tables in progress
+    and those not started get the status cancelled and write nothing more; a
+    later run of the same group completes the load."""
     names = list(jobs)
     deps = {n: [d for d in (depends_on or {}).get(n, ()) if d in jobs] for n in names}
 
@@ -434,13 +455,18 @@ def migrate_group(jobs: Mapping[str, callable], dry_run: bool = False,
 
     def run_one(name: str) -> LoadResult:
         started = dt.datetime.now()
+        if cancellation and cancellation.requested:
+            return LoadResult(name, status="cancelled")
         failed = [d for d in deps[name] if results[d].status == "error"]
         if failed:
             return LoadResult(name, status="error", error=f"not run: {', '.join(failed)} failed")
         try:
-            res = jobs[name](dry_run)
+            with cancellation.watch() if cancellation else nullcontext():
+                res = jobs[name](dry_run)
         except Exception as exc:  # a failed table is recorded, the group goes on
-            res = LoadResult(name, status="error", error=f"{type(exc).__name__}: {exc}")
+            stopped = cancellation is not None and cancellation.requested
+            res = LoadResult(name, status="cancelled" if stopped else "error",
+                             error=None if stopped else f"{type(exc).__name__}: {exc}")
         res.table = name
         if not res.seconds:
             res.seconds = (dt.datetime.now() - started).total_seconds()

@@ -152,7 +152,7 @@ OPITEMRECE = Recipe(
     extract=opitemrece_extract, order=("idr",), finish=opitemrece_finish,
     lookup_tables=("s_drugitems", "drugusage", "doctor", "officer", "kskdepartment",
                    "ipt_order_no", "pttype"),
-    range_column="order_date_time", depends_on=("ipt_order_no",))
+    range_column="order_date_time", depends_on=("ipt_order_no", "drugusage"))
 
 # ----------------------------------------------------------------- drugusage
 
@@ -163,7 +163,15 @@ DRUGUSAGE_SCHEMA = schema_of(
 
 
 def _code_table(source: TableSource, table: str, key: str, number: str, text: str, alias: str) -> DataFrame:
-    t = table_or_empty(source, table, [key, number, text])
+    """One code table of dosages, which some extracts keep with the others in
+    ``b_item_drug_code``."""
+    if not source.has(table) and source.has("b_item_drug_code"):
+        kind = {"ins": "instruction", "uom": "unit", "frq": "frequency"}[alias]
+        t = source.table("b_item_drug_code").filter(F.col("item_drug_code_kind") == kind).select(
+            F.col("b_item_drug_code_id").alias(key), F.col("item_drug_code_number").alias(number),
+            F.col("item_drug_code_description").alias(text))
+    else:
+        t = table_or_empty(source, table, [key, number, text])
     t = first_per_key(t, [key], [F.col(number).asc_nulls_last()])
     return t.select(F.col(key).alias(f"__{alias}_id"), F.col(number).alias(f"__{alias}_no"),
                     F.col(text).alias(f"__{alias}_text"))

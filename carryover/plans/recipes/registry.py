@@ -4,9 +4,9 @@ Load order matters where a mapping looks codes up in a table another mapping
 fills: ``ipt`` before ``ipt_order_no``, both ``ipt_order_no`` and
 ``drugusage`` before ``opitemrece``, and ``lab_head`` before ``lab_order``
 and ``lab_order_service``.  The visit group lists the mappings whose source
-tables every hospital extract has; ``opdscreen``, ``opdscreen_cc_list``,
-``patient_history_hpi``, ``drugusage`` and ``rcpt_debt`` need tables some
-extracts lack and are loaded by name.
+tables every hospital extract has; ``opdscreen_cc_list``,
+``patient_history_hpi`` and ``rcpt_debt`` need tables some extracts lack and
+are loaded by name.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ RECIPES = {
     "lab_order_service": labs.LAB_ORDER_SERVICE,
 }
 
-VISIT_GROUP = ("ovst", "visit_pttype", "ovstdiag", "oapp", "ipt", "ipt_pttype", "iptdiag",
-               "ipt_order_no", "opitemrece", "rcpt_print", "lab_head", "lab_order",
+VISIT_GROUP = ("ovst", "visit_pttype", "opdscreen", "ovstdiag", "oapp", "ipt", "ipt_pttype", "iptdiag",
+               "ipt_order_no", "drugusage", "opitemrece", "rcpt_print", "lab_head", "lab_order",
                "lab_order_service")
 
 

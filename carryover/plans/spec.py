@@ -21,7 +21,8 @@ class TargetSpec:
     ``unique_keys`` lists every unique constraint, the key included;
     ``lengths`` gives text column limits in code points; ``charset`` names
     the target encoding when it cannot hold all of Unicode; ``defaults`` are
-    the values of columns that a source lacks.
+    the values of columns that a source lacks; ``generated`` columns are
+    computed by the target and never written.
     """
 
     name: str
@@ -34,6 +35,7 @@ class TargetSpec:
     charset: str | None = None
     foreign_keys: Mapping[str, tuple[str, str]] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
+    generated: tuple[str, ...] = ()
 
     @property
     def all_unique_keys(self) -> tuple[tuple[str, ...], ...]:

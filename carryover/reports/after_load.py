@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from carryover.functions.dates import BUDDHIST_ERA_FROM_YEAR, BUDDHIST_ERA_OFFSET, clock_time
 from carryover.functions.identifiers import admission_number, visit_number
 from carryover.reports._common import tables
-from carryover.reports.loads import load_table
+from carryover.plans.recipes.registry import with_dependencies
+from carryover.reports.loads import load_tables
 
 VISIT_TIME = "visit_begin_visit_time"
 CANCELLED_VISIT, ACTIVE = "4", "1"
@@ -117,7 +118,11 @@ def balance_charges_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all charge lines, then balance them with the source orders."""
     orders = tables(spark, source_dir).table(
         "t_order", ["t_order_id", "f_item_group_id", "order_date_time", "order_qty", "order_price"])
-    return charge_balance(orders, load_table(spark, source_dir, "opitemrece"))
+    results, targets = load_tables(spark, source_dir, with_dependencies("opitemrece"),
+                                   count_source=False, count_target=False)
+    if results[-1].status == "error":
+        raise RuntimeError(f"opitemrece: {results[-1].error}")
+    return charge_balance(orders, targets["opitemrece"].read())
 
 
 BALANCE_CHARGES_BY_MONTH_SQL = r"""

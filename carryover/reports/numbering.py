@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.operators.numbering import (daily_queue_number, duplicate_count, renumber_duplicates,
+from carryover.operators.numbering import (daily_queue_number, duplicate_count, gapless_number, renumber_duplicates,
                                            running_number)
 from carryover.operators.ranges import date_range, status_filter
 from carryover.reports._common import tables
@@ -95,3 +95,34 @@ SELECT t_billing_receipt_id,
             ELSE '99;' || coalesce(nullif(ltrim(billing_receipt_number, '0'), ''), '0') END AS rcpno
 FROM e
 """
+
+
+def receipt_number_clashes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Target receipt numbers that loads of several months would give.
+
+    A monthly load renumbers the receipts whose number repeats within the month,
+    so it can't see that another month gives the same number."""
+    receipts = tables(spark, source_dir).table("t_billing_receipt", [
+        "t_billing_receipt_id", "record_date_time", "billing_receipt_number", "billing_receipt_paid"])
+    extract = receipts.filter((F.col("billing_receipt_paid") >= 0) & F.col("record_date_time").isNotNull()).withColumn(
+        "month", F.trunc("record_date_time", "month"))
+    numbered = gapless_number(extract, [F.col("record_date_time").asc(), F.col("t_billing_receipt_id").asc()],
+                              "running_no", group=[F.col("month")])
+    numbered = duplicate_count(numbered, "billing_receipt_number", within=["month"])
+    given = renumber_duplicates(numbered, "billing_receipt_number", "running_no", "dup_count")
+    monthly = given.groupBy("rcpno", "month").agg(F.count(F.lit(1)).alias("n"), F.sum("billing_receipt_paid").alias("paid"))
+    return monthly.groupBy("rcpno").agg(
+        F.count(F.lit(1)).alias("months"), F.sum("n").alias("receipts"),
+        F.sum("paid").cast("decimal(38,2)").alias("paid")).filter("months > 1")
+
+
+RECEIPT_NUMBER_CLASHES_SQL = r"""
+WITH e AS (SELECT *, date_trunc('month', record_date_time) AS month FROM t_billing_receipt
+           WHERE billing_receipt_paid >= 0 AND record_date_time IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY record_date_time, t_billing_receipt_id) AS running_no,
+             count(*) OVER (PARTITION BY month, billing_receipt_number) AS dup_count FROM e),
+r AS (SELECT month, billing_receipt_paid AS paid, CASE WHEN dup_count > 1 THEN '9:' || running_no
+             ELSE '99;' || coalesce(nullif(ltrim(billing_receipt_number, '0'), ''), '0') END AS rcpno FROM n)
+SELECT rcpno, count(DISTINCT month) AS months, count(*) AS receipts, CAST(sum(paid) AS DECIMAL(38,2)) AS paid
+FROM r GROUP BY rcpno HAVING count(DISTINCT month) > 1
+"""

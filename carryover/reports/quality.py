@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carryover.functions.text import trim_white_space
 from carryover.operators.components import connected_components
+from carryover.operators.discovery import find_links
 from carryover.reports._common import tables
 
 VISIT_TIME = "visit_begin_visit_time"
@@ -118,3 +119,19 @@ def duplicate_patient_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     sizes = members.groupBy("root").agg(F.count("*").alias("records"))
     return members.join(sizes, "root").select(
         F.col("node").alias("t_patient_id"), F.col("root").alias("group_id"), "records")
+
+
+#: Tables whose first column identifies their rows, and the others.
+KEYED_TABLES = ("t_person", "t_patient", "t_visit", "t_visit_payment", "t_diag_icd10", "t_order", "t_billing_receipt",
+                "t_patient_appointment", "t_order_drug", "b_item_drug_code", "t_visit_vital_sign",
+                "t_visit_physical_exam", "doctor", "ovst")
+OTHER_TABLES = ("t_visit_service", "t_result_lab")
+
+
+def find_table_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns that point at other tables, found from the data alone, and how
+    many of their values match no row there.  A migration needs these links
+    where the source declares none."""
+    t = tables(spark, source_dir)
+    return find_links({n: t.table(n) for n in (*KEYED_TABLES, *OTHER_TABLES)}, KEYED_TABLES).select(
+        "child_table", "child_column", "parent_table", "values", "broken_values", "broken_rows")

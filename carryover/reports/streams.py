@@ -9,10 +9,11 @@ from carryover.functions.dates import clock_time
 from carryover.functions.identifiers import visit_number
 from carryover.operators.ranges import status_filter
 from carryover.operators.reconcile import dedupe_by_key, missing_keys
+from carryover.plans.spec import schema_of
 from carryover.reports._common import tables
 from carryover.session import work_path
 from carryover.sources.targets import ParquetTarget
-from carryover.streaming.sync import dedupe_stream, sync_stream
+from carryover.streaming.sync import dedupe_stream, queue_stream, sync_stream
 
 VISIT_TIME = "visit_begin_visit_time"
 
@@ -75,6 +76,20 @@ def stream_lab_result_dedup(spark: SparkSession, source_dir: str,
     return spark.read.schema(schema).parquet(sink)
 
 
+def stream_queue_numbers(spark: SparkSession, source_dir: str, visit_path: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Number non-cancelled visits within their day as they arrive on a stream."""
+    t = tables(spark, source_dir)
+    reader = spark.readStream.schema(t.table("t_visit").schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    visits = status_filter(reader.parquet(visit_path or t.stream_path("t_visit")), "f_visit_status_id", "4")
+    target = ParquetTarget(spark, work_path(spark, "visit_queue"), schema_of("t_visit_id string, day date, oqueue bigint"))
+    queue_stream(visits.filter(F.col(VISIT_TIME).isNotNull()), target, "t_visit_id", VISIT_TIME,
+                 work_path(spark, "visit_queue_ckpt")).awaitTermination()
+    return target.read()
+
+
 # Reference SQL (DuckDB): the visit keys a batch load of the whole span appends.
 STREAM_VISIT_SYNC_SQL = r"""
 SELECT DISTINCT vn FROM (
@@ -89,3 +104,11 @@ SELECT DISTINCT t_order_id, t_visit_id, b_item_id, b_item_lab_result_id, result_
        result_lab_normal_flag, result_lab_active, default_values, user_record_id, record_date_time
 FROM t_result_lab
 """
+
+# Reference SQL (DuckDB): the numbers if all visits arrive in one batch.
+STREAM_QUEUE_NUMBERS_SQL = r"""
+SELECT t_visit_id, CAST(visit_begin_visit_time AS DATE) AS day,
+       row_number() OVER (PARTITION BY CAST(visit_begin_visit_time AS DATE)
+                          ORDER BY visit_begin_visit_time, t_visit_id) AS oqueue
+FROM t_visit WHERE f_visit_status_id <> '4' AND visit_begin_visit_time IS NOT NULL
+"""

@@ -19,6 +19,8 @@ class Target:
 
     spark: SparkSession
     schema: StructType | None
+    #: Columns the target computes itself; they are read but never written.
+    generated: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
         raise NotImplementedError
@@ -48,9 +50,10 @@ class ParquetTarget(Target):
     """A target stored as a Parquet folder; a missing folder is an empty table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None,
-                 max_files: int | None = None):
+                 max_files: int | None = None, generated: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path
+        self.generated = generated
         self.schema = schema
         self.max_files = max_files
 
@@ -65,7 +68,7 @@ class ParquetTarget(Target):
         return self.conform(df) if self.schema is not None else df
 
     def append(self, df: DataFrame) -> None:
-        out = self.conform(df)
+        out = self.conform(df).drop(*self.generated)
         if self.max_files:
             out = out.coalesce(self.max_files)
         out.write.mode("append").parquet(self.path)
@@ -112,5 +115,5 @@ class JdbcTarget(Target):
 
     def append(self, df: DataFrame) -> None:
         props = {**self.properties, "batchsize": str(self.batch_size)}
-        out = self.conform(df).coalesce(self.max_connections)
+        out = self.conform(df).drop(*self.generated).coalesce(self.max_connections)
         out.write.jdbc(self.url, self.table, mode="append", properties=props)

@@ -9,11 +9,14 @@ stream's progress lives in a checkpoint folder on shared storage.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carryover.operators.numbering import continue_numbers
 from carryover.operators.reconcile import missing_keys
 from carryover.session import stage
 from carryover.sources.targets import Target
@@ -60,19 +63,54 @@ def dedupe_stream(stream: DataFrame, sink_path: str, checkpoint: str,
     return writer.start()
 
 
-def stream_recipe(stream: DataFrame, table: str, recipe, source, target: Target,
-                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def queue_stream(stream: DataFrame, target: Target, key: str, time: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Give rows that arrive on a stream a number within their day.
+
+    ``target`` keeps ``key``, ``day`` and ``oqueue``.  Each batch is numbered by
+    ``time``, then ``key``, after the day's highest number there.  Rows already
+    numbered are left out and a batch is appended in one commit, so a restart or
+    a batch delivered again neither repeats a number nor leaves a gap.
+    """
+
+    def number_batch(batch: DataFrame, epoch_id: int) -> None:
+        # one earlier write may have finished without the stream noting it
+        rows = batch.select(key, time, F.to_date(time).alias("day")).dropDuplicates([key])
+        numbered = target.read()
+        new = missing_keys(rows, numbered, [key])
+        days = numbered.join(rows.select("day").distinct(), "day", "left_semi")
+        staged = stage(continue_numbers(new, days, [F.col(time).asc(), F.col(key).asc()], "day", "oqueue"), "queue")
+        if not staged.isEmpty():
+            target.append(staged)
+
+    writer = stream.writeStream.foreachBatch(number_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def stream_recipe(stream: DataFrame, table: str, recipe, source, target: Target, checkpoint: str,
+                  available_now: bool = True, daily_number: tuple[str, str] | None = None) -> StreamingQuery:
     """Run a table mapping on every micro-batch of one source table.
 
     Each batch stands in for ``table`` (the other tables come from
     ``source``) and goes through the whole mapped load: dedupe, diff against
     the target as it stands, lookups, numbering, validation and append.
     Because every run diffs against the target, a replayed batch appends
-    nothing twice.  Per-batch numbers that depend on the whole extract (a
-    day's queue number) are computed within the batch."""
+    nothing twice.  ``daily_number`` names a column that numbers the rows of a
+    day, and the day's column: such numbers go on after the day's highest in
+    the target."""
     from carryover.plans.jobs import run_recipe
     from carryover.sources.tables import FrameTables
 
+    if daily_number:
+        number, day = daily_number
+        finish = recipe.finish
+
+        def go_on(missing: DataFrame, lookups) -> DataFrame:
+            order = [F.col(number).asc_nulls_last(), *[F.col(k) for k in recipe.target.key]]
+            return continue_numbers(finish(missing, lookups), target.read(), order, day, number)
+
+        recipe = dataclasses.replace(recipe, finish=go_on)
+
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         run_recipe(recipe, FrameTables({table: batch}, source), target, None, None,
                    count_source=False, count_target=False)

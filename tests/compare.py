@@ -5,18 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+from pathlib import Path
 
 import duckdb
 
-HOSPITAL_TABLES = ("t_person", "t_patient", "t_visit", "t_visit_payment", "t_visit_service",
-                   "t_diag_icd10", "t_order", "t_result_lab", "t_billing_receipt",
-                   "t_patient_appointment", "doctor", "ovst")
-
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in HOSPITAL_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
+    for path in Path(source_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
