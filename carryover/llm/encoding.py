@@ -35,17 +35,18 @@ def _has_pieces(definition: dict) -> bool:
 class TextEncoder:
     """Token ids as little-endian unsigned 32-bit integers, without added tokens.
 
-    ``max_pieces`` bounds the table: when full, it starts afresh.
+    The table starts afresh once it holds ``max_pieces`` pieces or ``max_chars``
+    characters.
     """
 
-    def __init__(self, definition: str, max_pieces: int = 400_000):
+    def __init__(self, definition: str, max_pieces: int = 400_000, max_chars: int = 10_000_000):
         parsed = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added = [t["content"] for t in parsed.get("added_tokens", ())]
         self._by_piece = _has_pieces(parsed)
-        self._max_pieces = max_pieces
+        self._max_pieces, self._max_chars, self._chars = max_pieces, max_chars, 0
         self._known: dict[str, bytes] = {}
         # a byte-level token has one character for each of its bytes
         self._n_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
@@ -88,9 +89,11 @@ class TextEncoder:
         rest = sorted(set(range(len(texts))) - set(whole))
         for first in range(0, len(rest), 256):
             split = [(i, _PIECES(texts[i])) for i in rest[first:first + 256]]
-            if len(self._known) > self._max_pieces:
-                self._known = {}
-            self._learn(set().union(*(pieces for _, pieces in split)).difference(self._known))
+            if len(self._known) > self._max_pieces or self._chars > self._max_chars:
+                self._known, self._chars = {}, 0
+            new = set().union(*(pieces for _, pieces in split)).difference(self._known)
+            self._chars += sum(map(len, new))
+            self._learn(new)
             for i, pieces in split:
                 out[i] = b"".join(map(self._known.__getitem__, pieces))
         return out

@@ -33,7 +33,9 @@ from carryover.llm.shingles import word_hashes
 from carryover.llm.tables import read_table, stage_compressed
 from carryover.llm.workers import ship_package
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A tag also ends where the next one begins, so that no part of a page is read again and again.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*(?:>|(?=<))"""
+                  r"""|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)(?:>|(?=<))""", re.S)
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HINT_WORDS = re.compile(r"[a-z]+")
 _MAIN_ROLE = re.compile(r"""(?:^|\s)role\s*=\s*["']?\s*main\b""", re.I)
@@ -101,6 +103,8 @@ def text_blocks(page: str) -> list[tuple[int, str]]:
     blocks: list[tuple[int, str]] = []
     held: list[str] = []
     stack: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()  # how often each element is on the stack
+    unclosed: set[str] = set()
     zone, at = PAGE, 0
 
     def end_block() -> None:
@@ -122,9 +126,11 @@ def text_blocks(page: str) -> list[tuple[int, str]]:
         tag = match[2].lower()
         if tag in UNREAD:
             if not match[1] and not match[3].endswith("/"):
-                close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-                if close is None and tag == "head":
+                close = None if tag in unclosed else re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+                if close is None and tag == "head" and tag not in unclosed:
                     close = re.compile(r"(?=<body[\s>])", re.I).search(page, at)
+                if close is None:
+                    unclosed.add(tag)
                 at = close.end() if close else at if tag == "head" else len(page)
             continue
         if tag in INLINE and tag not in ("span", "a", "label"):
@@ -135,24 +141,27 @@ def text_blocks(page: str) -> list[tuple[int, str]]:
         if match[1]:
             if not inline:
                 end_block()
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    if stack[i][1] != zone:
-                        end_block()
-                    zone = stack[i][1]
-                    del stack[i:]
-                    break
+            if opened[tag]:
+                around, name = zone, ""
+                while name != tag:
+                    name, around = stack.pop()
+                    opened[name] -= 1
+                if around != zone:
+                    end_block()
+                zone = around
             continue
         if not inline:
             end_block()
         if tag in VOID:
             continue
         if stack and stack[-1][0] in SELF_CLOSING.get(tag, ()):
-            zone = stack.pop()[1]
-        inside = _zone(tag, match[3], zone, any(open_tag == "article" for open_tag, _ in stack))
+            name, zone = stack.pop()
+            opened[name] -= 1
+        inside = _zone(tag, match[3], zone, opened["article"] > 0)
         if inside != zone:
             end_block()
         stack.append((tag, zone))
+        opened[tag] += 1
         zone = inside
     end_block()
     return blocks
@@ -218,13 +227,20 @@ def page_runs(blocks: list[tuple[int, str]], run: int) -> Iterator[Runs]:
 
 
 def _without(blocks: list[tuple[int, str]], starts: list[int], run: int) -> list[str]:
-    """The main blocks without the words of the runs that begin at ``starts``."""
+    """The main blocks without the words of the runs that begin at ``starts``.
+
+    Runs that leave less than a tenth of the main text are the text itself, shown
+    at several addresses, and stay.
+    """
     main, first, out = set(main_blocks(blocks)), 0, []
     ends = [len(text.split(" ")) for _, text in blocks]
     change = np.zeros(sum(ends) + run + 1, dtype=np.int64)
     change[starts] += 1
     change[np.array(starts) + run] -= 1
     covered = np.cumsum(change) > 0
+    in_main = np.repeat([i in main for i in range(len(blocks))], ends)
+    if 10 * np.count_nonzero(in_main & ~covered[:len(in_main)]) < np.count_nonzero(in_main):
+        return [blocks[i][1] for i in sorted(main)]
     for i, (_, text) in enumerate(blocks):
         if i in main:
             hidden = covered[first:first + ends[i]]
@@ -305,7 +321,7 @@ def extract(pages: DataFrame, *, run: int = 20, least_pages: int = 3, id_col: st
     Blocks are joined by line feeds.  Boilerplate is every run of ``run`` words
     that at least ``least_pages`` different pages of a host share, most of them
     outside an article; just its words are removed, and text that articles
-    share stays.  NULL pages have an
+    share stays, as does a main text that is almost all shared.  NULL pages have an
     empty text; pages without a url count as one host; repeated rows are kept.
     """
     ship_package(pages.sparkSession)

@@ -9,6 +9,7 @@ filled in key order, up to the document that comes closest to it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,11 @@ def mix(df: DataFrame, weights: Callable[[int], float], *, most: float = 3, seed
 
 
 def draw(df: DataFrame, weights: Callable[[int], float], **options) -> DataFrame:
-    """The mixed rows themselves, all columns of ``df``, each as often as taken."""
+    """The mixed rows themselves, all columns of ``df``, each as often as taken.
+
+    Every document comes once before any comes again, so that repetitions lie
+    far apart.
+    """
     copies = stage_compressed(mix(df, weights, **options).filter("copies > 0")
                               .groupBy("row_key", "source").agg(F.max("copies").alias("copies"))
                               .select("row_key", F.col("source").alias("from"), "copies"), "mix-copies")
@@ -92,8 +97,11 @@ def draw(df: DataFrame, weights: Callable[[int], float], **options) -> DataFrame
     source = df[f"`{options.get('source_col', 'source')}`"]
     rows = df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"),
                      row_key(id_col, text_col).alias("row_key"), source.alias("from"))
-    return (rows.join(copies, (rows["row_key"] == copies["row_key"]) & rows["from"].eqNullSafe(copies["from"]))
-            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
+    taken = stage_compressed(rows.join(
+        copies, (rows["row_key"] == copies["row_key"]) & rows["from"].eqNullSafe(copies["from"])).select("row", "copies"), "mixed")
+    most = taken.agg(F.coalesce(F.max("copies"), F.lit(0))).first()[0]
+    return reduce(DataFrame.unionByName, [
+        taken.filter(F.col("copies") >= i).select("row.*") for i in range(1, max(1, most) + 1)])
 
 
 def five_two_one(i: int) -> float:

@@ -22,8 +22,11 @@ COMMON_WORDS = {
     "de": ("der", "die", "und", "in", "den", "von", "zu", "das"),
     "es": ("de", "la", "que", "el", "en", "y", "los", "un"),
 }
+_LISTED = len(COMMON_WORDS["en"])
+#: Below this share of listed words, a text may be in another language or avoid them.
+RARE_PERCENT = 15
 #: Character classes counted beside the rest (mostly lower-case letters).
-CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{Nd}", "stop": r"[.,;:]", "mark": r"[^\p{L}\p{Nd}\s.,;:]"}
+CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{Nd}", "stop": r"[.,;:]", "mark": r"[^\p{L}\p{M}\p{Nd}\s.,;:]"}
 
 
 def _repeated_words(words: Column) -> Column:
@@ -55,6 +58,19 @@ def _covered(windows: Column) -> Column:
         lambda a: a["n"])
 
 
+def _ranked_counts(words: Column, n: int) -> Column:
+    """How often the text's own ``n`` most frequent words occur, largest first."""
+    placed = F.transform(F.sort_array(F.transform(words, lambda w: F.xxhash64(w))),
+                         lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+    following = F.slice(placed, F.lit(2), F.size(words) - 1)
+    # equal words are neighbours: each ends where the next one differs
+    ends = F.filter(F.zip_with(placed, following, lambda a, b: F.when(b.isNull() | (a["h"] != b["h"]), a["i"] + 1)),
+                    lambda end: end.isNotNull())
+    counts = F.filter(F.zip_with(ends, F.concat(F.array(F.lit(0)), ends), lambda a, b: a - b), lambda c: c.isNotNull())
+    top = F.slice(F.sort_array(counts, asc=False), 1, n)
+    return F.concat(top, F.array_repeat(F.lit(0), n - F.size(top)))
+
+
 def _occurrences(words: Column, word: str) -> Column:
     return F.size(F.filter(words, lambda w: w == word))
 
@@ -81,7 +97,7 @@ def measure(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("words")).alias("windows"),
-        F.filter("words", lambda w: w.isin(all_common)).alias("hits"))
+        F.filter("words", lambda w: w.isin(all_common)).alias("hits"), "words")
     return counted.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         F.when(F.size("windows") > F.size(F.array_distinct("windows")), _covered(F.col("windows")))
@@ -89,7 +105,10 @@ def measure(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
         F.concat("classes", F.array((F.col("word_chars") - F.aggregate(
             "classes", F.lit(0), lambda a, x: a + x)).cast("int"))).alias("classes"),
         F.create_map(*[x for word in all_common for x in (
-            F.lit(word), _occurrences(F.col("hits"), word))]).alias("common"))
+            F.lit(word), _occurrences(F.col("hits"), word))]).alias("common"),
+        # needed only where the listed words are rare
+        F.when((F.col("n_words") > 0) & (100 * F.size("hits") < RARE_PERCENT * F.col("n_words")),
+               _ranked_counts(F.col("words"), _LISTED)).alias("ranked"))
 
 
 def _shares(counts: Column) -> Column:
@@ -125,16 +144,20 @@ def _with_language(measured: DataFrame) -> DataFrame:
 
 def judge(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_words: int = 50,
           max_repeat_percent: int = 50, max_class_distance: float = 0.16,
-          max_word_distance: float = 0.3) -> DataFrame:
+          max_word_distance: float = 0.3, max_rank_distance: float = 0.14) -> DataFrame:
     """Judge every document by its counts and by its distance from its language.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` % of them in repeated three-word windows.  Short
     texts have histograms too thin to compare, so the distances decide only
     on texts that pass.  The reference of a language holds the median shares of
-    all its documents that pass, which long or odd texts don't move; a text
-    without any common word is compared with all languages together.  ``kept``
-    needs both distances within bounds.
+    all its documents that pass, which long or odd texts don't move.
+
+    Running text in any language leans on a few words.  A text with hardly any
+    listed word is therefore also compared by how often its own most frequent
+    words occur, whatever they are, with how the listed ones are spread.  Lists
+    of words fail both.  ``kept`` needs the distance of characters and one of the
+    two distances of words within bounds.
 
     NULL and empty texts have no words and fail; repeated rows are judged
     alike; an empty table gives no rows.
@@ -142,7 +165,9 @@ def judge(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_
     measured = stage_compressed(_with_language(measure(df, id_col, text_col)).withColumn(
         "base_failed", (F.col("n_words") < min_words)
         | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))), "measures")
-    sizes = {"classes": len(CLASSES) + 1, "words": len(next(iter(COMMON_WORDS.values()))) + 1}
+    measured = measured.withColumn("spread", F.concat(
+        F.sort_array(F.slice("words", 1, _LISTED), asc=False), F.slice("words", _LISTED + 1, 1)))
+    sizes = {"classes": len(CLASSES) + 1, "words": _LISTED + 1, "spread": _LISTED + 1}
     references = (
         measured.filter(~F.col("base_failed") & F.col("language").isNotNull())
         .select("language", *[_shares(F.col(c)).alias(c) for c in sizes]).rollup("language")
@@ -150,15 +175,18 @@ def judge(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_
                .alias(f"all_{c}") for c, n in sizes.items()]))
     # one row per language of COMMON_WORDS and one for all
     references = references.withColumnRenamed("language", "reference")
+    own = F.concat("ranked", F.array((F.col("n_words") - F.aggregate("ranked", F.lit(0), lambda a, x: a + x)).cast("int")))
     compared = measured.join(F.broadcast(references), F.col("language").eqNullSafe(F.col("reference")), "left").select(
-        "*", *[divergence(_shares(F.col(c)), _shares(F.col(f"all_{c}"))).alias(f"{name}_distance")
-               for c, name in (("classes", "class"), ("words", "word"))])
+        "*", divergence(_shares(F.col("classes")), _shares(F.col("all_classes"))).alias("class_distance"),
+        divergence(_shares(F.col("words")), _shares(F.col("all_words"))).alias("word_distance"),
+        F.when(F.col("ranked").isNotNull(), divergence(_shares(own), _shares(F.col("all_spread")))).alias("rank_distance"))
     return compared.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed",
         (~F.col("base_failed") & (F.col("class_distance") <= max_class_distance)
-         & (F.col("word_distance") <= max_word_distance)).alias("kept"),
-        "language", "class_distance", "word_distance")
+         & ((F.col("word_distance") <= max_word_distance)
+            | F.coalesce(F.col("rank_distance") <= max_rank_distance, F.lit(False)))).alias("kept"),
+        "language", "class_distance", "word_distance", "rank_distance")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

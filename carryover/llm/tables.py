@@ -42,14 +42,15 @@ def keep_marked(df: DataFrame, marks: DataFrame, id_col: str, text_col: str) ->
     """
     marks = stage_compressed(marks.select(F.col("row_key").alias("_marked"), F.col("kept").alias("_kept"),
                                           F.col("rows").alias("_rows")), "marks")
-    keyed = df.select(*[df[f"`{c}`"] for c in df.columns], row_key(id_col, text_col).alias("_row_key"))
+    # whole rows travel as one column, so no column of theirs can clash
+    keyed = df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("_row"), row_key(id_col, text_col).alias("_row_key"))
     # the marks grow with the data, so they are merged rather than broadcast
     left = (keyed.join(marks.hint("merge"), F.col("_row_key") == F.col("_marked"), "left")
             .filter(F.coalesce("_kept", F.lit(True))))
     if not marks.filter("_kept and _rows > 1").isEmpty():
         shared = F.coalesce("_rows", F.lit(1)) > 1
         left = left.filter(~shared).unionByName(left.filter(shared).dropDuplicates(["_row_key"]))
-    return left.drop("_row_key", "_marked", "_kept", "_rows")
+    return left.select("_row.*")
 
 
 def running_total(df: DataFrame, group: str, order: list[str], value: str,

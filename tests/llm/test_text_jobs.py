@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -119,6 +120,32 @@ def test_quality_rules_keep_prose_and_drop_symbols(spark):
     assert all(kept[i] for i in range(40)) and not any(kept[100 + i] for i in range(5))
 
 
+OTHER_PROSE = {
+    "Italian": "Quando la mattina il sole sale sopra le colline, gli abitanti del paese aprono le finestre e preparano il "
+               "caffè. Il fornaio porta il pane caldo nelle case, mentre i bambini corrono verso la scuola con gli zaini "
+               "pieni di libri. Nel pomeriggio le strade sono tranquille, perché tutti lavorano nei campi.",
+    "Russian": "Утром солнце поднимается над холмами, и жители деревни открывают окна и варят кофе. Пекарь разносит тёплый "
+               "хлеб по домам, а дети бегут в школу с тяжёлыми рюкзаками. Днём на улицах тихо, потому что все работают в "
+               "поле или отдыхают в тени деревьев. Вечером люди собираются на площади и говорят о погоде, и об урожае, и о "
+               "новостях.",
+    "plain English": "Yesterday my sister visited our garden with her children. She picked ripe apples while they played near "
+                     "our old shed. My brother made lunch, then we all sat outside with cold lemonade. Her youngest son told "
+                     "us about his school, his friends, his new football. We laughed until dark, then walked home along "
+                     "quiet streets, tired but happy."}
+
+
+def test_prose_without_listed_words_is_kept_and_word_lists_are_not(spark):
+    rng = random.Random(5)
+    usual = [(i, " ".join(" ".join(rng.choice(["the", "of", "and", "to", "in", *WORDS]) for _ in range(12)).capitalize() + "."
+                          for _ in range(10))) for i in range(40)]
+    lists = [(100 + n, ". ".join(" ".join(f"{a}{b}" for a, b in zip(rng.choices(WORDS, k=10), rng.choices(WORDS, k=10)))
+                                 for _ in range(n))) for n in (20, 60)]
+    other = [(200 + i, text) for i, text in enumerate(OTHER_PROSE.values())]
+    kept = {r.doc_id: r.kept for r in rules.judge(
+        spark.createDataFrame(usual + lists + other, "doc_id long, text string")).collect()}
+    assert all(kept[i] for i, _ in usual + other) and not any(kept[i] for i, _ in lists)
+
+
 def brute_classes(rows: list[tuple]) -> Counter:
     sets = []
     for _, text, *_ in rows:
@@ -214,6 +241,18 @@ def test_mix_reaches_its_targets(spark):
         {i: c for i, c in zip(first.doc_id, first.copies) if c})
 
 
+def test_repetitions_of_a_document_lie_apart(spark):
+    df = spark.createDataFrame([(i, prose(i, 20), "ab"[i > 9]) for i in range(200)], "doc_id long, text string, source string")
+    ids = [r.doc_id for r in mixing.draw(df, mixing.five_two_one).collect()]
+    assert max(Counter(ids).values()) > 1 and all(len(set(ids[i:i + 5])) == 5 for i in range(len(ids) - 5))
+
+
+def test_rows_with_any_column_names_pass(docs):
+    odd = docs.withColumnsRenamed({"size": "_kept", "shard": "_rows", "hash": "_row_key"})
+    for left in (copies.drop_copies(odd), similar_texts.one_of_each_class(odd)):
+        assert left.columns == odd.columns and left.count() > 0
+
+
 def test_mix_of_odd_rows(docs):
     rows = mixing.mix(docs, mixing.five_two_one).collect()
     assert len(rows) == len(odd_rows()) and all(0 <= r.copies <= 3 for r in rows)
@@ -311,6 +350,22 @@ def test_repeated_runs_leave_pages_without_article_markup(spark):
     assert text[20] == "" and text[21] == notice
 
 
+def test_an_article_at_several_addresses_keeps_its_text(spark):
+    story, notice = prose(8, 200), " ".join(f"notice{i}" for i in range(30))
+    rows = [(i, f"http://h/{i}", f"<div>{story}</div><div>{i}</div>") for i in range(3)]
+    rows += [(10 + i, "http://h/x", f"<div>{prose(20 + i, 60)}</div><div>{notice}</div>") for i in range(3)]
+    text = {r.page_id: r.text for r in main_text.extract(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(text[i] == f"{story}\n{i}" and text[10 + i] == prose(20 + i, 60) for i in range(3))
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<!", "<head>", '<a "', "</p><div>", "<script", "<p '"])
+def test_odd_pages_are_read_in_time_that_grows_with_their_length(part):
+    start = time.process_time()
+    main_text.text_blocks(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
 def test_repeated_words_leave_blocks_that_also_hold_unique_text(spark):
     notice = " ".join(f"notice{i}" for i in range(33))
     own = {i: (" ".join(f"a{i}x{k}" for k in range(7 + i)), " ".join(f"b{i}x{k}" for k in range(45))) for i in range(5)}
@@ -341,7 +396,8 @@ def test_every_shared_run_is_found(spark):
             words = re.sub("<[^>]*>", " ", html).split()
             gone = {k + j for k in range(len(words) - run + 1) for j in range(run)
                     if len(found := pages[tuple(words[k:k + run])]) >= 3 and 2 * sum(a for _, a in found) < len(found)}
-            expected[i] = [w for k, w in enumerate(words) if k not in gone]
+            left = [w for k, w in enumerate(words) if k not in gone]
+            expected[i] = words if 10 * len(left) < len(words) else left  # almost all shared: the text itself
         got = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string"), run=run).collect()
         assert {r.page_id: r.text.split() for r in got} == expected
 
