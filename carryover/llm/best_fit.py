@@ -14,6 +14,7 @@ No task holds more than its range of one round.  The driver sees counts per size
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from bisect import bisect_right
@@ -190,14 +191,43 @@ def fill_sequences(df: DataFrame, capacity: int, size_col: str = "size") -> Data
     return rows.join(found, F.col("_row") == F.col("_id")).drop("_row", "_id")
 
 
+class _WordEncoder:
+    """Encodes pieces of text for a tokenizer that drops white space.
+
+    Pieces of letters alone are one word each, so many are encoded as one text
+    and dealt out by the tokens that end a word.
+    """
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a worker one core
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        mark = json.loads(definition)["model"].get("end_of_word_suffix")
+        for token, i in self.tokenizer.get_vocab().items():
+            self.ends_word[i] = bool(mark) and token.endswith(mark)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, pieces: list[str]) -> list[list[int]]:
+        words, alone, known = [p for p in pieces if p.isalpha()], [p for p in pieces if not p.isalpha()], {}
+        for first in range(0, len(words), 2000):
+            some = words[first:first + 2000]
+            ids = self._encode([" ".join(some)])[0]
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(ends) == len(some) and ends[-1] == len(ids):
+                known.update(zip(some, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+            else:  # some letters change into more than a word
+                alone += some
+        known.update(zip(alone, self._encode(alone), strict=True))
+        return [known[p] for p in pieces]
+
+
 @lru_cache(maxsize=1)
 def _table(definition: str) -> PieceTable:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a worker one core
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return PieceTable(VISIBLE, [lambda pieces: [
-        e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]])
+    return PieceTable(VISIBLE, [_WordEncoder(definition)])
 
 
 def cut_documents(df: DataFrame, tokenizer_path: str, capacity: int, end_id: int,

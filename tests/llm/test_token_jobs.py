@@ -95,6 +95,13 @@ def test_documents_are_cut_only_if_too_long(docs):
     assert Counter((p.doc_id, p.piece, p.start, p.length, bytes(p.ids)) for p in pieces) == Counter(expected)
 
 
+def test_words_encoded_together_keep_their_ids():
+    definition = read_definition(tokenizer("word_bpe_49k.json"))
+    encode = best_fit._WordEncoder(definition)
+    for words in (["Haus", "maison", "ª", "x1", "don't", "<|endoftext|>", "ไทย", "naïve", "日本"], ["straße", "İstanbul", "ﬁn"]):
+        assert encode(words) == [encode.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def best_fit_one_by_one(sizes: list[int], capacity: int) -> int:
     gaps: list[int] = []
     n = 0
