@@ -101,10 +101,12 @@ def mark_revisits(pages: DataFrame, id_col: str = "page_id", html_col: str = "ht
     """Add ``response_id``: the page that holds this page's payload, if another.
 
     Of equal payloads of at least ``least_bytes`` bytes the page with the
-    largest id holds the payload.  Rows that share that id all do.
+    largest id holds the payload.  Rows that share that id all do.  Payloads are
+    compared by SHA-256: different ones with the same SHA-1, the digest that
+    records carry, can be made on purpose.
     """
     payload = F.coalesce(F.col(html_col), F.lit(""))
-    digest = F.unhex(F.sha1(payload.cast("binary")))
+    digest = F.unhex(F.sha2(payload.cast("binary"), 256))
     holders = stage_compressed(
         pages.filter(F.octet_length(payload) >= least_bytes)
         .select(digest.alias("held"), F.col(id_col).alias("response_id")).groupBy("held")

@@ -14,7 +14,7 @@ of the examples, each with a fresh start, so that all of a long text counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.llm.tables import read_table
+from carryover.llm.tables import read_table, stage_compressed, text_or_empty
 from carryover.llm.workers import ship_package
 
 LEVEL = 3
@@ -45,8 +45,9 @@ class CompressionModel:
             out.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary))
         return out[0], out[1]
 
-    def probability(self, difference: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * difference + self.offset, -50, 50)))
+    def probability(self, difference: Column) -> Column:
+        at = F.least(F.greatest(F.lit(self.slope) * difference + F.lit(self.offset), F.lit(-50.0)), F.lit(50.0))
+        return 1 / (1 + F.exp(-at))
 
 
 def differences(model: CompressionModel, texts: list[str]) -> np.ndarray:
@@ -84,57 +85,57 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, flo
     return float(w[0] / scale), float(w[1])
 
 
-def _dictionary(texts: list[str], size: int) -> bytes:
-    """A dictionary from examples; with too few to train on, the texts themselves."""
-    samples = [t.encode("utf-8", "replace") for t in texts if t]
+def _dictionary(texts: list[str], size: int, block_chars: int) -> bytes:
+    """A dictionary from all blocks of the examples; with too few to train on,
+    the blocks themselves."""
+    samples = [t[at:at + block_chars].encode("utf-8", "replace") for t in texts for at in range(0, len(t), block_chars)]
     try:
         return zstandard.train_dictionary(size, samples, k=200, d=8).as_bytes()
     except zstandard.ZstdError:
         return b"\n".join(samples)[-size:]
 
 
-def fit(good: list[str], bad: list[str], *, share_good: float | None = None,
-        dictionary_bytes: int = 112_640, block_chars: int = 4096) -> CompressionModel:
-    """Fit on examples of good and of bad texts.
+def learn(good: list[str], bad: list[str], *, dictionary_bytes: int = 112_640,
+          block_chars: int = 4096) -> CompressionModel:
+    """The two dictionaries, not yet calibrated.  Texts are cut into blocks of
+    ``block_chars``, as they are when scored."""
+    return CompressionModel(_dictionary(good, dictionary_bytes, block_chars), _dictionary(bad, dictionary_bytes, block_chars),
+                            1.0, 0.0, block_chars)
 
-    Two thirds build the dictionaries, a third calibrates.  ``share_good`` is
-    the share of good texts to expect, if the examples don't have it.  Texts are
-    compressed in blocks of ``block_chars``.  With no example on one side,
-    every text scores as the other (good without any).
-    """
-    good, bad = [t for t in good if t], [t for t in bad if t]
-    if not good or not bad:
-        return CompressionModel(b"", b"", 0.0, 50.0 if good or not bad else -50.0)
-    seen = [[t for i, t in enumerate(texts) if i % 3 or len(texts) < 3] for texts in (good, bad)]
-    unseen = [[t for i, t in enumerate(texts) if not i % 3] for texts in (good, bad)]
-    raw = CompressionModel(_dictionary(seen[0], dictionary_bytes), _dictionary(seen[1], dictionary_bytes), 1.0, 0.0,
-                           block_chars)
-    x = differences(raw, unseen[0] + unseen[1])
-    y = np.array([1.0] * len(unseen[0]) + [0.0] * len(unseen[1]))
-    slope, offset = _logistic(x, y)
+
+def calibrate(model: CompressionModel, good: list[float], bad: list[float],
+              share_good: float | None = None) -> CompressionModel:
+    """Fit the curve to the size differences of texts that ``learn`` hasn't seen.
+    ``share_good`` is the share of good texts to expect, if these don't have it."""
+    slope, offset = _logistic(np.array(good + bad), np.array([1.0] * len(good) + [0.0] * len(bad)))
     if share_good is not None:
-        offset += float(np.log(share_good / (1 - share_good)) - np.log(y.sum() / (1 - y).sum()))
-    return CompressionModel(raw.good, raw.bad, slope, offset, block_chars)
+        offset += float(np.log(share_good / (1 - share_good)) - np.log(len(good) / len(bad)))
+    return replace(model, slope=slope, offset=offset)
 
 
-def score(df: DataFrame, model: CompressionModel, id_col: str = "doc_id", text_col: str = "text",
-          extra: list[Column] | None = None) -> DataFrame:
-    """``doc_id``, any ``extra`` columns and ``score``, the probability that
-    the whole text is good.  NULL texts score as empty ones, which resemble
-    neither side.  Repeated rows and NULL ids are kept."""
+def compare(df: DataFrame, model: CompressionModel, text_col: str, columns: list[Column]) -> DataFrame:
+    """``columns`` and ``difference``, the size difference of the whole text."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or "" for t in batch.column(0).to_pylist()]
-            scores = (model.probability(differences(model, texts)) if model.good
-                      else np.full(len(texts), model.probability(np.zeros(1))[0]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores, pa.float64())],
-                                             names=[*batch.schema.names[1:], "score"])
+            found = differences(model, texts) if model.good else np.zeros(len(texts))
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.float64())],
+                                             names=[*batch.schema.names[1:], "difference"])
 
-    rows = df.select(F.col(text_col).alias("_text"), F.col(id_col).alias("doc_id"), *(extra or []))
+    rows = df.select(F.col(text_col).alias("_text"), *columns)
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
-    return rows.mapInArrow(run, f"{kinds}, score double")
+    return rows.mapInArrow(run, f"{kinds}, difference double")
+
+
+def score(df: DataFrame, model: CompressionModel, id_col: str = "doc_id", text_col: str = "text",
+          extra: list[Column] | None = None) -> DataFrame:
+    """``doc_id``, any ``extra`` columns and ``score``, the probability that
+    the whole text is good.  NULL texts score as empty ones, which resemble
+    neither side.  Repeated rows and NULL ids are kept."""
+    found = compare(df, model, text_col, [F.col(id_col).alias("doc_id"), *(extra or [])])
+    return found.withColumn("score", model.probability(F.col("difference"))).drop("difference")
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -143,27 +144,49 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def fit_on_labels(documents: DataFrame, labels: DataFrame, *, per_label: int = 1500,
-                  example_chars: int = 4096, **options) -> CompressionModel:
+                  learn_chars: int = 4_000_000, **options) -> CompressionModel:
     """Fit on labelled documents outside the held-out fifth.
 
     Two dictionaries need no more than a bounded sample: ``per_label`` rows of
-    each label, the first in the order of a hash of the id, of which up to
-    ``example_chars`` characters from a place set by the hash are used.
+    each label, the first in the order of a hash of the id, with their whole
+    texts.  Every third of them calibrates; their texts are compared where they
+    lie.  The others build the dictionaries: as many whole texts of each label
+    as fit into ``learn_chars`` characters are brought together for that.
+
+    Empty texts teach nothing.  With no example on one side, every text scores
+    as the other (good without any).
     """
     usable = labels.filter(~held_out() & F.col("quality").isin(0, 1))
     order = F.xxhash64(F.lit("example"), "doc_id")
     counts = {r.quality: r.n for r in usable.groupBy("quality").agg(F.count("*").alias("n")).collect()}
     chosen = [usable.filter(F.col("quality") == label).select("doc_id", "quality")
               .orderBy(order).limit(per_label) for label in (1, 0)]
-    start = (F.pmod(order, F.greatest(F.length("text") - example_chars, F.lit(0)) + 1) + 1).cast("int")
     # at most 2 * per_label rows are broadcast
-    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-            .select("quality", F.substring("text", start, F.lit(example_chars)).alias("text"), order.alias("order"))
-            .collect())
-    rows.sort(key=lambda r: (r.order, r.text or ""))
-    good, bad = ([r.text for r in rows if r.quality == label] for label in (1, 0))
-    share = counts[1] / (counts[0] + counts[1]) if len(counts) == 2 else None
-    return fit(good, bad, share_good=share, block_chars=example_chars, **options)
+    examples = stage_compressed(
+        documents.select("doc_id", text_or_empty("text").alias("text")).filter("text <> ''")
+        .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+        .select("quality", order.alias("order"), F.xxhash64("text").alias("hash"), "text"), "examples")
+    rows = examples.select("quality", "order", "hash", F.length("text").alias("chars")).distinct().collect()
+    learnt, unseen = {}, {}
+    for label in (1, 0):
+        ranked = sorted((r.order, r.hash, r.chars) for r in rows if r.quality == label)
+        few, left = len(ranked) < 3, learn_chars
+        learnt[label], unseen[label] = set(), {r[:2] for r in ranked[::3]}
+        for i, (place, text, chars) in enumerate(ranked):
+            if (few or i % 3) and chars <= left:
+                learnt[label].add((place, text))
+                left -= chars
+    if not learnt[1] or not learnt[0]:
+        return CompressionModel(b"", b"", 0.0, 50.0 if unseen[1] or not unseen[0] else -50.0)
+    texts = {(r.quality, r.order, r.hash): r.text for r in examples.filter(F.col("order").isin(
+        [place for label in (1, 0) for place, _ in learnt[label]])).collect() if (r.order, r.hash) in learnt[r.quality]}
+    model = learn(*([texts[key] for key in sorted(texts) if key[0] == label] for label in (1, 0)), **options)
+    found = sorted((r.order, r.hash, r.quality, r.difference) for r in compare(
+        examples.filter(F.col("order").isin([place for label in (1, 0) for place, _ in unseen[label]])), model, "text",
+        [F.col("quality"), F.col("order"), F.col("hash")]).collect())
+    good, bad = ([d for place, text, quality, d in found if quality == label and (place, text) in unseen[label]]
+                 for label in (1, 0))
+    return calibrate(model, good, bad, counts[1] / (counts[0] + counts[1]))
 
 
 def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:

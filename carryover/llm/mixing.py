@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carryover.llm.compression_quality import CompressionModel, fit_on_labels, score
 from carryover.llm.tables import WORD, read_table, row_key, running_total, stage_compressed, text_or_empty
 
 
@@ -34,19 +35,26 @@ def share_out(sizes: Sequence[int], weights: Sequence[float], most: float) -> li
     return parts
 
 
-def text_weight(text: Column) -> Column:
-    """A quality weight from 0 to 1: the fewer symbols per word, the higher."""
-    return 1 / (1 + 4 * F.regexp_count(text, F.lit(r"[#*$%&|<>!{}\[\]\\]"))
-                / (1 + F.regexp_count(text, F.lit(" "))))
+def alike(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """All documents have the same quality."""
+    return df.select(*columns, F.lit(1.0).alias("score"))
+
+
+def by_classifier(model: CompressionModel, id_col: str = "doc_id",
+                  text_col: str = "text") -> Callable[[DataFrame, list[Column]], DataFrame]:
+    """Documents weigh as much as the classifier trusts them to be good."""
+    return lambda df, columns: score(df, model, id_col, text_col, columns)
 
 
 def mix(df: DataFrame, weights: Callable[[int], float], *, most: float = 3, seed: int = 0,
-        quality: Callable[[Column], Column] = text_weight, id_col: str = "doc_id",
+        quality: Callable[[DataFrame, list[Column]], DataFrame] = alike, id_col: str = "doc_id",
         text_col: str = "text", source_col: str = "source") -> DataFrame:
     """How often the mix takes each document.
 
     ``weights`` gives the weight of the n-th source, in code-point order with
     NULL last.  Together the sources' targets hold as many words as all texts.
+    ``quality`` returns the columns it is given of each row, and ``score``, the
+    row's quality weight from 0 to 1 (under 0.01 counts as 0.01).
     Returns one row per input row: ``doc_id``, ``source``, ``size`` (words),
     ``source_size``, ``target`` (its source's), ``copies`` and ``row_key``.
     Rows that repeat id, text and source are taken or left together.  NULL
@@ -57,11 +65,12 @@ def mix(df: DataFrame, weights: Callable[[int], float], *, most: float = 3, seed
     """
     text = text_or_empty(text_col)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 11) + 0.5) / 2.0 ** 53
-    rows = stage_compressed(df.select(
-        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-        row_key(id_col, text_col).alias("row_key"),
-        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-        (-F.log(uniform) / quality(text)).alias("key"))
+    weighed = quality(df, [
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), row_key(id_col, text_col).alias("row_key"),
+        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), (-F.log(uniform)).alias("draw")])
+    rows = stage_compressed(weighed.select(
+        F.col("id").alias("doc_id"), "source", "row_key", "size",
+        (F.col("draw") / F.greatest("score", F.lit(0.01))).alias("key"))
         .groupBy("source", "row_key", "doc_id", "size", "key").agg(F.count("*").alias("n")), "mix-rows")
 
     totals = {r.source: r.size for r in
@@ -110,7 +119,10 @@ def five_two_one(i: int) -> float:
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mix all documents so that sources weigh 5, 2 and 1 in turn."""
-    return mix(read_table(spark, source_dir, "documents"), five_two_one).select(
+    """Mix all documents so that sources weigh 5, 2 and 1 in turn; of each
+    source, good documents tend to be taken first."""
+    documents = read_table(spark, source_dir, "documents")
+    model = fit_on_labels(documents, read_table(spark, source_dir, "labels"))
+    return mix(documents, five_two_one, quality=by_classifier(model)).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.col("copies")).cast("long").alias("taken"))

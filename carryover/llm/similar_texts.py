@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 from carryover.llm.shingles import min_hashes, shingles
 from carryover.llm.tables import keep_marked, read_table, row_key, stage_compressed
 from carryover.llm.workers import ship_package
-from carryover.operators.components import connected_components
+from carryover.operators.components import connected_components, with_group_values
 
 #: Sampled shingles per set, and the sets that a bucket may hold to be compared.
 SAMPLES, BUCKET = 64, 48
 MAX_DEPTH = 8
-#: Sets and shingles in one block of the exact comparison.
+#: Sets and shingles in one block of the exact comparison, and shingles in one of its tasks.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 21
+TASK_SHINGLES = 1 << 24
 
 
 def runs_needed(similarity: float, recall: float, depth: int = MAX_DEPTH) -> int:
@@ -165,14 +166,16 @@ def _candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     small, links = [], []
     for depth in range(1, MAX_DEPTH + 1):
         level = stage_compressed(level, "buckets")
-        sizes = level.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+        # with both sides read from files, adaptive execution can split a large bucket in the join
+        sizes = stage_compressed(
+            level.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"), "bucket-sizes")
         shared = stage_compressed(level.join(sizes, "bucket"), "shared-buckets")
         small.append(shared.filter(F.col("size") <= BUCKET).select("bucket", "set_id"))
         large = shared.filter(F.col("size") > BUCKET)
         # sets that a split leaves together mostly agree: connect them, the exact comparison follows
         dense = F.lit(depth == MAX_DEPTH) | F.coalesce(2 * F.col("size") >= F.col("above"), F.lit(False))
         together = large.filter(dense)
-        links.append(together.join(together.groupBy("bucket").agg(F.min("set_id").alias("a")), "bucket")
+        links.append(with_group_values(together, "bucket", "set_id", a=(F.min, F.col("set_id")))
                      .select("a", F.col("set_id").alias("b")).filter("a != b"))
         split = large.filter(~dense)
         if split.isEmpty():
@@ -214,7 +217,17 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _compare_blocks(rows: DataFrame, similarity: float, size: int) -> DataFrame:
+def _comparison_tasks(placed: DataFrame) -> int:
+    """Tasks for the exact comparison: three for each slot as far as there are
+    blocks to compare, and more as the shingles to compare grow."""
+    pairs, shingles = placed.groupBy("root", "block").agg(
+        F.first("blocks").alias("blocks"), F.sum(F.col("n") * F.col("blocks")).alias("shingles")).agg(
+        F.sum((F.col("blocks") + 1) / 2), F.sum("shingles")).first()
+    slots = placed.sparkSession.sparkContext.defaultParallelism
+    return int(max(1, min(pairs or 1, max(3 * slots, (shingles or 0) / TASK_SHINGLES))))
+
+
+def _compare_blocks(rows: DataFrame, similarity: float, size: int, tasks: int) -> DataFrame:
     """Exact links within blocks: per set its number of linked documents
     (``links``), and links ``set_id``, ``other`` that connect the linked sets."""
 
@@ -238,7 +251,7 @@ def _compare_blocks(rows: DataFrame, similarity: float, size: int) -> DataFrame:
             if found:
                 yield _columns(found, [pa.binary(), pa.binary(), pa.int64()], ["set_id", "other", "links"])
 
-    return (rows.repartition("pair").sortWithinPartitions("pair")
+    return (rows.repartition(tasks, "pair").sortWithinPartitions("pair")
             .select("pair", "set_id", "copies", "block", "across", "text")
             .mapInArrow(run, "set_id binary, other binary, links long"))
 
@@ -266,10 +279,10 @@ def similarity_classes(df: DataFrame, *, similarity: float = 0.8, words: int = 5
     near = connected_components(_candidates(sets, similarity, recall), "a", "b")
     members = near.unionByName(near.select(F.col("root").alias("node"), "root").distinct())
     groups = members.join(sets.select("set_id", "copies", "row_key", "n"), F.col("node") == F.col("set_id"))
-    blocks = groups.groupBy("root").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
-    placed = stage_compressed(groups.join(blocks, "root").select(
-        "root", "set_id", "copies", "row_key", "blocks",
+    sized = with_group_values(groups, "root", "set_id", sets=(F.sum, F.lit(1)), words=(F.sum, F.col("n"))).withColumn(
+        "blocks", F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("words") / BLOCK_SHINGLES)))
+    placed = stage_compressed(sized.select(
+        "root", "set_id", "copies", "row_key", "n", "blocks",
         F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block")), "candidate-sets")
     texts = df.select(row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
     other = F.col("with")
@@ -278,15 +291,15 @@ def similarity_classes(df: DataFrame, *, similarity: float = 0.8, words: int = 5
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("across", other != F.col("block"))
               .withColumn("pair", F.xxhash64("root", F.least("block", "with"), F.greatest("block", "with"))))
-    found = stage_compressed(_compare_blocks(paired, similarity, words), "links")
+    found = stage_compressed(_compare_blocks(paired, similarity, words, _comparison_tasks(placed)), "links")
 
     links = found.filter("links > 0").groupBy("set_id").agg(F.sum("links").alias("links"))
     joined = connected_components(found.filter("other is not null"), "set_id", "other")
     classes = (sets.select("set_id", "copies", "first_id")
                .join(joined.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
                .join(links, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
-    smallest = classes.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    by_set = stage_compressed(classes.join(smallest, "root").select(
+    by_set = stage_compressed(with_group_values(
+        classes, "root", "set_id", class_id=(F.min, F.col("first_id"))).select(
         "set_id", F.col("root").alias("class_key"), "class_id",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")), "classes")
     return (rows.withColumn("set_id", F.when(F.col("n") > 0, F.col("set_id")))

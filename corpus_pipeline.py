@@ -29,9 +29,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Draw documents so that sources reach their share of the words; a document
-    that is drawn several times has as many rows."""
-    return mixing.draw(docs, mixing.five_two_one)
+    """Draw documents so that sources reach their share of the words, good ones
+    first; a document that is drawn several times has as many rows.  Quality is
+    learnt from all documents, as few of those labelled bad are left here."""
+    model = compression_quality.fit_on_labels(read_table(spark, source_dir, "documents"),
+                                              read_table(spark, source_dir, "labels"))
+    return mixing.draw(docs, mixing.five_two_one, quality=mixing.by_classifier(model))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
@@ -15,6 +16,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carryover.llm import (archives, compression_quality, copies, encoding, main_text, mixing, packing, rules,
@@ -241,6 +243,29 @@ def test_mix_reaches_its_targets(spark):
         {i: c for i, c in zip(first.doc_id, first.copies) if c})
 
 
+def test_mix_takes_what_drawing_one_by_one_takes(spark):
+    """Every second document is made up to be a hundredth as good as the others."""
+    df = spark.createDataFrame([(i, prose(i, 5 + i % 40), "abc"[i % 7 % 3]) for i in range(500)],
+                               "doc_id long, text string, source string")
+
+    def quality(rows, columns):
+        return rows.select(*columns, F.when(F.col("doc_id") % 2 == 0, 1.0).otherwise(0.01).alias("score"))
+
+    hashes = {r.doc_id: r.h for r in df.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text").alias("h")).collect()}
+    rows = mixing.mix(df, mixing.five_two_one, quality=quality).collect()
+    for source in "abc":
+        group = [r for r in rows if r.source == source]
+        whole, rest = divmod(group[0].target, group[0].source_size)
+        expected = {}
+        keys = {r.doc_id: -math.log((((hashes[r.doc_id] % 2 ** 64) >> 11) + 0.5) / 2 ** 53) / (0.01 if r.doc_id % 2 else 1)
+                for r in group}
+        used = 0
+        for r in sorted(group, key=lambda r: keys[r.doc_id]):
+            expected[r.doc_id] = whole + (used + r.size / 2 <= rest)
+            used += r.size
+        assert {r.doc_id: r.copies for r in group} == expected
+
+
 def test_repetitions_of_a_document_lie_apart(spark):
     df = spark.createDataFrame([(i, prose(i, 20), "ab"[i > 9]) for i in range(200)], "doc_id long, text string, source string")
     ids = [r.doc_id for r in mixing.draw(df, mixing.five_two_one).collect()]
@@ -416,12 +441,24 @@ def test_long_texts_are_judged_like_short_ones():
     def text(kind: str, seed: int, n: int) -> str:
         rng = random.Random(seed)
         return " ".join(f"{kind}{rng.randrange(2000)}" for _ in range(n))
-    model = compression_quality.fit([text("calm", i, 400) for i in range(60)], [text("loud", i, 400) for i in range(60)])
+    model = compression_quality.learn([text("calm", i, 400) for i in range(60)], [text("loud", i, 400) for i in range(60)])
     for kind in ("calm", "loud"):
         short, long = compression_quality.differences(model, [text(kind, 99, 400), text(kind, 98, 40_000)])
         assert 0.8 < long / short < 1.25
 
 
+def test_classifier_learns_from_whole_texts(spark):
+    """Made-up texts that begin alike and differ only after 5,000 characters."""
+    def text(i: int) -> str:
+        rng = random.Random(i)
+        start = " ".join(f"same{rng.randrange(300)}" for _ in range(800))
+        return start + " ".join(f"{'calm' if i % 2 else 'loud'}{rng.randrange(500)}" for _ in range(1500))
+    df = spark.createDataFrame([(i, text(i)) for i in range(200)], "doc_id long, text string")
+    model = compression_quality.fit_on_labels(df, df.selectExpr("doc_id", "int(doc_id % 2) as quality"))
+    scored = compression_quality.score(df, model, extra=[compression_quality.held_out().alias("held")]).filter("held").collect()
+    assert scored and all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in scored)
+
+
 def test_classifier_without_examples(docs, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     left = compression_quality.good_documents(docs, labels)
