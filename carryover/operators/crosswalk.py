@@ -138,9 +138,7 @@ def unmatched_report(inputs: Mapping[str, tuple[DataFrame, str]], table: DataFra
     for name, (frame, column) in inputs.items():
         part = frame.select(F.lit(name).alias("lookup"), F.col(column).cast("string").alias("value"))
         values = part if values is None else values.unionByName(part)
-    values = values.filter(F.col("value").isNotNull() & (F.col("value") != ""))
-    if not approximate:
-        values = values.distinct()
+    values = values.filter(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
     keys = table.select(F.col(match).alias("value")).filter(F.col("value").isNotNull())
     misses = values.join(keys, "value", "left_anti")
     agg = (F.approx_count_distinct("value", rsd).cast("double") if approximate

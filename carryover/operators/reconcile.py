@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 
 from carryover.functions.numbers import DIGITS
 from carryover.operators.ranges import DateLike, range_condition
+from carryover.sources.targets import KeyedTarget
 
 
 def _aligned_key_condition(src: DataFrame, tgt: DataFrame, src_keys: Sequence[str],
@@ -48,6 +49,19 @@ def missing_keys(src: DataFrame, tgt: DataFrame, src_keys: Sequence[str],
     return src.join(renamed, cond, "left_anti")
 
 
+def missing_from_keyed(src: DataFrame, target: KeyedTarget) -> DataFrame:
+    """Source rows whose key the target lacks, without moving the target.
+
+    Only the source's rows are shuffled, straight to the target's buckets, so
+    the cost of a load follows the rows it brings and not the rows loaded
+    before.  Select the key columns alone where the rows are wide.  The target
+    holds no NULL keys, so source rows with one always count as missing.
+    """
+    keys = list(target.key)
+    same_types = src.withColumns({k: F.col(k).cast(target.schema[k].dataType) for k in keys})
+    return same_types.join(target.read().select(*keys), keys, "left_anti")
+
+
 def probably_among(df: DataFrame, keys_df: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
     """The rows of ``df`` whose key may be in ``keys_df``: all that are, and few
     others.  A Bloom filter of ``bits`` bits goes to every task, so the rows

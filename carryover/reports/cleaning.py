@@ -149,6 +149,29 @@ SELECT template, count(*) AS rows FROM t GROUP BY template
 """
 
 
+def split_blood_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blood pressures such as ``120/80`` as systolic and diastolic numbers, per
+    vital-sign record.  A part that is absent or not a number is NULL; what
+    follows a second slash is left out."""
+    signs = tables(spark, source_dir).table("t_visit_vital_sign", [
+        "t_visit_vital_sign_id", "t_visit_id", "visit_vital_sign_blood_presure"])
+    pressure = F.col("visit_vital_sign_blood_presure")
+    return signs.select("t_visit_vital_sign_id", "t_visit_id", pressure.alias("blood_pressure"),
+                        coerce_numeric(split_pair(pressure, "/", 1)).alias("systolic"),
+                        coerce_numeric(split_pair(pressure, "/", 2)).alias("diastolic"))
+
+
+SPLIT_BLOOD_PRESSURE_SQL = r"""
+WITH p AS (SELECT t_visit_vital_sign_id, t_visit_id, visit_vital_sign_blood_presure AS t,
+                  trim(split_part(visit_vital_sign_blood_presure, '/', 1)) AS a,
+                  trim(split_part(visit_vital_sign_blood_presure, '/', 2)) AS b FROM t_visit_vital_sign)
+SELECT t_visit_vital_sign_id, t_visit_id, t AS blood_pressure,
+       CASE WHEN regexp_full_match(a, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(a AS DOUBLE) END AS systolic,
+       CASE WHEN regexp_full_match(b, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(b AS DOUBLE) END AS diastolic
+FROM p
+"""
+
+
 def split_reference_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lab reference ranges such as ``70-110`` split into low and high numbers
     (the pair split used for blood pressure ``120/80``)."""

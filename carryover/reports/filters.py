@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carryover.functions.dates import normalize_era
 from carryover.operators.ranges import (PRESETS, date_range, dual_calendar_range,
-                                        numeric_id_range, relative_range, require_fields,
+                                        numeric_id_range, preset_bounds, range_condition, require_fields,
                                         status_filter)
 from carryover.reports._common import tables
 
@@ -34,13 +34,11 @@ def relative_range_visits(spark: SparkSession, source_dir: str,
     """Visits under each preset range relative to ``today``; a visit appears
     under every preset holding it."""
     visits = tables(spark, source_dir).table("t_visit", ["t_visit_id", VISIT_TIME])
-    parts = [relative_range(visits, VISIT_TIME, p, today).select(F.lit(p).alias("preset"),
-                                                                 "t_visit_id")
-             for p in PRESETS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    bounds = {p: preset_bounds(p, today) for p in PRESETS}
+    # one scan, cut to the days that any preset holds
+    recent = date_range(visits, VISIT_TIME, min(lo for lo, _ in bounds.values()), max(hi for _, hi in bounds.values()))
+    held = F.array(*[F.when(range_condition(visits, VISIT_TIME, lo, hi), F.lit(p)) for p, (lo, hi) in bounds.items()])
+    return recent.select(F.explode(F.array_compact(held)).alias("preset"), "t_visit_id")
 
 
 RELATIVE_RANGE_VISITS_SQL = r"""

@@ -123,6 +123,28 @@ SELECT t_visit_id, string_agg(line, chr(13) ORDER BY line) AS findings FROM l GR
 """
 
 
+def nested_list_exam_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per visit, its physical-exam findings: one ``section : finding, finding``
+    line per body section (findings sorted), lines sorted and joined by line
+    breaks.  Sections that differ in case or outer spaces are one section, named
+    in capitals; blank sections and findings are left out."""
+    exams = tables(spark, source_dir).table("t_visit_physical_exam", [
+        "t_visit_id", "visit_physical_exam_body", "visit_physical_exam_detail"])
+    named = exams.select("t_visit_id", F.upper(F.trim("visit_physical_exam_body")).alias("section"),
+                         F.trim("visit_physical_exam_detail").alias("finding")).filter("section <> '' and finding <> ''")
+    return nested_list_agg(named.filter("t_visit_id is not null"), "t_visit_id", "section", "finding", "findings",
+                           line_sep="\n")
+
+
+NESTED_LIST_EXAM_SQL = r"""
+WITH e AS (SELECT t_visit_id, upper(trim(visit_physical_exam_body, ' ')) AS section,
+                  trim(visit_physical_exam_detail, ' ') AS finding FROM t_visit_physical_exam),
+l AS (SELECT t_visit_id, section || ' : ' || string_agg(finding, ', ' ORDER BY finding) AS line
+      FROM e WHERE section <> '' AND finding <> '' AND t_visit_id IS NOT NULL GROUP BY t_visit_id, section)
+SELECT t_visit_id, string_agg(line, chr(10) ORDER BY line) AS findings FROM l GROUP BY t_visit_id
+"""
+
+
 def truncation_report_person(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per limited person text column: its limit and the values longer."""
     person = tables(spark, source_dir).table("t_person", list(PERSON_LIMITS))

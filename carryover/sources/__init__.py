@@ -2,7 +2,7 @@
 
 from carryover.sources.tables import (CatalogTables, FrameTables, JdbcTables, ParquetTables,
                                       TableSource)
-from carryover.sources.targets import JdbcTarget, ParquetTarget, TableTarget, Target
+from carryover.sources.targets import JdbcTarget, KeyedTarget, ParquetTarget, TableTarget, Target
 
 __all__ = [
     "TableSource", "ParquetTables", "FrameTables", "CatalogTables", "JdbcTables",

@@ -8,6 +8,8 @@ see the new rows and compute nothing (a lazy plan is not a snapshot).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +91,37 @@ class TableTarget(Target):
         self.conform(df).write.insertInto(self.name)
 
 
+class KeyedTarget(Target):
+    """A catalog table stored in buckets by its key.
+
+    Rows with equal keys lie in the same bucket, so a load that compares keys
+    moves only the source's keys: the target is read where it lies.  ``key`` is
+    one or more columns that the table never holds as NULL.  ``buckets`` is fixed
+    when the table is made; choose it so that a bucket fits a task when the table
+    has reached its full size.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, schema: StructType, key: Sequence[str],
+                 buckets: int = 200, path: str | None = None):
+        self.spark = spark
+        self.name = name
+        self.schema = schema
+        self.key = tuple(key)
+        self.buckets = buckets
+        self.path = path
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name) if self.spark.catalog.tableExists(self.name) else self.empty()
+
+    def append(self, df: DataFrame) -> None:
+        # one file per bucket and load
+        rows = self.conform(df).repartition(self.buckets, *self.key)
+        writer = rows.write.mode("append").format("parquet").bucketBy(self.buckets, *self.key).sortBy(*self.key)
+        if self.path:
+            writer = writer.option("path", self.path)
+        writer.saveAsTable(self.name)
+
+
 class JdbcTarget(Target):
     """A PostgreSQL or MySQL table appended to over JDBC.
 

@@ -7,11 +7,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from carryover.operators.reconcile import missing_from_keyed
 from carryover.plans.recipes.visits import with_visit_children
 from carryover.reports import (cleaning, crosswalks, filters, links, numbering, reconciliation,
                                rollups)
 from carryover.sources.tables import ParquetTables
+from carryover.sources.targets import KeyedTarget
 
 BAD_NODES = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -69,3 +72,21 @@ def test_children_of_a_visit_share_one_shuffle_of_the_visits(spark, sf001, capsy
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert sum("visit_dx#" in columns for columns in shuffles) == 1
+
+
+def test_a_target_stored_by_key_is_not_shuffled(spark, tmp_path):
+    rows = spark.createDataFrame([(i, str(i)) for i in range(100)], "k long, v string")
+    target = KeyedTarget(spark, "stored_by_key", rows.schema, ["k"], 4, str(tmp_path / "stored_by_key"))
+    target.append(rows.filter("k < 60"))
+    target.append(rows.filter("k between 60 and 79"))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        missing = missing_from_keyed(rows.withColumn("k", F.col("k").cast("int")), target)
+        assert sorted(r.k for r in missing.collect()) == list(range(80, 100))
+        plan = missing._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+        spark.sql("drop table stored_by_key")
+    initial = plan.split("Initial Plan")[-1]
+    assert "LeftAnti" in initial and initial.count("Exchange") == 1

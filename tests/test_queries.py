@@ -27,6 +27,8 @@ CASES = [
     (rollups.diagnosis_code_lists, rollups.DIAGNOSIS_CODE_LISTS_SQL),
     (rollups.truncation_report_person, rollups.TRUNCATION_REPORT_SQL),
     (rollups.nested_list_lab_results, rollups.NESTED_LIST_AGG_SQL),
+    (rollups.nested_list_exam_findings, rollups.NESTED_LIST_EXAM_SQL),
+    (cleaning.split_blood_pressure, cleaning.SPLIT_BLOOD_PRESSURE_SQL),
     (crosswalks.unmatched_report_staff, crosswalks.UNMATCHED_REPORT_SQL),
     (crosswalks.lookup_doctor_code, crosswalks.LOOKUP_DOCTOR_CODE_SQL),
     (crosswalks.lookup_keep_staff, crosswalks.LOOKUP_KEEP_STAFF_SQL),
@@ -64,6 +66,7 @@ CASES = [
     (cleaning.guarded_payment_fields, cleaning.GUARDED_PAYMENT_FIELDS_SQL),
     (cleaning.normalize_icd10_codes, cleaning.NORMALIZE_ICD10_SQL),
     (cleaning.escape_visit_text, cleaning.ESCAPE_FREE_TEXT_SQL),
+    (reconciliation.repeated_keyed_load, reconciliation.REPEATED_KEYED_LOAD_SQL),
     (streams.stream_visit_sync, streams.STREAM_VISIT_SYNC_SQL),
     (streams.stream_lab_result_dedup, streams.STREAM_LAB_RESULT_DEDUP_SQL),
     (quality.orphan_links, quality.ORPHAN_LINKS_SQL),
