@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -343,6 +344,23 @@ def test_null_links_spread_over_partitions(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_rows_without_a_listed_code_spread_over_partitions(spark):
+    orders = spark.range(2000).select("id", F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).alias("order"))
+    headers = spark.createDataFrame([("10,20", "h1"), ("30, 50", "h2")], "orders string, header string")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = crosswalk.lookup_list(orders, "order", headers, "orders", "header", "header")
+        rows = out.select(F.spark_partition_id().alias("part"), "id", "header").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert {r["id"]: r["header"] for r in rows if r["header"]} == {10: "h1", 20: "h1", 30: "h2", 50: "h2"}
+    sizes = Counter(r["part"] for r in rows)
+    assert len(rows) == 2000 and max(sizes.values()) < 1000
+
+
 def test_lookup_matches_brute_force_on_random_tables(spark):
     rnd = random.Random(21)
     codes = ["a", "b", "c", "", None]
