@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carryover.operators.reconcile import missing_from_keyed
+from carryover.plans.recipes.billing import OPITEMRECE
 from carryover.plans.recipes.visits import with_visit_children
 from carryover.reports import (cleaning, crosswalks, filters, links, numbering, reconciliation,
                                rollups)
@@ -90,3 +91,9 @@ def test_a_target_stored_by_key_is_not_shuffled(spark, tmp_path):
         spark.sql("drop table stored_by_key")
     initial = plan.split("Initial Plan")[-1]
     assert "LeftAnti" in initial and initial.count("Exchange") == 1
+
+
+def test_children_that_a_count_ignores_are_not_read(spark, sf001):
+    counted = OPITEMRECE.extract(ParquetTables(spark, sf001), None, None).select("idr").groupBy("idr").count()
+    text = plan(counted)
+    assert "t_order_id" in text and "visit_payment" not in text and "order_drug" not in text
