@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carryover.operators.reconcile import missing_from_keyed
 from carryover.plans.recipes.billing import OPITEMRECE
+from carryover.plans.recipes.labs import LAB_HEAD
 from carryover.plans.recipes.visits import with_visit_children
 from carryover.reports import (cleaning, crosswalks, filters, links, numbering, reconciliation,
                                rollups)
@@ -97,3 +98,8 @@ def test_children_that_a_count_ignores_are_not_read(spark, sf001):
     counted = OPITEMRECE.extract(ParquetTables(spark, sf001), None, None).select("idr").groupBy("idr").count()
     text = plan(counted)
     assert "t_order_id" in text and "visit_payment" not in text and "order_drug" not in text
+
+
+def test_a_load_without_a_range_reads_the_orders_once(spark, sf001):
+    text = plan(LAB_HEAD.extract(ParquetTables(spark, sf001), None, None))
+    assert text.split("Initial Plan")[-1].count("/t_order.parquet") == 1
