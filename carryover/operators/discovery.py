@@ -21,22 +21,23 @@ def _repeats(rows: DataFrame, columns: Sequence[str]) -> bool:
     return not rows.groupBy(*[F.col(f"`{c}`") for c in columns]).count().filter("count > 1").isEmpty()
 
 
-def find_key(df: DataFrame, exclude: Sequence[str] = ()) -> tuple[str, ...]:
+def find_key(df: DataFrame, exclude: Sequence[str] = (), distinct: bool = False) -> tuple[str, ...]:
     """A smallest set of columns without NULLs whose combined values never
     repeat; of equally small sets the one whose columns stand earliest; () if
-    there is none.  Full rows that repeat count once.
+    there is none.  Full rows that repeat count once; ``distinct`` tells that none do.
 
     Sets are searched by size.  One pass over the table sketches how many
     distinct values the sets of a size have; only those that may have one for
     each row are then checked exactly.
     """
-    rows = stage(df.distinct(), "distinct_rows")
+    rows = df if distinct else stage(df.distinct(), "distinct_rows")
     counts = rows.agg(F.count(F.lit(1)).alias("n"),
                       *[F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(df.columns)]).first()
     filled = [c for i, c in enumerate(df.columns) if counts[f"c{i}"] == counts["n"] and c not in exclude]
-    if not filled or _repeats(rows, filled):  # then no part of them is unique either
-        return ()
     for size in range(1, len(filled)):
+        # most keys are one column: all columns are compared only where none is
+        if size == 2 and _repeats(rows, filled):  # then no part of them is unique either
+            return ()
         sets = list(combinations(filled, size))
         for first in range(0, len(sets), _PER_PASS):
             some = sets[first:first + _PER_PASS]
@@ -45,6 +46,8 @@ def find_key(df: DataFrame, exclude: Sequence[str] = ()) -> tuple[str, ...]:
             for i, columns in enumerate(some):
                 if sketched[i] >= (1 - _TOLERANCE) * counts["n"] and not _repeats(rows, columns):
                     return columns
+    if len(filled) < 3 and (not filled or _repeats(rows, filled)):
+        return ()
     return tuple(filled)
 
 
