@@ -4,12 +4,14 @@ row."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from carryover.operators.reconcile import missing_from_keyed
+from carryover.plans.recipes import ovstdiag
 from carryover.plans.recipes.billing import OPITEMRECE
 from carryover.plans.recipes.labs import LAB_HEAD
 from carryover.plans.recipes.visits import with_visit_children
@@ -103,3 +105,23 @@ def test_children_that_a_count_ignores_are_not_read(spark, sf001):
 def test_a_load_without_a_range_reads_the_orders_once(spark, sf001):
     text = plan(LAB_HEAD.extract(ParquetTables(spark, sf001), None, None))
     assert text.split("Initial Plan")[-1].count("/t_order.parquet") == 1
+
+
+def test_diagnoses_are_not_shuffled_to_the_visits_of_a_day(spark, tmp_path):
+    first = dt.datetime(2024, 1, 1)
+    visits = [(str(i), str(i), "h", first + dt.timedelta(hours=i)) for i in range(20000)]
+    spark.createDataFrame(visits, "t_visit_id string, visit_vn string, visit_hn string, "
+                                  "visit_begin_visit_time timestamp_ntz").write.parquet(f"{tmp_path}/t_visit.parquet")
+    spark.range(20000).select(
+        F.col("id").cast("string").alias("t_diag_icd10_id"), F.col("id").cast("string").alias("diag_icd10_vn"),
+        F.lit("A01").alias("diag_icd10_number"), F.lit("1").alias("f_diag_icd10_type_id"),
+        F.lit("s").alias("diag_icd10_staff_doctor")).write.parquet(f"{tmp_path}/t_diag_icd10.parquet")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "30000")
+    try:
+        rows = ovstdiag.extract(ParquetTables(spark, str(tmp_path)), "2024-01-02", "2024-01-02")
+        text = plan(rows)
+        assert rows.count() == 24
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
