@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from carryover.plans.recipes import ovstdiag
 from carryover.plans.recipes.billing import OPITEMRECE
 from carryover.plans.recipes.labs import LAB_HEAD
 from carryover.plans.recipes.visits import with_visit_children
+from carryover.plans.spec import LayeredTables
 from carryover.reports import (cleaning, crosswalks, filters, links, numbering, reconciliation,
                                rollups)
 from carryover.sources.tables import ParquetTables
@@ -125,3 +127,16 @@ def test_diagnoses_are_not_shuffled_to_the_visits_of_a_day(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
+
+
+def test_charges_without_an_order_header_are_spread(spark, sf001):
+    source = ParquetTables(spark, sf001)
+    headers = spark.createDataFrame([("1,2", 1)], "oldcode string, order_no long")
+    lookups = LayeredTables({"ipt_order_no": SimpleNamespace(read=lambda: headers)}, source)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(OPITEMRECE.finish(OPITEMRECE.extract(source, None, None), lookups))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert re.search(r"hashpartitioning\(__key_order_no#\d+, __spread#", text)
