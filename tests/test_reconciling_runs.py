@@ -10,6 +10,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from carryover.operators import discovery
 from carryover.operators.discovery import find_key, find_links
 from carryover.operators.fingerprints import changed_parts
 from carryover.operators.reconcile import fetch_missing_rows, probably_among
@@ -190,3 +191,10 @@ def test_charges_carry_the_code_of_their_dosage(spark, tiny):
 def test_equal_to_sql(spark, data_root, name, query, sql, folder):
     source = f"{data_root}/{folder}"
     assert diff_rows(query(spark, source), duck(source), sql) == []
+
+
+def test_a_key_of_one_column_is_found_without_comparing_all_columns(spark, monkeypatch):
+    compared, repeats = [], discovery._repeats
+    monkeypatch.setattr(discovery, "_repeats", lambda rows, columns: compared.append(tuple(columns)) or repeats(rows, columns))
+    df = spark.range(50).select(F.lit("x").alias("kind"), "id", F.lit(1).alias("n"))
+    assert find_key(df) == ("id",) and compared == [("id",)]
