@@ -361,6 +361,25 @@ def test_rows_without_a_listed_code_spread_over_partitions(spark):
     assert len(rows) == 2000 and max(sizes.values()) < 1000
 
 
+def test_rows_with_an_empty_code_spread_over_partitions(spark):
+    orders = spark.range(2000).select("id", F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).otherwise("").alias("usage"))
+    usages = spark.createDataFrame([("10", "u1"), ("20", "u2"), ("", "none")], "usage string, code string")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = crosswalk.lookup(orders, "usage", usages, "usage", "code", "code", miss_flag="miss")
+        rows = out.select(F.spark_partition_id().alias("part"), "id", "usage", "code", "miss").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert {r["id"]: r["code"] for r in rows if r["code"]} == {10: "u1", 20: "u2"}
+    assert {r["id"] for r in rows if r["miss"] is not None} == set(range(0, 2000, 10)) - {10, 20}
+    assert sum(r["usage"] == "" for r in rows) == 1800
+    sizes = Counter(r["part"] for r in rows)
+    assert len(rows) == 2000 and max(sizes.values()) < 1000
+
+
 def test_lookup_matches_brute_force_on_random_tables(spark):
     rnd = random.Random(21)
     codes = ["a", "b", "c", "", None]
