@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from carryover.operators.reconcile import missing_from_keyed
 from carryover.plans.recipes import ovstdiag
-from carryover.plans.recipes.billing import OPITEMRECE
+from carryover.plans.recipes.billing import OPITEMRECE, RCPT_PRINT
 from carryover.plans.recipes.labs import LAB_HEAD
-from carryover.plans.recipes.visits import with_visit_children
+from carryover.plans.recipes.visits import OAPP, with_visit_children
 from carryover.plans.spec import LayeredTables
 from carryover.reports import (cleaning, crosswalks, filters, links, numbering, reconciliation,
                                rollups)
@@ -140,3 +140,14 @@ def test_charges_without_an_order_header_are_spread(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     assert re.search(r"hashpartitioning\(__key_order_no#\d+, __spread#", text)
+
+
+@pytest.mark.parametrize("recipe, visit", [(RCPT_PRINT, "__visit"), (OAPP, "t_visit_id")], ids=["rcpt_print", "oapp"])
+def test_rows_without_a_visit_are_spread(spark, sf001, recipe, visit):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(recipe.extract(ParquetTables(spark, sf001), None, None))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert re.search(rf"hashpartitioning\({visit}#\d+, __spread_r#", text)
